@@ -177,3 +177,17 @@ def distribution_text(demographics_top: DataFrame) -> DataFrame:
         "segment", "attribute",
         F.concat(F.lit("{"), F.array_join(F.transform("_entries", _json_entry), ", "), F.lit("}")).alias("text"))
     return rendered.groupBy("segment").pivot("attribute", DEMOGRAPHIC_ATTRIBUTES).agg(F.first("text"))
+
+
+def distribution_column(attribute: str) -> str:
+    return f"top_{attribute}_distribution"
+
+
+def rfm_segment_report(summary: DataFrame, demographics_top: DataFrame) -> DataFrame:
+    """The segment table: summary rounded to 4 decimals plus top-3 demographic distributions."""
+    dist = distribution_text(demographics_top)
+    dist = dist.select("segment", *[F.col(a).alias(distribution_column(a)) for a in DEMOGRAPHIC_ATTRIBUTES])
+    rounded = summary.select(*[half_even(f.name, 4).alias(f.name) if f.dataType.typeName() == "double"
+                               else F.col(f.name) for f in summary.schema.fields])
+    return (rounded.join(dist, "segment", "left")
+            .orderBy(F.col("total_sales").desc(), F.col("households").desc(), F.col("segment")))

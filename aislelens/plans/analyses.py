@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislelens.operators import baskets, coupons, promotion, targeting
+from aislelens.operators import baskets, coupons, promotion, rfm, targeting
 from aislelens.plans.context import RetailAnalyses
 
 
@@ -46,10 +46,6 @@ def segment_demographics(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---- promotion ROI ----------------------------------------------------------
-def campaign_reference_ingest(spark: SparkSession, base: str) -> DataFrame:
-    return _run(spark, base).campaigns
-
-
 def campaign_windows(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).campaign_windows
 
@@ -187,3 +183,8 @@ def basket_affinity_report(spark: SparkSession, base: str) -> DataFrame:
 
 def rule_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).rule_leaderboard
+
+
+def rfm_segment_report(spark: SparkSession, base: str) -> DataFrame:
+    ra = _run(spark, base)
+    return rfm.rfm_segment_report(ra.segment_summary, ra.segment_demographics)
