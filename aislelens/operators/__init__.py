@@ -1,20 +1,26 @@
 """DataFrame operators of the retail analyses, one module per analysis.
 
-``reference_sql(name)`` returns the DuckDB statement that states what a query
-returns, for the queries that have one; the tests compare the two.
+The ``*_sql`` modules beside them hold DuckDB statements that state what a
+query returns; ``reference_sql(name)`` looks one up by query name.
 """
 
 from __future__ import annotations
 
-import os
+import importlib
 
-_SQL_DIR = os.path.dirname(__file__)
+_SQL_MODULES = ["rfm_sql", "promotion_sql", "coupons_sql", "baskets_sql", "misc_sql"]
 
 
-def reference_sql(name: str) -> str:
-    with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+def reference_sql_map() -> dict[str, str]:
+    """All DuckDB statements by query name."""
+    out: dict[str, str] = {}
+    for mod in _SQL_MODULES:
+        m = importlib.import_module(f"aislelens.operators.{mod}")
+        for attr, value in vars(m).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                out[attr[:-4].lower()] = value
+    return out
 
 
-def reference_sql_names() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql"))
+def reference_sql(name: str) -> str:
+    return reference_sql_map()[name]

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislelens.sources.tables import struct_of
 from aislelens.streaming.changelog import Changelog
 
-SEGMENT_SCHEMA = StructType.fromDDL(
+SEGMENT_SCHEMA = struct_of(
     "household_key bigint, r_score int, f_score int, m_score int, rfm_code string, segment string")
 _COMPARED = ["r_score", "f_score", "m_score", "rfm_code", "segment"]
 

@@ -189,3 +189,19 @@ class RetailTables:
 
     def questions(self) -> DataFrame:
         return self.typed("analyst_questions")
+
+
+def struct_of(spec: str):
+    """A StructType from ``"name type, name type"`` (bigint, int, string, boolean, double, decimal(p,s))."""
+    import re
+
+    from pyspark.sql import types as T
+
+    simple = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+              "boolean": T.BooleanType(), "double": T.DoubleType(), "timestamp": T.TimestampType()}
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", spec.strip()):
+        name, dtype = part.split(None, 1)
+        m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", dtype.strip())
+        fields.append(T.StructField(name, T.DecimalType(int(m[1]), int(m[2])) if m else simple[dtype.strip()]))
+    return T.StructType(fields)

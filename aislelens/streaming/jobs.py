@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from aislelens.operators.questions import topic_expr
 from aislelens.sources.ingest import has_line_keys, typed_lines
-from aislelens.sources.tables import select_by_name
+from aislelens.sources.tables import select_by_name, struct_of
 from aislelens.streaming.changelog import Changelog, hadoop_is_file
 
 
@@ -97,9 +97,9 @@ def routed_questions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # ---- running aggregates through keyed state ----------------------------------
-DAY_BASKET_SCHEMA = StructType.fromDDL(
+DAY_BASKET_SCHEMA = struct_of(
     "day int, basket_id bigint, household_key bigint, lines bigint, sales decimal(28,2), coupon_lines bigint")
-REDEMPTION_PAIR_SCHEMA = StructType.fromDDL(
+REDEMPTION_PAIR_SCHEMA = struct_of(
     "campaign int, household_key bigint, redemptions bigint, coded_redemptions bigint, first_day int, last_day int")
 
 
@@ -176,10 +176,10 @@ def campaign_redemptions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # ---- household metrics upsert -----------------------------------------------
-BASKET_TOTALS_SCHEMA = StructType.fromDDL(
+BASKET_TOTALS_SCHEMA = struct_of(
     "household_key bigint, basket_id bigint, first_day int, last_day int, monetary_sales decimal(28,2), "
     "units bigint, retail_disc decimal(28,2), coupon_disc decimal(28,2), coupon_match_disc decimal(28,2)")
-HOUSEHOLD_METRICS_SCHEMA = StructType.fromDDL(
+HOUSEHOLD_METRICS_SCHEMA = struct_of(
     "household_key bigint, first_day int, last_day int, frequency_baskets bigint, monetary_sales decimal(28,2), "
     "units bigint, retail_disc decimal(28,2), coupon_disc decimal(28,2), coupon_match_disc decimal(28,2)")
 _SUMS = ["monetary_sales", "units", "retail_disc", "coupon_disc", "coupon_match_disc"]
