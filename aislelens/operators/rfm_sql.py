@@ -117,7 +117,7 @@ GROUP BY s.segment"""
 
 SEGMENT_DEMOGRAPHICS_SQL = "WITH " + PROFILES_CTE + """,
 stacked AS (
-  SELECT segment, attribute, coalesce(value, 'Unknown') AS value FROM profiles
+  SELECT segment, lower(attribute) AS attribute, coalesce(value, 'Unknown') AS value FROM profiles
   UNPIVOT INCLUDE NULLS (value FOR attribute IN (classification_1, classification_2, classification_3,
                                                  classification_4, classification_5, homeowner_desc,
                                                  kid_category_desc))
