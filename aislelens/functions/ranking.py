@@ -5,9 +5,13 @@ rows are range-partitioned on the full sort order instead (the range
 boundaries are sampled on (group, value, key), so a value shared by a third
 of all rows still splits across partitions on the key), sorted inside each
 partition, and numbered by position. A small table of per-partition counts
-then turns positions into global ranks. The tagged rows are checkpointed to
-the shared checkpoint folder so that a lost executor recomputes the same
-partition boundaries.
+then turns positions into global ranks.
+
+Range boundaries are sampled from the input, so the input must come back the
+same, in the same order, if a lost executor forces a recomputation. Callers
+pass a checkpointed (or otherwise file-backed) frame, or let ``exact_rank``
+checkpoint its narrow input to the shared checkpoint folder first;
+``stable_input`` does that once for several rankings of the same rows.
 """
 
 from __future__ import annotations
@@ -20,13 +24,21 @@ from aislelens.session import checkpoint_root
 _POSITION_MASK = (1 << 33) - 1
 
 
+def stable_input(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back (cuts the lineage)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def exact_rank(df: DataFrame, keys: list[str], order: list[tuple[str, bool]],
                groups: list[str] | None = None, rank_col: str = "rank",
-               size_col: str = "group_size", partitions: int | None = None) -> DataFrame:
+               size_col: str = "group_size", partitions: int | None = None,
+               input_is_stable: bool = False) -> DataFrame:
     """Unique 1-based rank within ``groups`` by ``order``, ties broken by ``keys`` ascending.
 
     ``df`` must hold one row per ``keys``. ``order`` lists (column, ascending).
-    Returns ``groups + keys + [rank_col, size_col]``.
+    Returns ``groups + keys + [rank_col, size_col]``. Unless
+    ``input_is_stable``, the narrow input is checkpointed first.
     """
     groups = list(groups or [])
     spark = df.sparkSession
@@ -35,12 +47,12 @@ def exact_rank(df: DataFrame, keys: list[str], order: list[tuple[str, bool]],
                   + [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in order]
                   + [F.col(k).asc_nulls_first() for k in keys])
     narrow = df.select(*dict.fromkeys(groups + [c for c, _ in order] + keys))
-    checkpoint_root(spark)
+    if not input_is_stable:
+        narrow = stable_input(narrow)
     tagged = (narrow.repartitionByRange(n_parts, *sort_exprs)
               .sortWithinPartitions(*sort_exprs)
               .select("*", F.spark_partition_id().alias("_rk_part"),
-                      F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("_rk_pos"))
-              .checkpoint(eager=True))
+                      F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("_rk_pos")))
     part_stats = tagged.groupBy("_rk_part", *groups).agg(
         F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_pos").alias("_rk_first"))
     # At most partitions + groups - 1 rows: each partition holds a contiguous key range.
@@ -78,11 +90,13 @@ def exact_medians(df: DataFrame, key: str, group: str, measures: list[str]) -> D
     Returns ``group`` and ``median_{measure}`` columns.
     """
     result = None
+    values = stable_input(df.select(group, key, *measures))
     for m in measures:
-        ranked = exact_rank(df, [key], [(m, True)], groups=[group], rank_col="_md_rank", size_col="_md_n")
+        ranked = exact_rank(values, [key], [(m, True)], groups=[group], rank_col="_md_rank", size_col="_md_n",
+                            input_is_stable=True)
         mids = (ranked.filter((F.col("_md_rank") == F.floor((F.col("_md_n") + 1) / 2))
                               | (F.col("_md_rank") == F.floor(F.col("_md_n") / 2) + 1))
-                .join(df.select(group, key, m), [group, key])
+                .join(values.select(group, key, m), [group, key])
                 .groupBy(group).agg(F.avg(F.col(m).cast("double")).alias(f"median_{m}")))
         result = mids if result is None else result.join(mids, group, "full")
     return result

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislelens.functions.expressions import half_even, null_div
-from aislelens.functions.ranking import exact_medians, exact_rank, quintile_score
+from aislelens.functions.ranking import exact_medians, exact_rank, quintile_score, stable_input
 from aislelens.sources.tables import DEMOGRAPHIC_ATTRIBUTES
 
 SEGMENTS = [
@@ -36,20 +36,15 @@ def analysis_scope(lines: DataFrame) -> DataFrame:
 def household_rfm_metrics(lines: DataFrame) -> DataFrame:
     """Per household: day range, baskets, sales, units, discounts and derived ratios.
 
-    Lines are first reduced to (household, basket) so the distinct basket
-    count needs no second copy of the line table.
+    One distinct aggregate next to plain sums: Spark combines lines map-side
+    per (household, basket) and shuffles once, on household.
     """
-    per_basket = lines.groupBy("household_key", "basket_id").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.sum("sales_value").alias("sales"), F.sum("quantity").alias("units"),
-        F.sum("retail_disc").alias("retail_disc"), F.sum("coupon_disc").alias("coupon_disc"),
-        F.sum("coupon_match_disc").alias("coupon_match_disc"))
-    per_household = per_basket.groupBy("household_key").agg(
-        F.min("first_day").cast("int").alias("first_day"),
-        F.max("last_day").cast("int").alias("last_day"),
-        F.count(F.lit(1)).alias("frequency_baskets"),
-        F.sum("sales").cast("decimal(28,2)").alias("monetary_sales"),
-        F.sum("units").cast("bigint").alias("units"),
+    per_household = lines.groupBy("household_key").agg(
+        F.min("day").cast("int").alias("first_day"),
+        F.max("day").cast("int").alias("last_day"),
+        F.count_distinct("basket_id").alias("frequency_baskets"),
+        F.sum("sales_value").cast("decimal(28,2)").alias("monetary_sales"),
+        F.sum("quantity").cast("bigint").alias("units"),
         F.sum("retail_disc").cast("decimal(28,2)").alias("retail_disc"),
         F.sum("coupon_disc").cast("decimal(28,2)").alias("coupon_disc"),
         F.sum("coupon_match_disc").cast("decimal(28,2)").alias("coupon_match_disc"))
@@ -68,12 +63,12 @@ def household_rfm_metrics(lines: DataFrame) -> DataFrame:
 
 def rfm_quintile_scores(metrics: DataFrame) -> DataFrame:
     """Equal-count 1-5 scores for recency (fewer days is better), frequency and sales."""
-    base = metrics.select("household_key", "recency_days", "frequency_baskets", "monetary_sales")
+    base = stable_input(metrics.select("household_key", "recency_days", "frequency_baskets", "monetary_sales"))
     specs = [("r", "recency_days", False), ("f", "frequency_baskets", True), ("m", "monetary_sales", True)]
     scored = base
     for letter, column, ascending in specs:
         ranked = exact_rank(base, ["household_key"], [(column, ascending)],
-                            rank_col=f"_{letter}_rank", size_col=f"_{letter}_n")
+                            rank_col=f"_{letter}_rank", size_col=f"_{letter}_n", input_is_stable=True)
         scored = scored.join(ranked, "household_key")
     scored = scored.select(
         "household_key", "recency_days", "frequency_baskets", "monetary_sales",
