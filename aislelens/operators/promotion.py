@@ -142,11 +142,23 @@ def fill_cells(grid: DataFrame, aggregates: DataFrame, keys: list[str]) -> DataF
         safe_div(F.coalesce("buyers", F.lit(0)), "cohort_households").alias("buyer_rate"))
 
 
+def totals_for(lines: DataFrame, windows: DataFrame, coupon_products: DataFrame, cohorts: DataFrame,
+               totals: DataFrame | None) -> DataFrame:
+    """Basket-period totals of the cohorts' campaigns, from shared ``totals`` when given."""
+    if totals is None:
+        return basket_period_totals(promoted_lines(lines, windows, coupon_products, cohorts))
+    return totals.join(cohorts.select("campaign").distinct(), "campaign", "left_semi")
+
+
 def campaign_period_metrics(lines: DataFrame, windows: DataFrame, cohorts: DataFrame,
-                            exposures: DataFrame, coupon_products: DataFrame) -> DataFrame:
-    """Per campaign x cohort x period: revenue, buyers, baskets, discount and per-household rates."""
-    promoted = promoted_lines(lines, windows, coupon_products, cohorts)
-    aggregates = cohort_aggregates(label_cohort(basket_period_totals(promoted), exposures), ["campaign"])
+                            exposures: DataFrame, coupon_products: DataFrame,
+                            totals: DataFrame | None = None) -> DataFrame:
+    """Per campaign x cohort x period: revenue, buyers, baskets, discount and per-household rates.
+
+    ``totals`` may carry precomputed ``basket_period_totals`` of all campaigns.
+    """
+    reduced = totals_for(lines, windows, coupon_products, cohorts, totals)
+    aggregates = cohort_aggregates(label_cohort(reduced, exposures), ["campaign"])
     return fill_cells(cohort_grid(cohorts, ["campaign"]), aggregates, ["campaign"])
 
 

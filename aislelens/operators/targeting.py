@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from aislelens.functions.expressions import safe_div
 from aislelens.operators.promotion import (
-    basket_period_totals, cohort_aggregates, cohort_grid, did_columns, fill_cells, label_cohort,
-    lift_expr, opportunity_flag, promoted_lines, redeemers, round_doubles,
+    cohort_aggregates, cohort_grid, did_columns, fill_cells, label_cohort, lift_expr, opportunity_flag,
+    redeemers, round_doubles, totals_for,
 )
 
 KEYS = ["segment", "campaign"]
@@ -42,11 +42,13 @@ def segment_campaign_cohorts(segments: DataFrame, windows: DataFrame, exposures:
 
 def segment_campaign_incrementality(lines: DataFrame, segments: DataFrame, windows: DataFrame,
                                     cohorts: DataFrame, exposures: DataFrame, coupon_products: DataFrame,
-                                    redemptions: DataFrame) -> DataFrame:
-    """Per (segment, campaign): DiD per household, lift, buyer rates and redemption rate."""
+                                    redemptions: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Per (segment, campaign): DiD per household, lift, buyer rates and redemption rate.
+
+    ``totals`` may carry precomputed ``basket_period_totals`` of all campaigns.
+    """
     seg = segments.select("household_key", "segment")
-    promoted = promoted_lines(lines, windows, coupon_products, cohorts)
-    totals = basket_period_totals(promoted).join(seg, "household_key")
+    totals = totals_for(lines, windows, coupon_products, cohorts, totals).join(seg, "household_key")
     labelled = label_cohort(totals, exposures)
     aggregates = cohort_aggregates(labelled, KEYS)
     metrics = fill_cells(cohort_grid(cohorts, KEYS), aggregates, KEYS)

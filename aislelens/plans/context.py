@@ -21,7 +21,10 @@ class RetailAnalyses:
 
     Parameters carry the analyses' defaults: ``top_n_items`` commodities,
     ``max_basket_items`` per basket, ``min_pair_count`` baskets per rule and
-    ``min_exposed_households`` per targeting cell.
+    ``min_exposed_households`` per targeting cell. With ``persist_segments``
+    the household segments and the promoted-line totals that promotion and
+    targeting both read are kept with ``MEMORY_AND_DISK``, so a full build
+    computes them once.
     """
 
     def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", *,
@@ -49,6 +52,9 @@ class RetailAnalyses:
     def analysis_scope(self) -> DataFrame:
         return rfm.analysis_scope(self.lines)
 
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_segments else df
+
     @cached_property
     def household_rfm_metrics(self) -> DataFrame:
         return rfm.household_rfm_metrics(self.lines)
@@ -59,10 +65,7 @@ class RetailAnalyses:
 
     @cached_property
     def household_rfm_segments(self) -> DataFrame:
-        segments = rfm.household_rfm_segments(self.rfm_quintile_scores)
-        if self.persist_segments:
-            segments = segments.persist(StorageLevel.MEMORY_AND_DISK)
-        return segments
+        return self._shared(rfm.household_rfm_segments(self.rfm_quintile_scores))
 
     @cached_property
     def household_profiles(self) -> DataFrame:
@@ -86,10 +89,19 @@ class RetailAnalyses:
         return promotion.campaign_cohorts(self.campaign_windows, self.tables.exposures(),
                                           self.tables.coupon_products(), self.lines)
 
+    @cached_property
+    def promoted_totals(self) -> DataFrame | None:
+        """Basket-period totals of all campaigns, shared by promotion and targeting in a full build."""
+        if not self.persist_segments:
+            return None
+        promoted = promotion.promoted_lines(self.lines, self.campaign_windows, self.tables.coupon_products())
+        return self._shared(promotion.basket_period_totals(promoted))
+
     @cached_property
     def campaign_period_metrics(self) -> DataFrame:
         return promotion.campaign_period_metrics(self.lines, self.campaign_windows, self.campaign_cohorts,
-                                                 self.tables.exposures(), self.tables.coupon_products())
+                                                 self.tables.exposures(), self.tables.coupon_products(),
+                                                 self.promoted_totals)
 
     @cached_property
     def campaign_incrementality(self) -> DataFrame:
@@ -131,7 +143,8 @@ class RetailAnalyses:
     def segment_campaign_incrementality(self) -> DataFrame:
         return targeting.segment_campaign_incrementality(
             self.lines, self.household_rfm_segments, self.campaign_windows, self.segment_campaign_cohorts,
-            self.tables.exposures(), self.tables.coupon_products(), self.tables.redemptions())
+            self.tables.exposures(), self.tables.coupon_products(), self.tables.redemptions(),
+            self.promoted_totals)
 
     @cached_property
     def targeting_recommendations(self) -> DataFrame:
