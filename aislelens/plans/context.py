@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from aislelens.operators import baskets, coupons, promotion, rfm, targeting
+from aislelens.functions.ranking import stable_input
 from aislelens.sources.tables import RetailTables
 
 
@@ -21,7 +22,14 @@ class RetailAnalyses:
 
     Parameters carry the analyses' defaults: ``top_n_items`` commodities,
     ``max_basket_items`` per basket, ``min_pair_count`` baskets per rule and
-    ``min_exposed_households`` per targeting cell. With ``persist_segments``
+    ``min_exposed_households`` per targeting cell.
+
+    With ``cut_lineage`` (the default) the intermediates that several
+    analyses share -- segments, campaign windows and cohorts, period metrics,
+    the difference-in-differences tables, the deal strategies -- are
+    checkpointed when first built. Each is computed once, and the plans that
+    read them stay small instead of embedding the same sub-plan many times.
+    With ``persist_segments``
     the household segments and the promoted-line totals that promotion and
     targeting both read are kept with ``MEMORY_AND_DISK``, so a full build
     computes them once.
@@ -29,7 +37,8 @@ class RetailAnalyses:
 
     def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", *,
                  top_n_items: int = 120, max_basket_items: int = 40, min_pair_count: int = 75,
-                 min_exposed_households: int = 15, persist_segments: bool = False):
+                 min_exposed_households: int = 15, persist_segments: bool = False,
+                 cut_lineage: bool = True):
         self.spark = spark
         self.tables = RetailTables(spark, base, fmt)
         self.top_n_items = top_n_items
@@ -37,6 +46,8 @@ class RetailAnalyses:
         self.min_pair_count = min_pair_count
         self.min_exposed_households = min_exposed_households
         self.persist_segments = persist_segments
+        self.cut_lineage = cut_lineage
+        self._persisted: list[DataFrame] = []
 
     # ---- inputs -------------------------------------------------------------
     @cached_property
@@ -52,8 +63,21 @@ class RetailAnalyses:
     def analysis_scope(self) -> DataFrame:
         return rfm.analysis_scope(self.lines)
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a shared intermediate so later plans read it instead of re-deriving it."""
+        return stable_input(df) if self.cut_lineage else df
+
     def _shared(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_segments else df
+        if not self.persist_segments:
+            return df
+        self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        """Drop the tables this run persisted (call once its outputs are written)."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @cached_property
     def household_rfm_metrics(self) -> DataFrame:
@@ -65,7 +89,7 @@ class RetailAnalyses:
 
     @cached_property
     def household_rfm_segments(self) -> DataFrame:
-        return self._shared(rfm.household_rfm_segments(self.rfm_quintile_scores))
+        return self._cut(rfm.household_rfm_segments(self.rfm_quintile_scores))
 
     @cached_property
     def household_profiles(self) -> DataFrame:
@@ -82,12 +106,12 @@ class RetailAnalyses:
     # ---- promotion ROI ------------------------------------------------------
     @cached_property
     def campaign_windows(self) -> DataFrame:
-        return promotion.campaign_windows(self.campaigns, self.lines)
+        return self._cut(promotion.campaign_windows(self.campaigns, self.lines))
 
     @cached_property
     def campaign_cohorts(self) -> DataFrame:
-        return promotion.campaign_cohorts(self.campaign_windows, self.tables.exposures(),
-                                          self.tables.coupon_products(), self.lines)
+        return self._cut(promotion.campaign_cohorts(self.campaign_windows, self.tables.exposures(),
+                                                    self.tables.coupon_products(), self.lines))
 
     @cached_property
     def promoted_totals(self) -> DataFrame | None:
@@ -99,19 +123,19 @@ class RetailAnalyses:
 
     @cached_property
     def campaign_period_metrics(self) -> DataFrame:
-        return promotion.campaign_period_metrics(self.lines, self.campaign_windows, self.campaign_cohorts,
-                                                 self.tables.exposures(), self.tables.coupon_products(),
-                                                 self.promoted_totals)
+        return self._cut(promotion.campaign_period_metrics(
+            self.lines, self.campaign_windows, self.campaign_cohorts, self.tables.exposures(),
+            self.tables.coupon_products(), self.promoted_totals))
 
     @cached_property
     def campaign_incrementality(self) -> DataFrame:
-        return promotion.campaign_incrementality(self.campaign_period_metrics, self.campaign_windows,
-                                                 self.campaign_cohorts)
+        return self._cut(promotion.campaign_incrementality(self.campaign_period_metrics, self.campaign_windows,
+                                                           self.campaign_cohorts))
 
     @cached_property
     def campaign_redemption_rate(self) -> DataFrame:
-        return promotion.campaign_redemption_rate(self.tables.redemptions(), self.tables.exposures(),
-                                                  self.campaign_cohorts, self.lines)
+        return self._cut(promotion.campaign_redemption_rate(self.tables.redemptions(), self.tables.exposures(),
+                                                            self.campaign_cohorts, self.lines))
 
     @cached_property
     def campaign_discount_roi(self) -> DataFrame:
@@ -135,16 +159,16 @@ class RetailAnalyses:
     # ---- targeting ----------------------------------------------------------
     @cached_property
     def segment_campaign_cohorts(self) -> DataFrame:
-        return targeting.segment_campaign_cohorts(
+        return self._cut(targeting.segment_campaign_cohorts(
             self.household_rfm_segments, self.campaign_windows, self.tables.exposures(),
-            self.tables.coupon_products(), self.min_exposed_households)
+            self.tables.coupon_products(), self.min_exposed_households))
 
     @cached_property
     def segment_campaign_incrementality(self) -> DataFrame:
-        return targeting.segment_campaign_incrementality(
+        return self._cut(targeting.segment_campaign_incrementality(
             self.lines, self.household_rfm_segments, self.campaign_windows, self.segment_campaign_cohorts,
             self.tables.exposures(), self.tables.coupon_products(), self.tables.redemptions(),
-            self.promoted_totals)
+            self.promoted_totals))
 
     @cached_property
     def targeting_recommendations(self) -> DataFrame:
@@ -184,9 +208,9 @@ class RetailAnalyses:
 
     @cached_property
     def coupon_household_scores(self) -> DataFrame:
-        return coupons.coupon_household_scores(
+        return self._cut(coupons.coupon_household_scores(
             self.household_deal_profile, self.redemption_history, self.post_coupon_windows,
-            self.coupon_retention_flags, self.household_rfm_segments, self.household_rfm_metrics)
+            self.coupon_retention_flags, self.household_rfm_segments, self.household_rfm_metrics))
 
     @cached_property
     def household_deal_strategy(self) -> DataFrame:

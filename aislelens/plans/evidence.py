@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aislelens.operators import baskets, coupons, evidence, promotion, questions, rfm, targeting
 from aislelens.plans.context import RetailAnalyses
+from aislelens.functions.ranking import stable_input
 from aislelens.sources.export import fresh_output_dir, read_back, write_table
 
 RESULT_TABLES = ["rfm_segments", "promotion_roi", "basket_affinity", "targeting_recommendation",
@@ -36,7 +37,19 @@ def inputs_from(ra: RetailAnalyses, tables: dict[str, DataFrame]) -> evidence.Ev
 
 
 def evidence_inputs(ra: RetailAnalyses) -> evidence.EvidenceInputs:
-    return inputs_from(ra, report_tables(ra))
+    """The result tables, each computed once and checkpointed.
+
+    Checkpointing keeps the evidence plans small (they read six written
+    tables instead of embedding six full analysis plans) and lets the
+    analyses share persisted segments, which are released afterwards.
+    """
+    ra.persist_segments = True
+    tables = {name: stable_input(df) for name, df in report_tables(ra).items()}
+    ev = inputs_from(ra, tables)
+    ev.scope = stable_input(ra.analysis_scope)
+    ev.segment_households = stable_input(ra.household_rfm_segments.select("household_key", "segment"))
+    ra.release()
+    return ev
 
 
 def build_evidence(spark: SparkSession, base: str, out_dir: str | None = None, created_at: str = "",
@@ -62,6 +75,7 @@ def build_evidence(spark: SparkSession, base: str, out_dir: str | None = None, c
     metrics = evidence.evidence_metrics(ev)
     metrics_path = write_table(metrics, os.path.join(out_dir, "evidence_metrics"), "csv",
                                order=[F.col("section"), F.col("metric")])
+    ra.release()
     return read_back(spark, metrics_path, metrics.schema, "csv")
 
 
@@ -71,41 +85,40 @@ def retail_evidence_build(spark: SparkSession, base: str) -> DataFrame:
 
 def evidence_packet_json(spark: SparkSession, base: str) -> DataFrame:
     """Write the packet as one JSON document and return it as read back from the file."""
-    ra = RetailAnalyses(spark, base, persist_segments=True)
-    packet = evidence.evidence_packet(evidence_inputs(ra))
+    packet = evidence.evidence_packet(evidence_inputs(RetailAnalyses(spark, base)))
     path = write_table(packet, fresh_output_dir(spark, "evidence_packet"), "json", single_file=True)
     return spark.read.schema(packet.schema).json(path)
 
 
 def evidence_leaders(spark: SparkSession, base: str) -> DataFrame:
-    return evidence.evidence_leaders(evidence_inputs(RetailAnalyses(spark, base, persist_segments=True)))
+    return evidence.evidence_leaders(evidence_inputs(RetailAnalyses(spark, base)))
 
 
 def insight_scores(spark: SparkSession, base: str) -> DataFrame:
     ranked = evidence.rank_insights(evidence.insight_candidates(
-        evidence_inputs(RetailAnalyses(spark, base, persist_segments=True))))
+        evidence_inputs(RetailAnalyses(spark, base))))
     return ranked.select("rank", "source", "subject", "score")
 
 
 def insight_ranking_report(spark: SparkSession, base: str) -> DataFrame:
     return evidence.rank_insights(evidence.insight_candidates(
-        evidence_inputs(RetailAnalyses(spark, base, persist_segments=True))))
+        evidence_inputs(RetailAnalyses(spark, base))))
 
 
 def headline_findings(spark: SparkSession, base: str) -> DataFrame:
-    return evidence.headline_findings(evidence_inputs(RetailAnalyses(spark, base, persist_segments=True)))
+    return evidence.headline_findings(evidence_inputs(RetailAnalyses(spark, base)))
 
 
 def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
-    ra = RetailAnalyses(spark, base, persist_segments=True)
+    ra = RetailAnalyses(spark, base)
     return evidence.kpi_summary(ra.analysis_scope, ra.campaign_discount_roi, ra.targeting_recommendations,
                                 ra.household_deal_strategy)
 
 
 def dashboard_series(spark: SparkSession, base: str) -> DataFrame:
-    ra = RetailAnalyses(spark, base, persist_segments=True)
-    sizes = ra.household_rfm_segments.groupBy("segment").agg(F.count(F.lit(1)).alias("households"))
-    return evidence.dashboard_series(evidence_inputs(ra), sizes)
+    ev = evidence_inputs(RetailAnalyses(spark, base))
+    sizes = ev.segment_households.groupBy("segment").agg(F.count(F.lit(1)).alias("households"))
+    return evidence.dashboard_series(ev, sizes)
 
 
 def question_routing(spark: SparkSession, base: str) -> DataFrame:
@@ -113,6 +126,6 @@ def question_routing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def answered_questions(spark: SparkSession, base: str) -> DataFrame:
-    ra = RetailAnalyses(spark, base, persist_segments=True)
+    ra = RetailAnalyses(spark, base)
     findings = evidence.headline_findings(evidence_inputs(ra))
     return questions.answered_questions(ra.tables.questions(), findings)

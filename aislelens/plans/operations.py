@@ -40,7 +40,9 @@ def campaign_reference_ingest(spark: SparkSession, base: str) -> DataFrame:
 def result_table_export(spark: SparkSession, base: str) -> DataFrame:
     """Export the scope table as headered CSV and return it as read back (checked equal)."""
     scope = RetailAnalyses(spark, base).analysis_scope.persist()
-    return export_and_verify(scope, os.path.join(fresh_output_dir(spark, "export"), "analysis_scope"))
+    back = export_and_verify(scope, os.path.join(fresh_output_dir(spark, "export"), "analysis_scope"))
+    scope.unpersist()
+    return back
 
 
 def raw_input_quality_report(spark: SparkSession, base: str) -> DataFrame:
