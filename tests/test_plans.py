@@ -7,6 +7,7 @@ import os
 import pytest
 
 from aislelens.plans import analyses, evidence, operations
+from aislelens.plans.context import RetailAnalyses
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 JOBS = [
@@ -37,6 +38,8 @@ def test_line_scan_reads_only_needed_columns(spark, data_dir):
     assert schemas and all("STORE_ID" not in s and "TRANS_TIME" not in s for s in schemas)
 
 
-def test_promoted_lines_filter_reaches_the_join_not_the_driver(spark, data_dir):
-    text = plan_text(analyses.campaign_period_metrics(spark, os.path.join(data_dir, "sf0.001")))
+def test_campaigns_join_the_facts_in_one_plan(spark, data_dir):
+    run = RetailAnalyses(spark, os.path.join(data_dir, "sf0.001"), cut_lineage=False)
+    text = plan_text(run.campaign_period_metrics)
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
+    assert "CartesianProduct" not in text
