@@ -22,7 +22,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from aislelens.operators.questions import topic_expr
 from aislelens.sources.ingest import has_line_keys, typed_lines
