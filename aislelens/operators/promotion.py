@@ -299,3 +299,25 @@ def promoted_product_sales_by_day(lines: DataFrame, windows: DataFrame, cohorts:
         F.coalesce("control_sales", F.lit(0.0)).alias("control_sales"),
         F.coalesce("exposed_buyers", F.lit(0)).cast("bigint").alias("exposed_buyers"),
         F.coalesce("control_buyers", F.lit(0)).cast("bigint").alias("control_buyers"))
+
+
+def campaign_weekly_lift(sales_by_day: DataFrame, windows: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Per campaign and week of its clipped window: promoted sales per household, exposed and not, and lift.
+
+    Week 1 starts on the campaign's start day; the last week may be shorter.
+    Built on ``promoted_product_sales_by_day`` (campaigns x window days), so
+    it adds no pass over the line table.
+    """
+    weekly = (sales_by_day.join(windows.select("campaign", "start_day"), "campaign")
+              .withColumn("week", (F.floor((F.col("day") - F.col("start_day")) / 7) + 1).cast("int"))
+              .groupBy("campaign", "week").agg(
+                  F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                  F.sum("exposed_sales").alias("exposed_sales"), F.sum("control_sales").alias("control_sales")))
+    sized = weekly.join(cohorts.select("campaign", "exposed_households", "control_households"), "campaign")
+    t = safe_div("exposed_sales", "exposed_households")
+    c = safe_div("control_sales", "control_households")
+    return sized.select(
+        "campaign", "week", F.col("first_day").cast("int"), F.col("last_day").cast("int"),
+        "exposed_sales", "control_sales", t.alias("exposed_sales_per_household"),
+        c.alias("control_sales_per_household"),
+        F.when(c > 0, (t - c) / c * 100.0).otherwise(F.lit(0.0)).alias("lift_pct"))

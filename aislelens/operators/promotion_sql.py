@@ -155,6 +155,36 @@ SELECT d.campaign, d.day::INT AS day, coalesce(es, 0.0) AS exposed_sales, coales
        coalesce(eb, 0) AS exposed_buyers, coalesce(cb, 0) AS control_buyers
 FROM days d LEFT JOIN daily USING (campaign, day)"""
 
+CAMPAIGN_WEEKLY_LIFT_SQL = "WITH " + WINDOWS_CTE + """,
+dur AS (
+  SELECT w.campaign, (l.day - w.start_day) // 7 + 1 AS week, l.sales_value,
+         (e.household_key IS NOT NULL) AS exposed
+  FROM lines l JOIN cprod p ON l.product_id = p.product_id
+  JOIN windows w ON w.campaign = p.campaign AND l.day BETWEEN w.start_day AND w.end_day
+  LEFT JOIN expo e ON e.campaign = w.campaign AND e.household_key = l.household_key
+),
+weeks AS (
+  SELECT w.campaign, (d.day - w.start_day) // 7 + 1 AS week, min(d.day) AS first_day, max(d.day) AS last_day
+  FROM windows w, LATERAL (SELECT unnest(range(w.start_day, w.end_day + 1)) AS day) d
+  WHERE w.campaign IN (SELECT campaign FROM cohorts)
+  GROUP BY ALL
+),
+sums AS (
+  SELECT campaign, week, coalesce(sum(sales_value) FILTER (WHERE exposed), 0)::DOUBLE AS es,
+         coalesce(sum(sales_value) FILTER (WHERE NOT exposed), 0)::DOUBLE AS cs
+  FROM dur GROUP BY ALL
+),
+per_hh AS (
+  SELECT k.campaign, k.week::INT AS week, k.first_day::INT AS first_day, k.last_day::INT AS last_day,
+         coalesce(s.es, 0.0) AS exposed_sales, coalesce(s.cs, 0.0) AS control_sales,
+         CASE WHEN c.exposed_households = 0 THEN 0.0 ELSE coalesce(s.es, 0.0) / c.exposed_households END AS t,
+         CASE WHEN c.control_households = 0 THEN 0.0 ELSE coalesce(s.cs, 0.0) / c.control_households END AS c
+  FROM weeks k JOIN cohorts c USING (campaign) LEFT JOIN sums s USING (campaign, week)
+)
+SELECT campaign, week, first_day, last_day, exposed_sales, control_sales, t AS exposed_sales_per_household,
+       c AS control_sales_per_household, CASE WHEN c > 0 THEN (t - c) / c * 100.0 ELSE 0.0 END AS lift_pct
+FROM per_hh"""
+
 SEGMENT_COHORTS_CTE = SCORES_CTE + "," + WINDOWS_BODY + """,
 seg_sizes AS (SELECT segment, count(*) AS segment_households FROM segments GROUP BY segment),
 seg_expo AS (SELECT e.campaign, s.segment, count(*) AS exposed_households

@@ -78,6 +78,10 @@ def promoted_product_sales_by_day(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).promoted_product_sales_by_day
 
 
+def campaign_weekly_lift(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base).campaign_weekly_lift
+
+
 def promotion_roi_report(spark: SparkSession, base: str) -> DataFrame:
     return promotion.promotion_roi_report(_run(spark, base).promotion_roi)
 

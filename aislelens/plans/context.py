@@ -156,6 +156,11 @@ class RetailAnalyses:
         return promotion.promoted_product_sales_by_day(self.lines, self.campaign_windows, self.campaign_cohorts,
                                                        self.tables.exposures(), self.tables.coupon_products())
 
+    @cached_property
+    def campaign_weekly_lift(self) -> DataFrame:
+        return promotion.campaign_weekly_lift(self.promoted_product_sales_by_day, self.campaign_windows,
+                                              self.campaign_cohorts)
+
     # ---- targeting ----------------------------------------------------------
     @cached_property
     def segment_campaign_cohorts(self) -> DataFrame:
