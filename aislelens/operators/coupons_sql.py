@@ -55,7 +55,7 @@ win AS (
          sum(sales_value) FILTER (WHERE off BETWEEN 1 AND 90 AND is_deal_line) AS deal
   FROM near GROUP BY household_key
 ),
-windows AS (
+post_windows AS (
   SELECT p.household_key, coalesce(w.pre, 0)::DOUBLE AS pre_90d_sales,
          coalesce(w.s30, 0)::DOUBLE AS post_30d_sales, coalesce(w.b30, 0) AS post_30d_baskets,
          coalesce(w.s60, 0)::DOUBLE AS post_60d_sales, coalesce(w.b60, 0) AS post_60d_baskets,
@@ -74,10 +74,10 @@ flags AS (
          w.post_90d_sales - w.pre_90d_sales AS post_90d_incremental_vs_pre_90d,
          CASE WHEN p.coupon_discount_abs = 0 THEN 0.0
               ELSE (w.post_90d_sales - w.pre_90d_sales) / p.coupon_discount_abs END AS subsidy_efficiency
-  FROM profile p LEFT JOIN history h USING (household_key) JOIN windows w USING (household_key)
+  FROM profile p LEFT JOIN history h USING (household_key) JOIN post_windows w USING (household_key)
 )"""
 
-STRATEGY_CTE = SCORES_CTE + "," + CLASSES_BODY + """,
+STRATEGY_BODY = """
 strategy AS (
   SELECT p.household_key, s.segment, f.coupon_user_flag,
          CASE WHEN NOT f.coupon_user_flag AND s.segment IN ('Hibernating', 'At Risk High Value') THEN 'Winback Test'
@@ -92,7 +92,7 @@ strategy AS (
               ELSE 'Test Smaller Deal' END AS deal_strategy_recommendation,
          w.post_30d_baskets, w.post_60d_baskets, w.post_90d_baskets, f.full_price_after_coupon_flag,
          f.deal_only_after_coupon_flag, f.post_90d_incremental_vs_pre_90d, f.subsidy_efficiency
-  FROM profile2 p JOIN windows w USING (household_key) JOIN flags f USING (household_key)
+  FROM profile2 p JOIN post_windows w USING (household_key) JOIN flags f USING (household_key)
   LEFT JOIN segments s USING (household_key)
 ),
 mix AS (
@@ -113,13 +113,15 @@ seg_users AS (
   FROM strategy GROUP BY segment
 )"""
 
+STRATEGY_CTE = SCORES_CTE + "," + CLASSES_BODY + "," + STRATEGY_BODY
+
 _WITH_CLASSES = "WITH " + LINES_CTE + "," + CLASSES_BODY
 
 COUPON_LINE_CLASSES_SQL = _WITH_CLASSES + "\nSELECT * FROM flagged"
 HOUSEHOLD_DEAL_PROFILE_SQL = _WITH_CLASSES + "\nSELECT * FROM profile2"
 REDEMPTION_HISTORY_SQL = _WITH_CLASSES + "\nSELECT * FROM history"
 STREAMING_REDEMPTION_HISTORY_SQL = REDEMPTION_HISTORY_SQL
-POST_COUPON_WINDOWS_SQL = _WITH_CLASSES + "\nSELECT * FROM windows"
+POST_COUPON_WINDOWS_SQL = _WITH_CLASSES + "\nSELECT * FROM post_windows"
 COUPON_RETENTION_FLAGS_SQL = _WITH_CLASSES + "\nSELECT * FROM flags"
 
 HOUSEHOLD_DEAL_STRATEGY_SQL = "WITH " + STRATEGY_CTE + """

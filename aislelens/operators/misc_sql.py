@@ -1,6 +1,8 @@
 """DuckDB statements for question routing, ingest, quality and the streaming roll-ups."""
 
 from aislelens.operators.questions import FALLBACK_TOPIC, TOPIC_KEYWORDS
+from aislelens.operators.coupons_sql import CLASSES_BODY, STRATEGY_BODY
+from aislelens.operators.promotion_sql import PERIOD_BODY, SEGMENT_INCREMENTALITY_CTE
 from aislelens.operators.rfm_sql import LINES_CTE
 
 
@@ -62,3 +64,12 @@ def _quality_sql() -> str:
 
 
 RAW_INPUT_QUALITY_REPORT_SQL = _quality_sql()
+
+
+KPI_SUMMARY_SQL = "WITH " + SEGMENT_INCREMENTALITY_CTE + "," + PERIOD_BODY + "," + CLASSES_BODY + "," + STRATEGY_BODY + """
+SELECT (SELECT count(DISTINCT household_key) FROM lines) AS households,
+       (SELECT count(DISTINCT basket_id) FROM lines) AS baskets,
+       (SELECT sum(sales_value)::DECIMAL(28,2) FROM lines) AS total_sales,
+       (SELECT count(*) FROM droi WHERE true_incremental_flag) AS positive_campaigns,
+       (SELECT count(*) FROM s_rec WHERE targeting_opportunity_flag) AS targeting_opportunities,
+       (SELECT count(*) FROM strategy WHERE deal_strategy_recommendation = 'Stop Subsidy') AS stop_subsidy_households"""

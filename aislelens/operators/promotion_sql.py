@@ -46,7 +46,7 @@ WINDOWS_CTE = LINES_CTE + "," + WINDOWS_BODY
 CELLS = """(VALUES ('treatment', 'during'), ('treatment', 'pre'), ('control', 'during'), ('control', 'pre'))
            AS k(cohort, period)"""
 
-PERIOD_METRICS_CTE = WINDOWS_CTE + """,
+PERIOD_BODY = """
 promoted AS (
   SELECT w.campaign, l.household_key, l.basket_id, l.day, l.sales_value,
          abs(l.retail_disc + l.coupon_disc + l.coupon_match_disc) AS disc,
@@ -117,6 +117,8 @@ droi AS (
   FROM inc i JOIN piv p USING (campaign)
 )"""
 
+PERIOD_METRICS_CTE = WINDOWS_CTE + "," + PERIOD_BODY
+
 CAMPAIGN_REFERENCE_INGEST_SQL = "WITH " + WINDOWS_CTE + "\nSELECT * FROM camp"
 CAMPAIGN_WINDOWS_SQL = "WITH " + WINDOWS_CTE + "\nSELECT * FROM windows"
 CAMPAIGN_COHORTS_SQL = "WITH " + WINDOWS_CTE + "\nSELECT * FROM cohorts"
