@@ -141,3 +141,47 @@ def test_segment_refresh_writes_only_changes(spark, tmp_path):
     assert {r.household_key for r in written.collect()} == {2, 3}
     assert {(r.household_key, r.previous_segment, r.segment) for r in moved.collect()} == {
         (2, "Hibernating", "Loyal Customers"), (3, None, "Hibernating")}
+
+
+def test_changelog_compaction_keeps_the_current_table(spark, tmp_path):
+    from aislelens.sources.tables import struct_of
+    from aislelens.streaming.changelog import Changelog
+
+    schema = struct_of("k bigint, v bigint")
+    log = Changelog(spark, str(tmp_path / "log"), ["k"], schema)
+    batches = [[(1, 10), (2, 20)], [(2, 21), (3, 30)], [(1, 11)], [(4, 40), (3, 31)]]
+
+    def state(upto):
+        out = {}
+        for rows in batches[:upto + 1]:
+            out.update(dict(rows))
+        return out
+
+    for epoch, rows in enumerate(batches[:2]):
+        log.write(spark.createDataFrame(rows, schema), epoch)
+    log.compact(1)
+    log.write(spark.createDataFrame(batches[1], schema), 1)  # a replayed batch after the snapshot
+    for epoch, rows in enumerate(batches[2:], start=2):
+        log.write(spark.createDataFrame(rows, schema), epoch)
+    assert dict(tuple(r) for r in log.current().collect()) == state(3)
+    assert dict(tuple(r) for r in log.current(before_epoch=3).collect()) == state(2)
+    assert dict(tuple(r) for r in log.current(before_epoch=1).collect()) == state(0)
+
+
+def test_household_upsert_with_compaction_matches_batch_metrics(spark, tmp_path):
+    from aislelens.operators import rfm
+    from aislelens.sources.ingest import typed_lines
+
+    out = str(tmp_path / "out")
+    batches = [[line(1, 1, 5, 10, 3), line(2, 2, 6, 10, 4)],
+               [line(1, 1, 7, 11, 2), line(3, 4, 8, 11, 1, retail=-1)],
+               [line(2, 5, 9, 12, 6, coupon=-2), line(1, 6, 10, 12, 1)]]
+    for epoch, rows in enumerate(batches):
+        lines = typed_lines(spark.createDataFrame(rows, raw_ddl("transaction_data")))
+        streams.merge_line_batch(spark, lines, epoch, out, compact_every=1)
+    got = rows_of(streams.household_metrics_table(spark, out), ["household_key"])
+    everything = typed_lines(spark.createDataFrame([r for b in batches for r in b], raw_ddl("transaction_data")))
+    expected = rfm.household_rfm_metrics(everything).select(
+        "household_key", "first_day", "last_day", "frequency_baskets", "monetary_sales", "units",
+        "retail_disc", "coupon_disc", "coupon_match_disc")
+    assert got == rows_of(expected, ["household_key"])
