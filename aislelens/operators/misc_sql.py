@@ -1,6 +1,7 @@
 """DuckDB statements for question routing, ingest, quality and the streaming roll-ups."""
 
 from aislelens.operators.questions import FALLBACK_TOPIC, TOPIC_KEYWORDS
+from aislelens.operators.baskets_sql import COMMODITY_BODY
 from aislelens.operators.coupons_sql import CLASSES_BODY, STRATEGY_BODY
 from aislelens.operators.promotion_sql import PERIOD_BODY, SEGMENT_INCREMENTALITY_CTE
 from aislelens.operators.rfm_sql import LINES_CTE
@@ -73,3 +74,60 @@ SELECT (SELECT count(DISTINCT household_key) FROM lines) AS households,
        (SELECT count(*) FROM droi WHERE true_incremental_flag) AS positive_campaigns,
        (SELECT count(*) FROM s_rec WHERE targeting_opportunity_flag) AS targeting_opportunities,
        (SELECT count(*) FROM strategy WHERE deal_strategy_recommendation = 'Stop Subsidy') AS stop_subsidy_households"""
+
+
+def _r(expr: str, digits: int = 6) -> str:
+    """Half-even rounding of a double at ``digits`` decimals, as the report tables round."""
+    scale = f"1e{digits}"
+    return f"(round_even(({expr}) * {scale}, 0) / {scale} + 0.0)"
+
+
+INSIGHT_SCORES_SQL = ("WITH " + SEGMENT_INCREMENTALITY_CTE + "," + PERIOD_BODY + "," + CLASSES_BODY + ","
+                      + STRATEGY_BODY + "," + COMMODITY_BODY + f""",
+seg_tot AS (
+  SELECT s.segment, count(*) AS households, {_r("sum(m.monetary_sales)::DOUBLE", 4)} AS total_sales
+  FROM metrics m JOIN segments s USING (household_key) GROUP BY s.segment
+),
+c1 AS (
+  SELECT 1 AS so, row_number() OVER (ORDER BY total_sales DESC, households DESC, segment) AS ro,
+         'Customer Segmentation' AS source, segment AS subject, total_sales AS score
+  FROM seg_tot
+),
+c2 AS (
+  SELECT 2 AS so, row_number() OVER (ORDER BY r DESC, campaign) AS ro, 'Promotion ROI' AS source,
+         campaign::VARCHAR AS subject, greatest(r, 0.0) AS score
+  FROM (SELECT campaign, {_r("incremental_revenue")} AS r FROM inc)
+),
+c3 AS (
+  SELECT 3 AS so, ro, 'Basket Analysis' AS source, item_a || ' + ' || item_b AS subject,
+         lift * pair_basket_count AS score
+  FROM (SELECT *, row_number() OVER (ORDER BY lift DESC, pair_basket_count DESC, item_a, item_b) AS ro FROM report)
+  WHERE ro <= 25
+),
+c4 AS (
+  SELECT 4 AS so,
+         row_number() OVER (ORDER BY targeting_opportunity_flag DESC, e DESC, l DESC, segment, campaign) AS ro,
+         'Campaign Targeting' AS source, segment || ' / ' || campaign::VARCHAR AS subject, greatest(e, 0.0) AS score
+  FROM (SELECT *, {_r("estimated_incremental_revenue")} AS e, {_r("lift_pct")} AS l FROM s_rec)
+),
+coupon_mix AS (
+  SELECT segment,
+         sum(households) FILTER (WHERE strategy = 'Stop Subsidy') AS stop_n,
+         sum(households) FILTER (WHERE strategy = 'Reduce Deal') AS reduce_n,
+         sum(households) FILTER (WHERE strategy = 'Keep Deal') AS keep_n
+  FROM mix GROUP BY segment
+),
+c5 AS (
+  SELECT 5 AS so, row_number() OVER (ORDER BY x.t DESC, u.coupon_households DESC, u.segment) AS ro,
+         'Coupon Dependency' AS source, u.segment AS subject,
+         greatest(x.t, 0.0) + 100.0 * (k.stop_n + k.reduce_n + k.keep_n) AS score
+  FROM (SELECT segment, {_r("sum(post_90d_incremental_vs_pre_90d)")} AS t FROM strategy GROUP BY segment) x
+  JOIN seg_users u USING (segment) JOIN coupon_mix k USING (segment)
+),
+candidates AS (
+  SELECT * FROM c1 UNION ALL SELECT * FROM c2 UNION ALL SELECT * FROM c3
+  UNION ALL SELECT * FROM c4 UNION ALL SELECT * FROM c5
+)
+SELECT rank::INT AS rank, source, subject, score FROM (
+  SELECT *, row_number() OVER (ORDER BY score DESC, so, ro) AS rank FROM candidates)
+WHERE rank <= 30""")
