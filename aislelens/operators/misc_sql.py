@@ -3,7 +3,7 @@
 from aislelens.operators.questions import FALLBACK_TOPIC, TOPIC_KEYWORDS
 from aislelens.operators.baskets_sql import COMMODITY_BODY
 from aislelens.operators.coupons_sql import CLASSES_BODY, STRATEGY_BODY
-from aislelens.operators.promotion_sql import PERIOD_BODY, SEGMENT_INCREMENTALITY_CTE
+from aislelens.operators.promotion_sql import PERIOD_BODY, PERIOD_METRICS_CTE, SEGMENT_INCREMENTALITY_CTE
 from aislelens.operators.rfm_sql import LINES_CTE
 
 
@@ -131,3 +131,34 @@ candidates AS (
 SELECT rank::INT AS rank, source, subject, score FROM (
   SELECT *, row_number() OVER (ORDER BY score DESC, so, ro) AS rank FROM candidates)
 WHERE rank <= 30""")
+
+
+PROMOTION_ROI_REPORT_SQL = "WITH " + PERIOD_METRICS_CTE + f"""
+SELECT w.campaign, w.promotion_type, w.start_day, w.end_day, w.window_days, w.pre_start_day, w.pre_end_day,
+       c.all_households, c.exposed_households, c.control_households, c.campaign_products,
+       {_r("i.treatment_revenue")} AS treatment_revenue, {_r("i.control_revenue")} AS control_revenue,
+       {_r("i.treatment_revenue_per_household")} AS treatment_revenue_per_household,
+       {_r("i.control_revenue_per_household")} AS control_revenue_per_household,
+       {_r("d.treatment_buyer_rate")} AS treatment_buyer_rate, {_r("d.control_buyer_rate")} AS control_buyer_rate,
+       {_r("i.treatment_pre_revenue_per_household_scaled")} AS treatment_pre_revenue_per_household_scaled,
+       {_r("i.control_pre_revenue_per_household_scaled")} AS control_pre_revenue_per_household_scaled,
+       {_r("i.lift_pct")} AS lift_pct, {_r("i.incremental_revenue")} AS incremental_revenue,
+       {_r("d.discount_investment")} AS discount_investment, {_r("d.observed_roi")} AS observed_roi,
+       r.coupon_redeeming_households, {_r("r.coupon_redemption_rate")} AS coupon_redemption_rate,
+       d.true_incremental_flag
+FROM windows w JOIN cohorts c USING (campaign) JOIN inc i USING (campaign) JOIN droi d USING (campaign)
+JOIN rr r USING (campaign)"""
+
+TARGETING_RECOMMENDATION_REPORT_SQL = "WITH " + SEGMENT_INCREMENTALITY_CTE + f"""
+SELECT c.segment, c.campaign, i.promotion_type, c.segment_households, c.exposed_households, c.control_households,
+       c.campaign_products,
+       {_r("i.treatment_revenue_per_household")} AS treatment_revenue_per_household,
+       {_r("i.control_revenue_per_household")} AS control_revenue_per_household,
+       {_r("i.treatment_pre_revenue_per_household_scaled")} AS treatment_pre_revenue_per_household_scaled,
+       {_r("i.control_pre_revenue_per_household_scaled")} AS control_pre_revenue_per_household_scaled,
+       {_r("i.treatment_buyer_rate")} AS treatment_buyer_rate, {_r("i.control_buyer_rate")} AS control_buyer_rate,
+       {_r("i.lift_pct")} AS lift_pct, {_r("i.incremental_per_household")} AS incremental_per_household,
+       {_r("i.estimated_incremental_revenue")} AS estimated_incremental_revenue,
+       {_r("i.coupon_redemption_rate")} AS coupon_redemption_rate,
+       r.targeting_opportunity_flag, r.recommendation_strength, r.targeting_recommendation
+FROM seg_cohorts c JOIN s_inc i USING (segment, campaign) JOIN s_rec r USING (segment, campaign)"""
