@@ -162,3 +162,28 @@ SELECT c.segment, c.campaign, i.promotion_type, c.segment_households, c.exposed_
        {_r("i.coupon_redemption_rate")} AS coupon_redemption_rate,
        r.targeting_opportunity_flag, r.recommendation_strength, r.targeting_recommendation
 FROM seg_cohorts c JOIN s_inc i USING (segment, campaign) JOIN s_rec r USING (segment, campaign)"""
+
+DASHBOARD_SERIES_SQL = ("WITH " + SEGMENT_INCREMENTALITY_CTE + "," + PERIOD_BODY + "," + CLASSES_BODY + ","
+                        + STRATEGY_BODY + "," + COMMODITY_BODY + f""",
+camp_r AS (SELECT campaign::VARCHAR AS dimension, {_r("incremental_revenue")} AS value FROM inc),
+rule_r AS (SELECT category_affinity AS dimension, lift AS value FROM report),
+targ_r AS (SELECT segment, segment || ' / ' || campaign::VARCHAR AS dimension,
+                  {_r("estimated_incremental_revenue")} AS value FROM s_rec),
+sums AS (
+  SELECT 'households_by_segment' AS v, segment AS dimension, count(*)::DOUBLE AS value FROM segments GROUP BY segment
+  UNION ALL SELECT 'incremental_revenue_by_campaign', dimension, sum(value) FROM camp_r GROUP BY dimension
+  UNION ALL SELECT 'lift_by_pair', dimension, sum(value) FROM rule_r GROUP BY dimension
+  UNION ALL SELECT 'targeting_revenue_by_segment', segment, sum(value) FROM targ_r GROUP BY segment
+  UNION ALL SELECT 'coupon_users_by_segment', segment, coupon_households::DOUBLE FROM seg_users
+),
+cuts AS (
+  SELECT 'top_campaigns' AS v, dimension, value, 12 AS k FROM camp_r
+  UNION ALL SELECT 'top_rules', dimension, value, 10 FROM rule_r
+  UNION ALL SELECT 'top_targeting', dimension, value, 10 FROM targ_r
+)
+SELECT v AS "view", dimension, value, rank::INT AS rank FROM (
+  SELECT v, dimension, value, row_number() OVER (PARTITION BY v ORDER BY value DESC, dimension) AS rank FROM sums)
+UNION ALL
+SELECT v, dimension, value, rank::INT FROM (
+  SELECT v, dimension, value, k, row_number() OVER (PARTITION BY v ORDER BY value DESC, dimension) AS rank FROM cuts)
+WHERE rank <= k""")
