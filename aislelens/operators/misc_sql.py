@@ -187,3 +187,59 @@ UNION ALL
 SELECT v, dimension, value, rank::INT FROM (
   SELECT v, dimension, value, k, row_number() OVER (PARTITION BY v ORDER BY value DESC, dimension) AS rank FROM cuts)
 WHERE rank <= k""")
+
+EVIDENCE_LEADERS_SQL = ("WITH " + SEGMENT_INCREMENTALITY_CTE + "," + PERIOD_BODY + "," + CLASSES_BODY + ","
+                        + STRATEGY_BODY + "," + COMMODITY_BODY + f""",
+camp_r AS (
+  SELECT i.campaign, w.promotion_type, {_r("i.incremental_revenue")} AS incremental_revenue, {_r("i.lift_pct")} AS lift_pct
+  FROM inc i JOIN windows w USING (campaign)
+),
+targ_r AS (
+  SELECT segment, campaign, targeting_opportunity_flag, targeting_recommendation,
+         {_r("estimated_incremental_revenue")} AS e, {_r("lift_pct")} AS l
+  FROM s_rec
+),
+wide AS (
+  SELECT segment,
+         sum(households) FILTER (WHERE strategy = 'Winback Test') AS w_n,
+         sum(households) FILTER (WHERE strategy = 'Stop Subsidy') AS s_n,
+         sum(households) FILTER (WHERE strategy = 'Keep Deal') AS k_n,
+         sum(households) FILTER (WHERE strategy = 'Reduce Deal') AS r_n,
+         sum(households) FILTER (WHERE strategy = 'Test Smaller Deal') AS t_n
+  FROM mix GROUP BY segment
+),
+coupon_seg AS (
+  SELECT u.segment, u.coupon_households, {_r("x.total")} AS total,
+         CASE WHEN w_n >= 0.35 * u.households THEN 'Run controlled winback test'
+              WHEN u.coupon_households = 0 THEN 'No coupon readout yet'
+              WHEN s_n >= 0.35 * u.coupon_households THEN 'Reduce or stop broad couponing'
+              WHEN k_n >= 0.35 * u.coupon_households THEN 'Continue targeted deals'
+              WHEN r_n + t_n >= 0.35 * u.coupon_households THEN 'Use smaller or less frequent deals'
+              ELSE 'Maintain selective testing' END AS strategy_text
+  FROM seg_users u JOIN wide USING (segment)
+  JOIN (SELECT segment, sum(post_90d_incremental_vs_pre_90d) AS total FROM strategy GROUP BY segment) x USING (segment)
+),
+lists AS (
+  SELECT 'top_campaigns' AS list, row_number() OVER (ORDER BY incremental_revenue DESC, campaign) AS rank,
+         campaign::VARCHAR AS subject, incremental_revenue AS value,
+         printf('%s, lift %.1f%%', promotion_type, lift_pct) AS detail, 10 AS k
+  FROM camp_r
+  UNION ALL
+  SELECT 'top_rules_by_lift', row_number() OVER (ORDER BY lift DESC, pair_basket_count DESC, item_a, item_b),
+         category_affinity, lift, cross_sell_opportunity, 25 FROM report
+  UNION ALL
+  SELECT 'top_rules_by_support', row_number() OVER (ORDER BY support DESC, pair_basket_count DESC, item_a, item_b),
+         category_affinity, support, cross_sell_opportunity, 25 FROM report
+  UNION ALL
+  SELECT 'top_targeting',
+         row_number() OVER (ORDER BY targeting_opportunity_flag DESC, e DESC, l DESC, segment, campaign),
+         segment || ' / ' || campaign::VARCHAR, e, targeting_recommendation, 25 FROM targ_r
+  UNION ALL
+  SELECT 'top_coupon_segments', row_number() OVER (ORDER BY total DESC, coupon_households DESC, segment),
+         segment, total, strategy_text, 10 FROM coupon_seg
+  UNION ALL
+  SELECT 'top_coupon_households', row_number() OVER (ORDER BY g DESC, household_key),
+         household_key::VARCHAR, g, deal_strategy_recommendation, 25
+  FROM (SELECT *, {_r("post_90d_incremental_vs_pre_90d")} AS g FROM strategy WHERE coupon_user_flag)
+)
+SELECT list, rank::INT AS rank, subject, value, detail FROM lists WHERE rank <= k""")
