@@ -4,7 +4,7 @@ from aislelens.operators.questions import FALLBACK_TOPIC, TOPIC_KEYWORDS
 from aislelens.operators.baskets_sql import COMMODITY_BODY
 from aislelens.operators.coupons_sql import CLASSES_BODY, STRATEGY_BODY
 from aislelens.operators.promotion_sql import PERIOD_BODY, PERIOD_METRICS_CTE, SEGMENT_INCREMENTALITY_CTE
-from aislelens.operators.rfm_sql import LINES_CTE
+from aislelens.operators.rfm_sql import LINES_CTE, PROFILES_CTE
 
 
 def _topic_case() -> str:
@@ -243,3 +243,44 @@ lists AS (
   FROM (SELECT *, {_r("post_90d_incremental_vs_pre_90d")} AS g FROM strategy WHERE coupon_user_flag)
 )
 SELECT list, rank::INT AS rank, subject, value, detail FROM lists WHERE rank <= k""")
+
+_ATTRIBUTES = ["classification_1", "classification_2", "classification_3", "classification_4", "classification_5",
+               "homeowner_desc", "kid_category_desc"]
+
+RFM_SEGMENT_REPORT_SQL = ("WITH " + PROFILES_CTE + f""",
+summary AS (
+  SELECT s.segment, count(*) AS households,
+         avg(m.recency_days::DOUBLE) AS a_r, median(m.recency_days::DOUBLE) AS m_r,
+         avg(m.frequency_baskets::DOUBLE) AS a_f, median(m.frequency_baskets::DOUBLE) AS m_f,
+         avg(m.monetary_sales::DOUBLE) AS a_m, median(m.monetary_sales::DOUBLE) AS m_m,
+         sum(m.monetary_sales)::DOUBLE AS total, avg(m.avg_basket_value) AS abv, avg(m.discount_to_sales) AS ads,
+         100.0 * count(*) / sum(count(*)) OVER () AS share
+  FROM metrics m JOIN segments s USING (household_key) GROUP BY s.segment
+),
+stacked AS (
+  SELECT segment, lower(attribute) AS attribute, coalesce(value, 'Unknown') AS value FROM profiles
+  UNPIVOT INCLUDE NULLS (value FOR attribute IN ({", ".join(_ATTRIBUTES)}))
+),
+counts AS (SELECT segment, attribute, value, count(*) AS n FROM stacked GROUP BY ALL),
+sizes AS (SELECT segment, count(*) AS total_n FROM profiles GROUP BY segment),
+top3 AS (
+  SELECT * FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY c.segment, c.attribute ORDER BY c.n DESC, c.value) AS rank,
+           round_even(100.0 * c.n / z.total_n * 10, 0) / 10 + 0.0 AS pct
+    FROM counts c JOIN sizes z USING (segment))
+  WHERE rank <= 3
+),
+dist AS (
+  SELECT segment, attribute,
+         '{{' || string_agg(to_json(value)::VARCHAR || ': ' || pct::VARCHAR, ', ' ORDER BY rank) || '}}' AS text
+  FROM top3 GROUP BY segment, attribute
+)
+SELECT s.segment, s.households, {_r("a_r", 4)} AS avg_recency_days, {_r("m_r", 4)} AS median_recency_days,
+       {_r("a_f", 4)} AS avg_frequency_baskets, {_r("m_f", 4)} AS median_frequency_baskets,
+       {_r("a_m", 4)} AS avg_monetary_sales, {_r("m_m", 4)} AS median_monetary_sales,
+       {_r("total", 4)} AS total_sales, {_r("abv", 4)} AS avg_basket_value, {_r("ads", 4)} AS avg_discount_to_sales,
+       {_r("share", 4)} AS household_share_pct,
+       """ + ",\n       ".join(f"max(CASE WHEN d.attribute = '{a}' THEN d.text END) AS top_{a}_distribution"
+                             for a in _ATTRIBUTES) + """
+FROM summary s LEFT JOIN dist d USING (segment)
+GROUP BY ALL""")
