@@ -4,7 +4,7 @@ from aislelens.operators.questions import FALLBACK_TOPIC, TOPIC_KEYWORDS
 from aislelens.operators.baskets_sql import COMMODITY_BODY
 from aislelens.operators.coupons_sql import CLASSES_BODY, STRATEGY_BODY
 from aislelens.operators.promotion_sql import PERIOD_BODY, PERIOD_METRICS_CTE, SEGMENT_INCREMENTALITY_CTE
-from aislelens.operators.rfm_sql import LINES_CTE, PROFILES_CTE
+from aislelens.operators.rfm_sql import LINES_CTE, PROFILES_CTE, SCORES_CTE
 
 
 def _topic_case() -> str:
@@ -284,3 +284,58 @@ SELECT s.segment, s.households, {_r("a_r", 4)} AS avg_recency_days, {_r("m_r", 4
                              for a in _ATTRIBUTES) + """
 FROM summary s LEFT JOIN dist d USING (segment)
 GROUP BY ALL""")
+
+_STRATEGIES = ["Insufficient Post Window", "Keep Deal", "No Deal Needed", "Reduce Deal", "Stop Subsidy",
+               "Test Smaller Deal", "Winback Test"]
+_MEANS = [("avg_total_sales", "total_sales"), ("avg_coupon_dependency_ratio", "coupon_dependency_ratio"),
+          ("avg_deal_dependency_ratio", "deal_dependency_ratio"), ("avg_coupon_discount_abs", "coupon_discount_abs"),
+          ("avg_pre_90d_sales", "pre_90d_sales"), ("avg_post_30d_sales", "post_30d_sales"),
+          ("avg_post_60d_sales", "post_60d_sales"), ("avg_post_90d_sales", "post_90d_sales")]
+_RATES = [("post_30d_repeat_rate_among_coupon_users", "r30"), ("post_60d_repeat_rate_among_coupon_users", "r60"),
+          ("post_90d_repeat_rate_among_coupon_users", "r90"), ("full_price_post_90d_rate_among_coupon_users", "fp"),
+          ("deal_only_after_coupon_rate", "dealonly")]
+
+COUPON_DEPENDENCY_REPORT_SQL = ("WITH " + SCORES_CTE + "," + CLASSES_BODY + "," + STRATEGY_BODY + f""",
+hhc AS (
+  SELECT p.*, w.pre_90d_sales, w.post_30d_sales, w.post_60d_sales, w.post_90d_sales, f.coupon_user_flag,
+         f.post_90d_incremental_vs_pre_90d, f.subsidy_efficiency, s.segment
+  FROM profile2 p JOIN post_windows w USING (household_key) JOIN flags f USING (household_key)
+  LEFT JOIN segments s USING (household_key)
+),
+means AS (
+  SELECT segment, {", ".join(f"avg({src}) AS {name}" for name, src in _MEANS)},
+         avg(post_90d_incremental_vs_pre_90d) AS avg_post_90d_incremental_vs_pre_90d,
+         sum(post_90d_incremental_vs_pre_90d) AS total_post_90d_incremental_vs_pre_90d,
+         avg(subsidy_efficiency) AS avg_subsidy_efficiency
+  FROM hhc GROUP BY segment
+),
+wide AS (
+  SELECT segment, {", ".join(f"sum(households) FILTER (WHERE strategy = '{s}') AS {s.lower().replace(' ', '_')}"
+                             for s in _STRATEGIES)}
+  FROM mix GROUP BY segment
+),
+seg AS (
+  SELECT u.*, m.*, w.*,
+         CASE WHEN w.winback_test >= 0.35 * u.households THEN 'Run controlled winback test'
+              WHEN u.coupon_households = 0 THEN 'No coupon readout yet'
+              WHEN w.stop_subsidy >= 0.35 * u.coupon_households THEN 'Reduce or stop broad couponing'
+              WHEN w.keep_deal >= 0.35 * u.coupon_households THEN 'Continue targeted deals'
+              WHEN w.reduce_deal + w.test_smaller_deal >= 0.35 * u.coupon_households
+                   THEN 'Use smaller or less frequent deals'
+              ELSE 'Maintain selective testing' END AS segment_coupon_strategy,
+         sum(u.coupon_households) OVER () AS all_users
+  FROM seg_users u JOIN means m USING (segment) JOIN wide w USING (segment)
+)
+SELECT segment, households, coupon_households,
+       {", ".join(f'{_r(name)} AS {name}' for name, _ in _MEANS)},
+       r30 AS post_30d_repeat_households, r60 AS post_60d_repeat_households, r90 AS post_90d_repeat_households,
+       fp AS full_price_post_90d_households, dealonly AS deal_only_after_coupon_households,
+       {_r("avg_post_90d_incremental_vs_pre_90d")} AS avg_post_90d_incremental_vs_pre_90d,
+       {_r("total_post_90d_incremental_vs_pre_90d")} AS total_post_90d_incremental_vs_pre_90d,
+       {_r("avg_subsidy_efficiency")} AS avg_subsidy_efficiency,
+       {_r("CASE WHEN households = 0 THEN 0.0 ELSE coupon_households::DOUBLE / households END")} AS coupon_user_rate,
+       {", ".join(_r(f"CASE WHEN coupon_households = 0 THEN 0.0 ELSE {c}::DOUBLE / coupon_households END")
+                  + f" AS {name}" for name, c in _RATES)},
+       {_r("CASE WHEN all_users = 0 THEN 0.0 ELSE coupon_households::DOUBLE / all_users END")} AS coupon_user_share,
+       {", ".join(s.lower().replace(' ', '_') for s in _STRATEGIES)}, segment_coupon_strategy
+FROM seg""")
