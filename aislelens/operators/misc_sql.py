@@ -339,3 +339,24 @@ SELECT segment, households, coupon_households,
        {_r("CASE WHEN all_users = 0 THEN 0.0 ELSE coupon_households::DOUBLE / all_users END")} AS coupon_user_share,
        {", ".join(s.lower().replace(' ', '_') for s in _STRATEGIES)}, segment_coupon_strategy
 FROM seg""")
+
+COUPON_HOUSEHOLD_REPORT_SQL = ("WITH " + SCORES_CTE + "," + CLASSES_BODY + "," + STRATEGY_BODY + f"""
+SELECT p.household_key, {_r("p.total_sales")} AS total_sales, p.total_baskets, p.total_purchase_days,
+       p.first_purchase_day, p.last_purchase_day, {_r("p.coupon_discount_abs")} AS coupon_discount_abs,
+       {_r("p.deal_discount_abs")} AS deal_discount_abs, {_r("p.coupon_sales")} AS coupon_sales,
+       {_r("p.deal_sales")} AS deal_sales, p.coupon_baskets, p.deal_baskets, h.first_coupon_day, h.last_coupon_day,
+       coalesce(h.coupon_redemptions, 0) AS coupon_redemptions, coalesce(h.redeemed_campaigns, 0) AS redeemed_campaigns,
+       f.coupon_user_flag, {_r("p.coupon_dependency_ratio")} AS coupon_dependency_ratio,
+       {_r("p.deal_dependency_ratio")} AS deal_dependency_ratio, {_r("w.pre_90d_sales")} AS pre_90d_sales,
+       {_r("w.post_30d_sales")} AS post_30d_sales, w.post_30d_baskets, {_r("w.post_60d_sales")} AS post_60d_sales,
+       w.post_60d_baskets, {_r("w.post_90d_sales")} AS post_90d_sales, w.post_90d_baskets,
+       {_r("w.full_price_post_90d_sales")} AS full_price_post_90d_sales,
+       {_r("w.deal_post_90d_sales")} AS deal_post_90d_sales, f.available_post_days, f.post_coupon_repeat_flag,
+       f.full_price_after_coupon_flag, f.deal_only_after_coupon_flag,
+       {_r("f.post_90d_incremental_vs_pre_90d")} AS post_90d_incremental_vs_pre_90d,
+       {_r("f.subsidy_efficiency")} AS subsidy_efficiency, s.segment, m.recency_days, m.frequency_baskets,
+       {_r("m.monetary_sales::DOUBLE")} AS monetary_sales, {_r("m.avg_basket_value")} AS avg_basket_value,
+       st.deal_strategy_recommendation
+FROM profile2 p JOIN post_windows w USING (household_key) JOIN flags f USING (household_key)
+LEFT JOIN history h USING (household_key) LEFT JOIN segments s USING (household_key)
+LEFT JOIN metrics m USING (household_key) JOIN strategy st USING (household_key)""")
