@@ -15,7 +15,7 @@ are compared with three pivots picked by hash, which joins large groups in linea
 work. Then, in bands that still hold several classes, members outside the largest
 class are compared with all members of other classes. No candidate is dropped.
 Signatures decide pairs that are clearly similar or dissimilar; whole texts
-decide the others.
+decide the others, unless their classes are joined already.
 
 Equal texts are one node from the start, so copies cost nothing. Texts without
 words (null, empty, blank) stay alone, one class per row. A class is named by its smallest
@@ -150,6 +150,19 @@ def _with_both(pairs: DataFrame, side: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b")
 
 
+def _all_roots(signed: DataFrame, roots: DataFrame) -> DataFrame:
+    return signed.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of text keys whose whole texts are near duplicates."""
+    pairs = settle(pairs)
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = (docs.select(text_key(F.col("text")).alias("node"), "text").join(asked, "node", "left_semi")
+             .groupBy("node").agg(F.first("text").alias("text")))
+    return _with_both(pairs, texts, "text").where(text_similarity("left", "right") >= SIMILARITY).select("a", "b")
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """``node, root`` for every text that has near duplicates; nodes are text keys."""
     signed = settle(docs.select(text_key(F.col("text")).alias("node"), sign_text("text").alias("s"))
@@ -168,6 +181,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                    .where(F.col("similarity") >= SIMILARITY - MARGIN))
     sure = rated.where(F.col("similarity") >= SIMILARITY + MARGIN).select("a", "b")
     roots = connected_components(sure)
+    unsure = _with_both(rated.where(F.col("similarity") < SIMILARITY + MARGIN).select("a", "b"),
+                        _all_roots(signed, roots), "root").where("left != right")
+    sure = sure.union(settle(similar_pairs(unsure.select("a", "b"), docs)))
+    roots = connected_components(sure)
 
     placed = crowded.select("band", "node").join(roots, "node", "left").select(
         "band", "node", F.coalesce("root", "node").alias("root"))
@@ -177,16 +194,11 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     left_over = settle(placed.join(mixed, "band").select("band", "node", "root", "main"))
     others = left_over.select("band", F.col("node").alias("other"), F.col("root").alias("other_root"))
     second = (left_over.where("root != main").join(others, "band").where("root != other_root")
-              .select(*_pairs(F.col("node"), F.col("other"))).distinct())
-    open_pairs = (_with_both(second, signed, "darts")
-                  .where(estimated_similarity("left", "right") >= SIMILARITY - MARGIN).select("a", "b"))
-    texts = docs.select(text_key(F.col("text")).alias("node"), "text")
-    asked = settle(open_pairs)
-    needed = asked.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = texts.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    checked = (_with_both(asked, texts, "text")
-               .where(text_similarity("left", "right") >= SIMILARITY).select("a", "b"))
-    return connected_components(sure.union(checked))
+              .select(*_pairs(F.col("node"), F.col("other"))).distinct()
+              .join(rated.select("a", "b"), ["a", "b"], "left_anti"))
+    unsure = (_with_both(second, signed, "darts")
+              .where(estimated_similarity("left", "right") >= SIMILARITY - MARGIN).select("a", "b"))
+    return connected_components(sure.union(similar_pairs(unsure, docs)))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
