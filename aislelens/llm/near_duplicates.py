@@ -13,7 +13,10 @@ coordinate stays empty, the time doubles.
 Candidates share one of 32 bands of 8 coordinates. First the members of a band
 are compared with three pivots picked by hash, which joins large groups in linear
 work. Then, in bands that still hold several classes, members outside the largest
-class are compared with all members of other classes. No candidate is dropped.
+class are compared with all members of other classes. In bands of over 100 texts
+they are compared with eight more members each of the band and of its largest
+class, afresh in every band: two large classes stay apart only if hardly any
+pair across them is similar, and the work stays in proportion to the texts.
 Signatures decide pairs that are clearly similar or dissimilar; whole texts
 decide the others, unless their classes are joined already.
 
@@ -41,7 +44,11 @@ BANDS = 32
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 # An estimate from 256 coordinates is off by more than this once in a thousand pairs.
 MARGIN = 0.08
-PIVOTS = 3
+PIVOTS = range(3)
+MORE_PIVOTS = range(3, 11)
+SMALL_BAND = 100
+# Texts that are signed at once.
+TEXTS = 1000
 NO_DART = np.uint64(2 ** 64 - 1)
 # Periods of waiting that are handled at once.
 SPAN = 1 << 17
@@ -106,14 +113,15 @@ def band_keys(darts: np.ndarray) -> np.ndarray:
 @F.arrow_udf(T.StructType().add("bands", T.ArrayType(T.LongType())).add("darts", T.BinaryType()))
 def sign_text(texts: pa.Array) -> pa.Array:
     """Band keys, and 16 bits of the dart of each coordinate; null for texts without words."""
-    words, ends = word_hashes(texts)
-    filled = np.flatnonzero(np.diff(ends))
     bands, darts = [None] * len(texts), [None] * len(texts)
-    if len(filled):
-        units = [weight_units(shingle_hashes(words[ends[i]:ends[i + 1]], SHINGLE)) for i in filled]
-        best = mix(earliest_darts(np.concatenate(units), np.array([len(u) for u in units])))
-        for i, keys, own in zip(filled, band_keys(best), best.astype(np.uint16)):
-            bands[i], darts[i] = keys, own.tobytes()
+    for first in range(0, len(texts), TEXTS):
+        words, ends = word_hashes(texts.slice(first, TEXTS))
+        filled = np.flatnonzero(np.diff(ends))
+        if len(filled):
+            units = [weight_units(shingle_hashes(words[ends[i]:ends[i + 1]], SHINGLE)) for i in filled]
+            best = mix(earliest_darts(np.concatenate(units), np.array([len(u) for u in units])))
+            for i, keys, own in zip(first + filled, band_keys(best), best.astype(np.uint16)):
+                bands[i], darts[i] = keys, own.tobytes()
     return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(darts, pa.binary())],
                                       ["bands", "darts"])
 
@@ -128,10 +136,13 @@ def estimated_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
 @F.arrow_udf(T.DoubleType())
 def text_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of the five-word shingles of whole texts."""
-    a, a_ends = word_hashes(left)
-    b, b_ends = word_hashes(right)
-    return pa.array([weighted_similarity(a[a_ends[i]:a_ends[i + 1]], b[b_ends[i]:b_ends[i + 1]])
-                     for i in range(len(left))], pa.float64())
+    result = []
+    for first in range(0, len(left), TEXTS):
+        a, a_ends = word_hashes(left.slice(first, TEXTS))
+        b, b_ends = word_hashes(right.slice(first, TEXTS))
+        result += [weighted_similarity(a[a_ends[i]:a_ends[i + 1]], b[b_ends[i]:b_ends[i + 1]])
+                   for i in range(len(a_ends) - 1)]
+    return pa.array(result, pa.float64())
 
 
 def text_key(text: Column) -> Column:
@@ -143,6 +154,11 @@ def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _picks(node: str, seeds: range) -> list[Column]:
+    """For each seed, the member with the smallest hash, as a struct that can be compared again."""
+    return [F.min(F.struct(F.xxhash64(node, F.lit(i)).alias("hash"), node)).alias(f"p{i}") for i in seeds]
+
+
 def _with_both(pairs: DataFrame, side: DataFrame, column: str) -> DataFrame:
     """Attach ``column`` of both ends of each pair as ``left`` and ``right``."""
     left = side.select(F.col("node").alias("a"), F.col(column).alias("left"))
@@ -169,10 +185,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                     .where("s.bands is not null")
                     .groupBy("node").agg(F.first("s").alias("s")).select("node", "s.*"))
     members = signed.select(F.explode("bands").alias("band"), "node")
-    picks = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"].alias(f"p{i}") for i in range(PIVOTS)]
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), *picks).where("n > 1")
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), *_picks("node", PIVOTS)).where("n > 1")
     crowded = settle(members.join(shared, "band").select("band", "node", F.array_distinct(
-        F.array(*(f"p{i}" for i in range(PIVOTS)))).alias("pivots")))
+        F.array(*(f"p{i}.node" for i in PIVOTS))).alias("pivots")))
 
     first = (crowded.select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
              .select(*_pairs(F.col("node"), F.col("pivot"))).distinct())
@@ -188,13 +203,20 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     placed = crowded.select("band", "node").join(roots, "node", "left").select(
         "band", "node", F.coalesce("root", "node").alias("root"))
-    classes = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (classes.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("main"),
-                                         F.count(F.lit(1)).alias("classes")).where("classes > 1"))
-    left_over = settle(placed.join(mixed, "band").select("band", "node", "root", "main"))
-    others = left_over.select("band", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    second = (left_over.where("root != main").join(others, "band").where("root != other_root")
-              .select(*_pairs(F.col("node"), F.col("other"))).distinct()
+    classes = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), *_picks("node", MORE_PIVOTS))
+    largest = F.max(F.struct("n", "root", *(f"p{i}" for i in MORE_PIVOTS)))
+    mixed = (classes.groupBy("band").agg(largest.alias("main"), F.sum("n").alias("size"),
+                                         F.count(F.lit(1)).alias("classes"),
+                                         *(F.min(f"p{i}").alias(f"p{i}") for i in MORE_PIVOTS))
+             .where("classes > 1").select("band", "size", F.col("main.root").alias("main"), F.array(
+                 *(F.col(f"{side}p{i}.node") for side in ("", "main.") for i in MORE_PIVOTS)).alias("pivots")))
+    left_over = settle(placed.join(mixed, "band"))
+    minor = left_over.where("root != main")
+    others = left_over.where(F.col("size") <= SMALL_BAND).select(
+        "band", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    within = minor.join(others, "band").where("root != other_root").select("node", "other")
+    sampled = minor.where(F.col("size") > SMALL_BAND).select("node", F.explode(F.array_distinct("pivots")).alias("other"))
+    second = (within.union(sampled).where("node != other").select(*_pairs(F.col("node"), F.col("other"))).distinct()
               .join(rated.select("a", "b"), ["a", "b"], "left_anti"))
     unsure = (_with_both(second, signed, "darts")
               .where(estimated_similarity("left", "right") >= SIMILARITY - MARGIN).select("a", "b"))
