@@ -49,10 +49,12 @@ def exact_rank(df: DataFrame, keys: list[str], order: list[tuple[str, bool]],
     narrow = df.select(*dict.fromkeys(groups + [c for c, _ in order] + keys))
     if not input_is_stable:
         narrow = stable_input(narrow)
-    tagged = (narrow.repartitionByRange(n_parts, *sort_exprs)
-              .sortWithinPartitions(*sort_exprs)
-              .select("*", F.spark_partition_id().alias("_rk_part"),
-                      F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("_rk_pos")))
+    # Both uses below must see the same range boundaries, which are sampled anew each time the sort runs.
+    tagged = stable_input(
+        narrow.repartitionByRange(n_parts, *sort_exprs)
+        .sortWithinPartitions(*sort_exprs)
+        .select("*", F.spark_partition_id().alias("_rk_part"),
+                F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("_rk_pos")))
     part_stats = tagged.groupBy("_rk_part", *groups).agg(
         F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_pos").alias("_rk_first"))
     # At most partitions + groups - 1 rows: each partition holds a contiguous key range.

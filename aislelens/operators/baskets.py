@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislelens.functions.joins import bounded_broadcast
 from aislelens.operators.promotion import round_doubles
 
 UNKNOWN = "UNKNOWN"
@@ -20,7 +19,7 @@ UNKNOWN = "UNKNOWN"
 
 def commodity_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with their commodity and department; missing ones become ``UNKNOWN``."""
-    catalogue = bounded_broadcast(products.select("product_id", "commodity_desc", "department")
+    catalogue = (products.select("product_id", "commodity_desc", "department")
                                   .filter(F.col("product_id").isNotNull()))
     return lines.select("basket_id", "product_id", "sales_value").join(catalogue, "product_id", "left").select(
         "basket_id", "product_id", "sales_value",
@@ -69,7 +68,6 @@ def commodity_pair_counts(itemsets_df: DataFrame) -> DataFrame:
     pairs = basket_pairs(itemsets_df).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_basket_count"))
     items = (itemsets_df.select(F.explode("items").alias("item"))
              .groupBy("item").agg(F.count(F.lit(1)).alias("n")))
-    items = bounded_broadcast(items)
     total = itemsets_df.agg(F.count(F.lit(1)).alias("basket_count"))
     a = items.select(F.col("item").alias("item_a"), F.col("n").alias("count_a"))
     b = items.select(F.col("item").alias("item_b"), F.col("n").alias("count_b"))
@@ -102,7 +100,7 @@ def basket_affinity(pair_counts: DataFrame, departments: DataFrame, min_pair_cou
         (F.col("pair_basket_count") / F.col("count_a")).alias("confidence_a_to_b"),
         (F.col("pair_basket_count") / F.col("count_b")).alias("confidence_b_to_a"),
         lift.alias("lift"))
-    depts = bounded_broadcast(departments.select("commodity", "department"))
+    depts = (departments.select("commodity", "department"))
     da = depts.select(F.col("commodity").alias("item_a"), F.col("department").alias("department_a"))
     db = depts.select(F.col("commodity").alias("item_b"), F.col("department").alias("department_b"))
     a_anchors = F.col("confidence_a_to_b") >= F.col("confidence_b_to_a")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislelens.functions.expressions import half_even, safe_div
-from aislelens.functions.joins import bounded_broadcast
 
 COHORTS = ["treatment", "control"]
 PERIODS = ["during", "pre"]
@@ -87,7 +86,7 @@ def promoted_lines(lines: DataFrame, windows: DataFrame, coupon_products: DataFr
     spans = windows.select("campaign", "start_day", "end_day", "pre_start_day", "pre_end_day")
     if campaigns is not None:
         spans = spans.join(campaigns.select("campaign").distinct(), "campaign", "left_semi")
-    targets = bounded_broadcast(coupon_products.join(spans, "campaign"))
+    targets = (coupon_products.join(spans, "campaign"))
     in_during = F.col("day").between(F.col("start_day"), F.col("end_day"))
     in_pre = F.col("day").between(F.col("pre_start_day"), F.col("pre_end_day"))
     line_disc = F.abs(F.col("retail_disc") + F.col("coupon_disc") + F.col("coupon_match_disc"))

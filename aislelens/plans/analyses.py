@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislelens.operators import baskets, coupons, promotion, rfm, targeting
+from aislelens.operators.evidence import coupon_segment_order, rule_lift_order, segment_order
 from aislelens.plans.context import RetailAnalyses
+from aislelens.sources.export import stored_table
 
 
 def _run(spark: SparkSession, base: str, **params) -> RetailAnalyses:
@@ -157,7 +159,8 @@ def coupon_household_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coupon_dependency_report(spark: SparkSession, base: str) -> DataFrame:
-    return coupons.coupon_dependency_report(_run(spark, base).coupon_dependency)
+    report = coupons.coupon_dependency_report(_run(spark, base).coupon_dependency)
+    return stored_table(report, "coupon_dependency", coupon_segment_order())
 
 
 # ---- baskets ----------------------------------------------------------------
@@ -182,7 +185,8 @@ def commodity_departments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def basket_affinity_report(spark: SparkSession, base: str) -> DataFrame:
-    return baskets.basket_affinity_report(_run(spark, base).basket_affinity)
+    report = baskets.basket_affinity_report(_run(spark, base).basket_affinity)
+    return stored_table(report, "basket_affinity", rule_lift_order())
 
 
 def rule_leaderboard(spark: SparkSession, base: str) -> DataFrame:
@@ -191,4 +195,5 @@ def rule_leaderboard(spark: SparkSession, base: str) -> DataFrame:
 
 def rfm_segment_report(spark: SparkSession, base: str) -> DataFrame:
     ra = _run(spark, base)
-    return rfm.rfm_segment_report(ra.segment_summary, ra.segment_demographics)
+    report = rfm.rfm_segment_report(ra.segment_summary, ra.segment_demographics)
+    return stored_table(report, "rfm_segments", segment_order())

@@ -81,7 +81,7 @@ class RetailAnalyses:
 
     @cached_property
     def household_rfm_metrics(self) -> DataFrame:
-        return rfm.household_rfm_metrics(self.lines)
+        return self._cut(rfm.household_rfm_metrics(self.lines))
 
     @cached_property
     def rfm_quintile_scores(self) -> DataFrame:
@@ -195,7 +195,7 @@ class RetailAnalyses:
 
     @cached_property
     def household_deal_profile(self) -> DataFrame:
-        return coupons.household_deal_profile(self.coupon_line_classes)
+        return self._cut(coupons.household_deal_profile(self.coupon_line_classes))
 
     @cached_property
     def redemption_history(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aislelens.operators import baskets, coupons, evidence, promotion, questions, rfm, targeting
 from aislelens.plans.context import RetailAnalyses
 from aislelens.functions.ranking import stable_input
-from aislelens.sources.export import fresh_output_dir, read_back, write_table
+from aislelens.sources.export import fresh_output_dir, read_back, stored_table, write_table
 
 RESULT_TABLES = ["rfm_segments", "promotion_roi", "basket_affinity", "targeting_recommendation",
                  "coupon_dependency", "coupon_household_scores"]
@@ -101,8 +101,8 @@ def insight_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def insight_ranking_report(spark: SparkSession, base: str) -> DataFrame:
-    return evidence.rank_insights(evidence.insight_candidates(
-        evidence_inputs(RetailAnalyses(spark, base))))
+    ranked = evidence.rank_insights(evidence.insight_candidates(evidence_inputs(RetailAnalyses(spark, base))))
+    return stored_table(ranked, "insight_ranking", ["rank"])
 
 
 def headline_findings(spark: SparkSession, base: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
@@ -40,13 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage that every executor can reach, and
-    jobs keep their streaming checkpoints and lineage cuts under it. Where it
-    is unset (a laptop or a test), a fresh folder is made once per session.
+    jobs keep their streaming checkpoints and lineage cuts under it. A folder
+    set with ``SparkContext.setCheckpointDir`` serves where the setting is
+    missing.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="aislelens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

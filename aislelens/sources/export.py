@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from aislelens.session import checkpoint_root
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
+# Blanks at the edges of a text stay, and null (\\N) stays apart from empty text.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "csv", order: list | None = None,
@@ -49,6 +51,12 @@ def fresh_output_dir(spark: SparkSession, name: str, root: str | None = None) ->
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_table(df: DataFrame, name: str, order: list) -> DataFrame:
+    """Write a result table as sorted CSV under a new folder and return it as read back."""
+    path = write_table(df, fresh_output_dir(df.sparkSession, name), "csv", order)
+    return read_back(df.sparkSession, path, df.schema, "csv")
+
+
 def export_and_verify(df: DataFrame, path: str, order: list | None = None) -> DataFrame:
     """Write ``df`` as headered CSV, read it back with the same schema and check both agree.
 

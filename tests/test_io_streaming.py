@@ -185,3 +185,9 @@ def test_household_upsert_with_compaction_matches_batch_metrics(spark, tmp_path)
         "household_key", "first_day", "last_day", "frequency_baskets", "monetary_sales", "units",
         "retail_disc", "coupon_disc", "coupon_match_disc")
     assert got == rows_of(expected, ["household_key"])
+
+
+def test_written_text_keeps_blanks_and_tells_empty_from_null(spark, tmp_path):
+    df = spark.createDataFrame([(1, " a "), (2, ""), (3, None), (4, 'x "y", z'), (5, "two\nlines")], "k int, v string")
+    path = write_table(df, str(tmp_path / "text"), "csv", order=["k"])
+    assert sorted(read_back(spark, path, df.schema).collect()) == sorted(df.collect())

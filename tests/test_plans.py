@@ -33,7 +33,8 @@ def test_no_python_and_no_cartesian_product(spark, data_dir, job):
 
 
 def test_line_scan_reads_only_needed_columns(spark, data_dir):
-    text = plan_text(analyses.household_rfm_metrics(spark, os.path.join(data_dir, "sf0.001")))
+    run = RetailAnalyses(spark, os.path.join(data_dir, "sf0.001"), cut_lineage=False)
+    text = plan_text(run.household_rfm_metrics)
     schemas = [l for l in text.splitlines() if "ReadSchema" in l and "BASKET_ID" in l]
     assert schemas and all("STORE_ID" not in s and "TRANS_TIME" not in s for s in schemas)
 
