@@ -46,7 +46,7 @@ def _powers(base: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-_BYTES = mix(_SMALL.astype(np.uint64))
+BYTE_VALUES = mix(_SMALL.astype(np.uint64))
 _TABLES: list[np.ndarray] = []
 
 
@@ -94,7 +94,7 @@ def word_hashes(column: pa.Array, separators: np.ndarray = WHITESPACE) -> tuple[
         last[rows - 1] = inside[rows - 1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_BYTES[piece] * power[:len(piece)], out=sums[1:])
+        np.cumsum(BYTE_VALUES[piece] * power[:len(piece)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
         places.append(starts + at)
         at = stop
