@@ -31,9 +31,19 @@ from aislelens.llm.corpus import read_table, settle
 KEY_BITS, STEP = 60, 10
 CELL_ROWS = 50_000
 
-TEXT_KEY = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 64 - KEY_BITS)
-ID_KEY = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - KEY_BITS)
-SIZE = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
+
+def text_place() -> Column:
+    """The first half of a document's place in the order."""
+    return F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 64 - KEY_BITS)
+
+
+def id_place() -> Column:
+    """The second half of a document's place in the order."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - KEY_BITS)
+
+
+def text_size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
 
 
 @dataclass
@@ -102,17 +112,17 @@ def shard_of(text_key: Column, id_key: Column, splitters: list[int]) -> Column:
 def histogram_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.005,
                      group_tolerance: float = 0.05) -> DataFrame:
     """All documents with their ``shard`` and ``slot``; columns of those names are replaced."""
-    keys = settle(docs.select(TEXT_KEY.alias("text_key"), ID_KEY.alias("id_key"), SIZE.alias("size")))
+    keys = settle(docs.select(text_place().alias("text_key"), id_place().alias("id_key"), text_size().alias("size")))
     splitters = find_splitters(keys, shards, tolerance, group_tolerance)
     cells = 1 + keys.count() // (shards * CELL_ROWS)
-    in_cell = F.pmod(ID_KEY, F.lit(cells))
+    in_cell = F.pmod(id_place(), F.lit(cells))
     counts = (keys.groupBy(shard_of(F.col("text_key"), F.col("id_key"), splitters).alias("shard"),
                            F.pmod("id_key", F.lit(cells)).alias("_cell")).agg(F.count(F.lit(1)).alias("_rows")))
     before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "_cell", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    placed = docs.select(*columns, shard_of(TEXT_KEY, ID_KEY, splitters).alias("shard"), in_cell.alias("_cell"),
-                         ID_KEY.alias("_id_key"))
+    placed = docs.select(*columns, shard_of(text_place(), id_place(), splitters).alias("shard"), in_cell.alias("_cell"),
+                         id_place().alias("_id_key"))
     place = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_id_key"))
     return (placed.withColumn("_place", place).join(offsets, ["shard", "_cell"])
             .select(*columns, "shard", (F.col("_offset") + F.col("_place") - 1).alias("slot")))
@@ -121,6 +131,6 @@ def histogram_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.005
 def equal_byte_shards(spark: SparkSession, base: str) -> DataFrame:
     """Shard and slot of every document, with its size and the checksum of its text."""
     docs = read_table(spark, base, "documents").select(
-        "doc_id", "text", SIZE.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+        "doc_id", "text", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     return histogram_shards(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                                          F.lit(None).cast("int").alias("grown_shard"))

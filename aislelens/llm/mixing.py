@@ -24,7 +24,10 @@ from aislelens.llm.corpus import read_table, settle
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
-TOKENS = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4), F.lit(1)).cast("bigint")
+
+
+def estimated_tokens() -> Column:
+    return F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4), F.lit(1)).cast("bigint")
 
 
 def leading_term_topic(text: Column) -> Column:
@@ -84,7 +87,7 @@ def mixed_documents(docs: DataFrame, seed: int = 1, **options) -> DataFrame:
     """All documents with ``topic``, ``tokens``, ``probability`` and whether each is ``selected``."""
     taken = ("topic", "tokens", "probability", "selected")
     topic = F.col("topic") if "topic" in docs.columns else leading_term_topic(F.col("text"))
-    labelled = docs.select(*(c for c in docs.columns if c not in taken), topic.alias("topic"), TOKENS.alias("tokens"))
+    labelled = docs.select(*(c for c in docs.columns if c not in taken), topic.alias("topic"), estimated_tokens().alias("tokens"))
     rates = raked_probabilities(labelled, **options).select(*(F.col(m).alias(f"_{m}") for m in MARGINS), "probability")
     matches = [labelled[m].eqNullSafe(rates[f"_{m}"]) for m in MARGINS]
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))

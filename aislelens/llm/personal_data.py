@@ -108,13 +108,14 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     labels = matches.where("kind = 'label'").select(
         "node", F.lower(F.regexp_extract("match", r"^\p{L}+", 0)).alias("label"), value.alias("value"),
         (F.col("end") - F.length(value)).alias("start"), "end")
-    seeds = known.select("node", F.col("kind").alias("seed"), F.col("start").alias("from"), F.col("end").alias("to"))
-    placed = (labels.join(seeds, "node", "left")
-              .groupBy("node", "label", "value", "start", "end")
-              .agg(F.min(F.when((F.col("from") < F.col("end")) & (F.col("to") > F.col("start")), F.col("seed")))
-                   .alias("seed")))
+    seeds = known.select("node", F.col("kind").alias("seed"), "match", F.col("start").alias("from"),
+                         F.col("end").alias("to"))
+    overlap = (F.col("from") < F.col("end")) & (F.col("to") > F.col("start"))
+    placed = (labels.join(seeds, "node", "left").groupBy("node", "label", "value", "start", "end")
+              .agg(F.min(F.when(overlap, F.struct("seed", "match"))).alias("known"))
+              .select("node", "label", "start", "end", F.coalesce("known.match", "value").alias("value"), "known.seed"))
     placed = settle(placed.where(F.col("seed").isNotNull() | F.col("value").rlike("(?:[0-9][^0-9]*){4}")))
-    new = placed.where("seed is null").join(good_labels(placed.select("label", "value", "seed")), "label")
+    new = (placed.where("seed is null").join(good_labels(placed.select("label", "value", "seed")), "label"))
     return (known.select("node", "kind", "start", "end", F.lit(True).alias("by_format"))
             .union(new.select("node", "kind", "start", "end", F.lit(False))))
 
