@@ -20,7 +20,7 @@ pair across them is similar, and the work stays in proportion to the texts.
 Signatures decide pairs that are clearly similar or dissimilar; whole texts
 decide the others, unless their classes are joined already.
 
-Equal texts are one node from the start, so copies cost nothing. Texts without
+Equal texts are one node from the start, so copies cost nothing; a node is the text's 64-bit hash. Texts without
 words (null, empty, blank) stay alone, one class per row. A class is named by its smallest
 doc_id. Rows with equal doc_id and text share a class; one row of them counts as kept in each of them.
 """
@@ -146,17 +146,22 @@ def text_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def text_key(text: Column) -> Column:
-    """Sixteen bytes that stand for a text."""
-    return F.unhex(F.md5(text))
+    """A number that stands for a text, the same for equal texts."""
+    return F.xxhash64(text)
 
 
 def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _order(i: int, node: str) -> Column:
+    """The place of a node in the ``i``-th order; applied twice, it gives the node back."""
+    return F.col(node).bitwiseXOR(F.lit(int(mix(np.array([i], np.uint64)).view(np.int64)[0])))
+
+
 def _picks(node: str, seeds: range) -> list[Column]:
-    """For each seed, the member with the smallest hash, as a struct that can be compared again."""
-    return [F.min(F.struct(F.xxhash64(node, F.lit(i)).alias("hash"), node)).alias(f"p{i}") for i in seeds]
+    """The place of the first member in each order."""
+    return [F.min(_order(i, node)).alias(f"p{i}") for i in seeds]
 
 
 def _with_both(pairs: DataFrame, side: DataFrame, column: str) -> DataFrame:
@@ -187,7 +192,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     members = signed.select(F.explode("bands").alias("band"), "node")
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), *_picks("node", PIVOTS)).where("n > 1")
     crowded = settle(members.join(shared, "band").select("band", "node", F.array_distinct(
-        F.array(*(f"p{i}.node" for i in PIVOTS))).alias("pivots")))
+        F.array(*(_order(i, f"p{i}") for i in PIVOTS))).alias("pivots")))
 
     first = (crowded.select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
              .select(*_pairs(F.col("node"), F.col("pivot"))).distinct())
@@ -209,7 +214,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("classes"),
                                          *(F.min(f"p{i}").alias(f"p{i}") for i in MORE_PIVOTS))
              .where("classes > 1").select("band", "size", F.col("main.root").alias("main"), F.array(
-                 *(F.col(f"{side}p{i}.node") for side in ("", "main.") for i in MORE_PIVOTS)).alias("pivots")))
+                 *(_order(i, f"{side}p{i}") for side in ("", "main.") for i in MORE_PIVOTS)).alias("pivots")))
     left_over = settle(placed.join(mixed, "band"))
     minor = left_over.where("root != main")
     others = left_over.where(F.col("size") <= SMALL_BAND).select(
