@@ -175,6 +175,11 @@ def _all_roots(signed: DataFrame, roots: DataFrame) -> DataFrame:
     return signed.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 
 
+def _stars(roots: DataFrame) -> DataFrame:
+    """One link for each member: all that later rounds need to know of the links found so far."""
+    return roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of text keys whose whole texts are near duplicates."""
     pairs = settle(pairs)
@@ -203,8 +208,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     roots = connected_components(sure)
     unsure = _with_both(rated.where(F.col("similarity") < SIMILARITY + MARGIN).select("a", "b"),
                         _all_roots(signed, roots), "root").where("left != right")
-    sure = sure.union(settle(similar_pairs(unsure.select("a", "b"), docs)))
-    roots = connected_components(sure)
+    roots = connected_components(_stars(roots).union(similar_pairs(unsure.select("a", "b"), docs)))
 
     placed = crowded.select("band", "node").join(roots, "node", "left").select(
         "band", "node", F.coalesce("root", "node").alias("root"))
@@ -225,7 +229,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
               .join(rated.select("a", "b"), ["a", "b"], "left_anti"))
     unsure = (_with_both(second, signed, "darts")
               .where(estimated_similarity("left", "right") >= SIMILARITY - MARGIN).select("a", "b"))
-    return connected_components(sure.union(similar_pairs(unsure, docs)))
+    return connected_components(_stars(roots).union(similar_pairs(unsure, docs)))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
