@@ -15,8 +15,8 @@ are compared with three pivots picked by hash, which joins large groups in linea
 work. Then, in bands that still hold several classes, members outside the largest
 class are compared with all members of other classes. In bands of over 100 texts
 they are compared with eight more members each of the band and of its largest
-class, afresh in every band: two large classes stay apart only if hardly any
-pair across them is similar, and the work stays in proportion to the texts.
+class, afresh in every band. That keeps the work in proportion to the texts, but a
+text that is similar to only a few members of such a band can miss its class.
 Signatures decide pairs that are clearly similar or dissimilar; whole texts
 decide the others, unless their classes are joined already.
 
