@@ -14,9 +14,10 @@ Candidates share one of 32 bands of 8 coordinates. First the members of a band
 are compared with three pivots picked by hash, which joins large groups in linear
 work. Then, in bands that still hold several classes, members outside the largest
 class are compared with all members of other classes. In bands of over 100 texts
-they are compared with eight more members each of the band and of its largest
-class, afresh in every band. That keeps the work in proportion to the texts, but a
-text that is similar to only a few members of such a band can miss its class.
+they first meet two more members each of the band and of its largest class; those
+that stay outside are then compared with the whole band, block by block, and only
+links leave a block. So no link within a band is lost, and the work grows
+with the texts of a band times those that its largest class leaves out.
 Signatures decide pairs that are clearly similar or dissimilar; whole texts
 decide the others, unless their classes are joined already.
 
@@ -35,7 +36,8 @@ from pyspark.sql import types as T
 
 from aislelens.llm.components import connected_components
 from aislelens.llm.corpus import read_table, settle
-from aislelens.llm.words import SHINGLE, mix, shingle_hashes, weight_units, weighted_similarity, word_hashes
+from aislelens.llm.words import (SHINGLE, mix, shingle_hashes, unit_similarity, weight_units, weighted_similarity,
+                                  word_hashes)
 
 SIMILARITY = 0.8
 COORDINATES = 256
@@ -45,8 +47,10 @@ DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 # An estimate from 256 coordinates is off by more than this once in a thousand pairs.
 MARGIN = 0.08
 PIVOTS = range(3)
-MORE_PIVOTS = range(3, 11)
+MORE_PIVOTS = range(3, 5)
 SMALL_BAND = 100
+# Bytes of text on each side of a block of a large band.
+BLOCK = 1 << 23
 # Texts that are signed at once.
 TEXTS = 1000
 NO_DART = np.uint64(2 ** 64 - 1)
@@ -180,20 +184,80 @@ def _stars(roots: DataFrame) -> DataFrame:
     return roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
+def _block_links(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """Links between the ``asking`` texts of a block and the other classes of its texts.
+
+    A text gets one link to each class that holds a text similar to it. Pairs that share several bands
+    are compared in the first of them.
+    """
+    asking, node, root = (rows[name].to_numpy() for name in ("asking", "node", "root"))
+    darts = np.frombuffer(b"".join(rows["darts"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    here = int(np.flatnonzero(bands[0] == key[0].as_py())[0])
+    words, ends = word_hashes(rows["text"].combine_chunks())
+    units = [weight_units(shingle_hashes(words[a:b], SHINGLE)) for a, b in zip(ends, ends[1:])]
+    others = np.flatnonzero(~asking)
+    links = []
+    for i in np.flatnonzero(asking):
+        shares = (darts[others] == darts[i]).mean(axis=1)
+        near = np.flatnonzero((shares >= SIMILARITY - MARGIN) & (root[others] != root[i]))
+        near = near[(bands[others[near], :here] != bands[i, :here]).all(axis=1)]
+        linked = set()
+        for j in others[near[np.argsort(-shares[near], kind="stable")]]:
+            if root[j] not in linked and unit_similarity(units[i], units[j]) >= SIMILARITY:
+                linked.add(root[j])
+                links.append((node[i], node[j]))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def links_across_classes(members: DataFrame, roots: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a, b`` between classes that meet in a band; ``members`` are ``band, node``.
+
+    Texts outside the largest class of a band ask all its texts. Both sides are cut into blocks by their
+    bytes, so that a task never holds a whole band.
+    """
+    placed = (members.join(roots, "node", "left").join(signed.select("node", "n_bytes"), "node")
+              .select("band", "node", F.coalesce("root", "node").alias("root"), "n_bytes"))
+    total, main = F.col("size"), F.col("main.size")
+    bands = (placed.groupBy("band", "root").agg(F.sum("n_bytes").alias("size"))
+             .groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"))
+             .where(main < total)
+             .select("band", F.col("main.root").alias("main"), F.ceil(total / BLOCK).alias("blocks"),
+                     F.ceil((total - main) / BLOCK).alias("asking_blocks")))
+    rest = settle(placed.join(bands, "band"))
+    asked = texts_of(rest.select("node"), docs).join(signed.select("node", "bands", "darts"), "node")
+    own, zero = F.xxhash64("node"), F.lit(0).cast("bigint")
+    asking = rest.where("root != main").select(
+        "band", "node", "root", F.lit(True).alias("asking"), F.pmod(own, "asking_blocks").alias("x"),
+        F.explode(F.sequence(zero, F.col("blocks") - 1)).alias("y"))
+    others = rest.select(
+        "band", "node", "root", F.lit(False).alias("asking"),
+        F.explode(F.sequence(zero, F.col("asking_blocks") - 1)).alias("x"), F.pmod(own, "blocks").alias("y"))
+    return (asking.union(others).join(asked, "node").groupBy("band", "x", "y")
+            .applyInArrow(_block_links, "a bigint, b bigint"))
+
+
+def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, text`` for the given text keys."""
+    return (docs.select(text_key(F.col("text")).alias("node"), "text").join(nodes.distinct(), "node", "left_semi")
+            .groupBy("node").agg(F.first("text").alias("text")))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of text keys whose whole texts are near duplicates."""
     pairs = settle(pairs)
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = (docs.select(text_key(F.col("text")).alias("node"), "text").join(asked, "node", "left_semi")
-             .groupBy("node").agg(F.first("text").alias("text")))
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs)
     return _with_both(pairs, texts, "text").where(text_similarity("left", "right") >= SIMILARITY).select("a", "b")
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
     """``node, root`` for every text that has near duplicates; nodes are text keys."""
-    signed = settle(docs.select(text_key(F.col("text")).alias("node"), sign_text("text").alias("s"))
+    signed = settle(docs.select(text_key(F.col("text")).alias("node"), sign_text("text").alias("s"),
+                                F.octet_length("text").alias("n_bytes"))
                     .where("s.bands is not null")
-                    .groupBy("node").agg(F.first("s").alias("s")).select("node", "s.*"))
+                    .groupBy("node").agg(F.first("s").alias("s"), F.first("n_bytes").alias("n_bytes"))
+                    .select("node", "s.*", "n_bytes"))
     members = signed.select(F.explode("bands").alias("band"), "node")
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), *_picks("node", PIVOTS)).where("n > 1")
     crowded = settle(members.join(shared, "band").select("band", "node", F.array_distinct(
@@ -229,7 +293,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
               .join(rated.select("a", "b"), ["a", "b"], "left_anti"))
     unsure = (_with_both(second, signed, "darts")
               .where(estimated_similarity("left", "right") >= SIMILARITY - MARGIN).select("a", "b"))
-    return connected_components(_stars(roots).union(similar_pairs(unsure, docs)))
+    roots = connected_components(_stars(roots).union(similar_pairs(unsure, docs)))
+
+    large = left_over.where(F.col("size") > SMALL_BAND).select("band", "node")
+    return connected_components(_stars(roots).union(links_across_classes(large, roots, signed, docs)))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -123,8 +123,12 @@ def weight_units(shingles: np.ndarray) -> np.ndarray:
     return mix(ordered + (np.arange(len(ordered)) - first).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts, given their word hashes."""
-    a, b = (weight_units(shingle_hashes(x, SHINGLE)) for x in (a, b))
+def unit_similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two texts, given the units of their shingles."""
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common / max(1, len(a) + len(b) - common)
+
+
+def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two texts, given their word hashes."""
+    return unit_similarity(*(weight_units(shingle_hashes(x, SHINGLE)) for x in (a, b)))
