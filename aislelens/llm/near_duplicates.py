@@ -11,13 +11,12 @@ coordinates are thrown, so a long text costs little more than reading it; if a
 coordinate stays empty, the time doubles.
 
 Candidates share one of 32 bands of 8 coordinates. First the members of a band
-are compared with three pivots picked by hash, which joins large groups in linear
-work. Then, in bands that still hold several classes, members outside the largest
-class are compared with all members of other classes. In bands of over 100 texts
-they first meet two more members each of the band and of its largest class; those
-that stay outside are then compared with the whole band, block by block, and only
-links leave a block. So no link within a band is lost, and the work grows
-with the texts of a band times those that its largest class leaves out.
+are compared with one of them, which joins large groups in linear work. Then, in
+bands that still hold several classes, members outside the largest class are
+compared with all members of other classes; in bands of over 16 texts this is
+done block by block, and only links leave a block. So no link within a band is
+lost, and the work grows with the texts of a band times those that its largest
+class leaves out.
 Signatures decide pairs that are clearly similar or dissimilar; whole texts
 decide the others, unless their classes are joined already.
 
@@ -46,9 +45,8 @@ BANDS = 32
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 # An estimate from 256 coordinates is off by more than this once in a thousand pairs.
 MARGIN = 0.08
-PIVOTS = range(3)
-MORE_PIVOTS = range(3, 5)
-SMALL_BAND = 100
+# Members of larger bands are compared in blocks.
+SMALL_BAND = 16
 # Bytes of text on each side of a block of a large band.
 BLOCK = 1 << 23
 # Texts that are signed at once.
@@ -158,16 +156,6 @@ def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _order(i: int, node: str) -> Column:
-    """The place of a node in the ``i``-th order; applied twice, it gives the node back."""
-    return F.col(node).bitwiseXOR(F.lit(int(mix(np.array([i], np.uint64)).view(np.int64)[0])))
-
-
-def _picks(node: str, seeds: range) -> list[Column]:
-    """The place of the first member in each order."""
-    return [F.min(_order(i, node)).alias(f"p{i}") for i in seeds]
-
-
 def _with_both(pairs: DataFrame, side: DataFrame, column: str) -> DataFrame:
     """Attach ``column`` of both ends of each pair as ``left`` and ``right``."""
     left = side.select(F.col("node").alias("a"), F.col(column).alias("left"))
@@ -211,22 +199,13 @@ def _block_links(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def links_across_classes(members: DataFrame, roots: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links ``a, b`` between classes that meet in a band; ``members`` are ``band, node``.
+def links_in_large_bands(rest: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a, b`` between classes that meet in a band; ``rest`` comes from ``_bands_of_several_classes``.
 
     Texts outside the largest class of a band ask all its texts. Both sides are cut into blocks by their
     bytes, so that a task never holds a whole band.
     """
-    placed = (members.join(roots, "node", "left").join(signed.select("node", "n_bytes"), "node")
-              .select("band", "node", F.coalesce("root", "node").alias("root"), "n_bytes"))
-    total, main = F.col("size"), F.col("main.size")
-    bands = (placed.groupBy("band", "root").agg(F.sum("n_bytes").alias("size"))
-             .groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"))
-             .where(main < total)
-             .select("band", F.col("main.root").alias("main"), F.ceil(total / BLOCK).alias("blocks"),
-                     F.ceil((total - main) / BLOCK).alias("asking_blocks")))
-    rest = settle(placed.join(bands, "band"))
-    asked = texts_of(rest.select("node"), docs).join(signed.select("node", "bands", "darts"), "node")
+    texts = texts_of(rest.select("node"), docs).join(signed.select("node", "bands", "darts"), "node")
     own, zero = F.xxhash64("node"), F.lit(0).cast("bigint")
     asking = rest.where("root != main").select(
         "band", "node", "root", F.lit(True).alias("asking"), F.pmod(own, "asking_blocks").alias("x"),
@@ -234,7 +213,7 @@ def links_across_classes(members: DataFrame, roots: DataFrame, signed: DataFrame
     others = rest.select(
         "band", "node", "root", F.lit(False).alias("asking"),
         F.explode(F.sequence(zero, F.col("asking_blocks") - 1)).alias("x"), F.pmod(own, "blocks").alias("y"))
-    return (asking.union(others).join(asked, "node").groupBy("band", "x", "y")
+    return (asking.union(others).join(texts, "node").groupBy("band", "x", "y")
             .applyInArrow(_block_links, "a bigint, b bigint"))
 
 
@@ -251,6 +230,20 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return _with_both(pairs, texts, "text").where(text_similarity("left", "right") >= SIMILARITY).select("a", "b")
 
 
+def _bands_of_several_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of bands that hold several classes, with their ``root`` and that of the largest class, ``main``."""
+    placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"),
+                                                        "n_bytes")
+    total, main = F.col("n_bytes"), F.col("main.n_bytes")
+    bands = (placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("n_bytes"))
+             .groupBy("band").agg(F.max(F.struct("n", "root", "n_bytes")).alias("main"), F.sum("n").alias("size"),
+                                  F.sum("n_bytes").alias("n_bytes"))
+             .where("main.n < size")
+             .select("band", "size", F.col("main.root").alias("main"), F.ceil(total / BLOCK).alias("blocks"),
+                     F.ceil((total - main) / BLOCK).alias("asking_blocks")))
+    return placed.drop("n_bytes").join(bands, "band")
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """``node, root`` for every text that has near duplicates; nodes are text keys."""
     signed = settle(docs.select(text_key(F.col("text")).alias("node"), sign_text("text").alias("s"),
@@ -258,13 +251,11 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                     .where("s.bands is not null")
                     .groupBy("node").agg(F.first("s").alias("s"), F.first("n_bytes").alias("n_bytes"))
                     .select("node", "s.*", "n_bytes"))
-    members = signed.select(F.explode("bands").alias("band"), "node")
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), *_picks("node", PIVOTS)).where("n > 1")
-    crowded = settle(members.join(shared, "band").select("band", "node", F.array_distinct(
-        F.array(*(_order(i, f"p{i}") for i in PIVOTS))).alias("pivots")))
+    members = signed.select(F.explode("bands").alias("band"), "node", "n_bytes")
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot")).where("n > 1")
+    crowded = settle(members.join(shared.drop("n"), "band"))
 
-    first = (crowded.select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
-             .select(*_pairs(F.col("node"), F.col("pivot"))).distinct())
+    first = crowded.where("node != pivot").select(*_pairs(F.col("node"), F.col("pivot"))).distinct()
     rated = settle(_with_both(first, signed, "darts").select("a", "b", estimated_similarity("left", "right")
                                                              .alias("similarity"))
                    .where(F.col("similarity") >= SIMILARITY - MARGIN))
@@ -274,29 +265,16 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                         _all_roots(signed, roots), "root").where("left != right")
     roots = connected_components(_stars(roots).union(similar_pairs(unsure.select("a", "b"), docs)))
 
-    placed = crowded.select("band", "node").join(roots, "node", "left").select(
-        "band", "node", F.coalesce("root", "node").alias("root"))
-    classes = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), *_picks("node", MORE_PIVOTS))
-    largest = F.max(F.struct("n", "root", *(f"p{i}" for i in MORE_PIVOTS)))
-    mixed = (classes.groupBy("band").agg(largest.alias("main"), F.sum("n").alias("size"),
-                                         F.count(F.lit(1)).alias("classes"),
-                                         *(F.min(f"p{i}").alias(f"p{i}") for i in MORE_PIVOTS))
-             .where("classes > 1").select("band", "size", F.col("main.root").alias("main"), F.array(
-                 *(_order(i, f"{side}p{i}") for side in ("", "main.") for i in MORE_PIVOTS)).alias("pivots")))
-    left_over = settle(placed.join(mixed, "band"))
-    minor = left_over.where("root != main")
-    others = left_over.where(F.col("size") <= SMALL_BAND).select(
-        "band", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    within = minor.join(others, "band").where("root != other_root").select("node", "other")
-    sampled = minor.where(F.col("size") > SMALL_BAND).select("node", F.explode(F.array_distinct("pivots")).alias("other"))
-    second = (within.union(sampled).where("node != other").select(*_pairs(F.col("node"), F.col("other"))).distinct()
+    rest = settle(_bands_of_several_classes(crowded.drop("pivot"), roots))
+    small = rest.where(F.col("size") <= SMALL_BAND)
+    others = small.select("band", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    second = (small.where("root != main").join(others, "band").where("root != other_root")
+              .select(*_pairs(F.col("node"), F.col("other"))).distinct()
               .join(rated.select("a", "b"), ["a", "b"], "left_anti"))
     unsure = (_with_both(second, signed, "darts")
               .where(estimated_similarity("left", "right") >= SIMILARITY - MARGIN).select("a", "b"))
-    roots = connected_components(_stars(roots).union(similar_pairs(unsure, docs)))
-
-    large = left_over.where(F.col("size") > SMALL_BAND).select("band", "node")
-    return connected_components(_stars(roots).union(links_across_classes(large, roots, signed, docs)))
+    large = links_in_large_bands(rest.where(F.col("size") > SMALL_BAND), signed, docs)
+    return connected_components(_stars(roots).union(similar_pairs(unsure, docs)).union(large))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
