@@ -173,18 +173,18 @@ def _stars(roots: DataFrame) -> DataFrame:
 
 
 def _block_links(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    """Links between the ``asking`` texts of a block and the other classes of its texts.
+    """Links between the ``asking`` texts of a block and the classes of its ``asked`` texts; a text can be both.
 
     A text gets one link to each class that holds a text similar to it. Pairs that share several bands
     are compared in the first of them.
     """
-    asking, node, root = (rows[name].to_numpy() for name in ("asking", "node", "root"))
+    asking, asked, node, root = (rows[name].to_numpy() for name in ("asking", "asked", "node", "root"))
     darts = np.frombuffer(b"".join(rows["darts"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
     bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
     here = int(np.flatnonzero(bands[0] == key[0].as_py())[0])
     words, ends = word_hashes(rows["text"].combine_chunks())
     units = [weight_units(shingle_hashes(words[a:b], SHINGLE)) for a, b in zip(ends, ends[1:])]
-    others = np.flatnonzero(~asking)
+    others = np.flatnonzero(asked)
     links = []
     for i in np.flatnonzero(asking):
         shares = (darts[others] == darts[i]).mean(axis=1)
@@ -207,14 +207,14 @@ def links_in_large_bands(rest: DataFrame, signed: DataFrame, docs: DataFrame) ->
     """
     texts = texts_of(rest.select("node"), docs).join(signed.select("node", "bands", "darts"), "node")
     own, zero = F.xxhash64("node"), F.lit(0).cast("bigint")
-    asking = rest.where("root != main").select(
-        "band", "node", "root", F.lit(True).alias("asking"), F.pmod(own, "asking_blocks").alias("x"),
-        F.explode(F.sequence(zero, F.col("blocks") - 1)).alias("y"))
-    others = rest.select(
-        "band", "node", "root", F.lit(False).alias("asking"),
-        F.explode(F.sequence(zero, F.col("asking_blocks") - 1)).alias("x"), F.pmod(own, "blocks").alias("y"))
-    return (asking.union(others).join(texts, "node").groupBy("band", "x", "y")
-            .applyInArrow(_block_links, "a bigint, b bigint"))
+    x, y, outside = F.pmod(own, "asking_blocks"), F.pmod(own, "blocks"), F.col("root") != F.col("main")
+    asks = F.transform(F.sequence(zero, F.col("blocks") - 1), lambda i: F.struct(
+        x.alias("x"), i.alias("y"), F.lit(True).alias("asking"), (i == y).alias("asked")))
+    answers = F.transform(F.sequence(zero, F.col("asking_blocks") - 1), lambda i: F.struct(
+        i.alias("x"), y.alias("y"), F.lit(False).alias("asking"), F.lit(True).alias("asked")))
+    cells = F.when(outside, F.concat(asks, F.filter(answers, lambda cell: cell["x"] != x))).otherwise(answers)
+    return (rest.select("band", "node", "root", F.explode(cells).alias("cell")).select("band", "node", "root", "cell.*")
+            .join(texts, "node").groupBy("band", "x", "y").applyInArrow(_block_links, "a bigint, b bigint"))
 
 
 def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:

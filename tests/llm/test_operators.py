@@ -72,6 +72,27 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert [r.kept for r in got] == [True, False, False, True, True]
 
 
+def test_no_link_is_lost_in_a_large_group_of_loosely_similar_texts(spark, monkeypatch):
+    """The classes are those of a comparison of all pairs, also where a band is cut into many blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 1 << 14)
+    draw, base, texts = random.Random(3), prose(20, 150).split(), []
+    for i in range(90):
+        words = list(base)
+        for at in draw.sample(range(150), draw.randint(1, 5)):
+            words[at] = f"new{i}"
+        texts.append(words)
+    shingles = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    expected = list(range(len(texts)))
+    for i, a in enumerate(shingles):
+        for j, b in enumerate(shingles[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    got = near_duplicates.near_duplicate_classes(table(spark, map(" ".join, texts))).orderBy("doc_id").collect()
+    assert [r.class_id for r in got] == expected
+    assert 1 < len(set(expected)) < 90
+
+
 def test_a_leaked_item_is_found_in_other_case_and_with_a_changed_word(spark):
     item = prose(8, 60).split()
     changed = " ".join([*item[:30], "other", *item[31:]]).upper()
