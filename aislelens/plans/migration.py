@@ -11,9 +11,15 @@ from aislelens.sources.tables import RetailTables
 
 
 def segments_of(lines: DataFrame) -> DataFrame:
-    """The segment of each household, judged by these lines alone."""
+    """The scores and segment of each household, judged by these lines alone."""
     metrics = stable_input(rfm.household_rfm_metrics(lines))
-    return rfm.household_rfm_segments(rfm.rfm_quintile_scores(metrics)).select("household_key", "segment")
+    return rfm.household_rfm_segments(rfm.rfm_quintile_scores(metrics))
+
+
+def lines_until(lines: DataFrame, days_before_end: int) -> DataFrame:
+    """The lines that were there ``days_before_end`` days before the last day."""
+    last = lines.agg(F.max("day")).first()[0] or 0
+    return lines.where(F.col("day") <= last - days_before_end)
 
 
 def segment_migration(spark: SparkSession, base: str, days_between: int = 30) -> DataFrame:
@@ -22,7 +28,7 @@ def segment_migration(spark: SparkSession, base: str, days_between: int = 30) ->
     Both refreshes rank only the households seen by then, so a household can move because others did.
     """
     lines = RetailTables(spark, base).lines()
-    last = lines.agg(F.max("day")).first()[0] or 0
-    before = segments_of(lines.where(F.col("day") <= last - days_between)).withColumnRenamed("segment", "previous_segment")
-    now = segments_of(lines).withColumnRenamed("segment", "new_segment")
+    before = segments_of(lines_until(lines, days_between)).select(
+        "household_key", F.col("segment").alias("previous_segment"))
+    now = segments_of(lines).select("household_key", F.col("segment").alias("new_segment"))
     return before.join(now, "household_key").where("previous_segment != new_segment")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aislelens.operators import approx, audit, quality
 from aislelens.plans.context import RetailAnalyses
+from aislelens.plans.migration import lines_until, segments_of
 from aislelens.plans.refresh import refresh_segments
 from aislelens.sources.export import export_and_verify, fresh_output_dir, write_table
 from aislelens.sources.ingest import write_line_tables
@@ -116,9 +117,15 @@ def household_metrics_upsert(spark: SparkSession, base: str) -> DataFrame:
     return streams.household_metrics_table(spark, out)
 
 
-def segment_refresh_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Refresh a new segment table from all lines; the first refresh writes every household."""
+def segment_refresh_upsert(spark: SparkSession, base: str, days_between: int = 30) -> DataFrame:
+    """The segment table after two refreshes, the first from the lines of ``days_between`` days before the last day.
+
+    The second refresh takes all lines and rewrites only the households whose scores or segment changed.
+    Those that moved to another segment are stored as ``moved`` beside the table.
+    """
     out = fresh_output_dir(spark, "segment_refresh")
-    current, _ = refresh_segments(spark, RetailAnalyses(spark, base).household_rfm_segments,
-                                  os.path.join(out, "segments"), epoch=0)
+    lines = RetailTables(spark, base).lines()
+    refresh_segments(spark, segments_of(lines_until(lines, days_between)), os.path.join(out, "segments"), epoch=0)
+    current, moved = refresh_segments(spark, segments_of(lines), os.path.join(out, "segments"), epoch=1)
+    write_table(moved, os.path.join(out, "moved"), "parquet")
     return current

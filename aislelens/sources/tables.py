@@ -84,6 +84,18 @@ DEMOGRAPHIC_ATTRIBUTES = [
     "classification_5", "homeowner_desc", "kid_category_desc",
 ]
 
+# Columns without which a table cannot be used.
+KEY_COLUMNS = {
+    "transaction_data": ["household_key", "basket_id", "day", "product_id"],
+    "product": ["product_id"],
+    "hh_demographic": ["household_key"],
+    "campaign_desc": ["campaign"],
+    "campaign_table": ["campaign", "household_key"],
+    "coupon": ["campaign", "product_id"],
+    "coupon_redempt": ["campaign", "household_key", "day"],
+    "analyst_questions": ["question_id"],
+}
+
 LINE_DISCOUNTS = ["retail_disc", "coupon_disc", "coupon_match_disc"]
 
 
@@ -96,9 +108,12 @@ def select_by_name(df: DataFrame, table: str, columns: list[str] | None = None)
     """Pick and cast a table's declared columns by name, ignoring case.
 
     Declared columns missing from the file come out as typed nulls, so a
-    partial extract still has the full schema.
+    partial extract still has the full schema. Missing key columns are an error.
     """
     present = {c.lower(): c for c in df.columns}
+    missing = [raw for raw, ours, _ in SCHEMAS[table] if ours in KEY_COLUMNS[table] and raw.lower() not in present]
+    if missing:
+        raise ValueError(f"{table} has no column {', '.join(missing)}")
     wanted = SCHEMAS[table]
     if columns is not None:
         keep = set(columns)
@@ -117,7 +132,8 @@ def read_raw(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -
     """Scan a table as stored (CSV with a header, Parquet or JSON)."""
     path = table_path(base, table, fmt)
     if fmt == "csv":
-        return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        # Lines hold no text, so their files can be split; text in other tables may hold line breaks.
+        return spark.read.options(header=True, escape='"', multiLine=table != "transaction_data").csv(path)
     if fmt == "json":
         return spark.read.json(path)
     return spark.read.parquet(path)

@@ -102,17 +102,8 @@ REDEMPTION_PAIR_SCHEMA = struct_of(
     "campaign int, household_key bigint, redemptions bigint, coded_redemptions bigint, first_day int, last_day int")
 
 
-# Micro-batches between changelog snapshots.
-COMPACT_EVERY = 50
-
-
 def _keyed_state_query(stream_agg: DataFrame, log: Changelog, checkpoint: str, once: bool) -> StreamingQuery:
-    def record(batch: DataFrame, epoch: int) -> None:
-        log.write(batch, epoch)
-        if epoch > 0 and epoch % COMPACT_EVERY == 0:
-            log.compact(epoch)
-
-    q = _start(stream_agg.writeStream.outputMode("update").foreachBatch(record), checkpoint, once)
+    q = _start(stream_agg.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, once)
     _run([q], once)
     return q
 
@@ -198,8 +189,7 @@ def _basket_totals(lines: DataFrame) -> DataFrame:
         *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ["retail_disc", "coupon_disc", "coupon_match_disc"]])
 
 
-def merge_line_batch(spark: SparkSession, batch_lines: DataFrame, epoch: int, out_dir: str,
-                     compact_every: int = COMPACT_EVERY) -> None:
+def merge_line_batch(spark: SparkSession, batch_lines: DataFrame, epoch: int, out_dir: str) -> None:
     """Merge one batch of typed lines into the basket and household tables by key.
 
     A basket split across batches is combined with its earlier part, so it
@@ -224,12 +214,19 @@ def merge_line_batch(spark: SparkSession, batch_lines: DataFrame, epoch: int, ou
         F.count(F.lit(1)).alias("frequency_baskets"), *[F.sum(c).alias(c) for c in _SUMS])
     households.write(rolled.select(*[F.col(f.name).cast(f.dataType) for f in HOUSEHOLD_METRICS_SCHEMA.fields]),
                      epoch)
-    if compact_every and epoch > 0 and epoch % compact_every == 0:
-        baskets.compact(epoch)
-        households.compact(epoch)
     fresh.unpersist()
 
 
+def compact_household_metrics(spark: SparkSession, out_dir: str, epoch: int) -> None:
+    """Snapshot the tables of the household upsert as of batch ``epoch``, which must be complete.
+
+    A maintenance job to run apart from the stream: batches themselves write only the households they touch.
+    """
+    for name, keys, schema in (("baskets", ["household_key", "basket_id"], BASKET_TOTALS_SCHEMA),
+                               ("households", ["household_key"], HOUSEHOLD_METRICS_SCHEMA)):
+        Changelog(spark, os.path.join(out_dir, name), keys, schema).compact(epoch)
+
+
 def start_household_metrics_upsert(spark: SparkSession, source: str, out_dir: str, once: bool = True,
                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     lines = typed_lines(read_stream(spark, source, max_files_per_trigger)).filter(has_line_keys())

@@ -4,12 +4,14 @@ import os
 import shutil
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from aislelens.plans import analyses, migration, operations
 from aislelens.plans.refresh import refresh_segments
 from aislelens.sources.export import export_and_verify, read_back, write_table
 from aislelens.sources.ingest import split_lines
-from aislelens.sources.tables import select_by_name
+from aislelens.sources.tables import RetailTables, select_by_name
 from aislelens.streaming import jobs as streams
 from tests.conftest import raw_ddl
 from tests.test_hand_cases import line
@@ -178,7 +180,8 @@ def test_household_upsert_with_compaction_matches_batch_metrics(spark, tmp_path)
                [line(2, 5, 9, 12, 6, coupon=-2), line(1, 6, 10, 12, 1)]]
     for epoch, rows in enumerate(batches):
         lines = typed_lines(spark.createDataFrame(rows, raw_ddl("transaction_data")))
-        streams.merge_line_batch(spark, lines, epoch, out, compact_every=1)
+        streams.merge_line_batch(spark, lines, epoch, out)
+        streams.compact_household_metrics(spark, out, epoch)
     got = rows_of(streams.household_metrics_table(spark, out), ["household_key"])
     everything = typed_lines(spark.createDataFrame([r for b in batches for r in b], raw_ddl("transaction_data")))
     expected = rfm.household_rfm_metrics(everything).select(
@@ -191,3 +194,37 @@ def test_written_text_keeps_blanks_and_tells_empty_from_null(spark, tmp_path):
     df = spark.createDataFrame([(1, " a "), (2, ""), (3, None), (4, 'x "y", z'), (5, "two\nlines")], "k int, v string")
     path = write_table(df, str(tmp_path / "text"), "csv", order=["k"])
     assert sorted(read_back(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
+def household_lines():
+    """Households that shop more or less often; those with odd numbers stop early, the last one starts late."""
+    rows = [line(h, 100 * h + i, day, 10 + i, 5 * h + i) for h in range(1, 12)
+            for i, day in enumerate(range(1, 60 if h % 2 else 100, 3 + h))]
+    return [*rows, line(12, 5000, 99, 10, 7)]
+
+
+def test_segment_refresh_merges_into_an_earlier_one_and_lists_moves(spark, make_base, tmp_path, monkeypatch):
+    base = make_base({"transaction_data": household_lines()})
+    monkeypatch.setattr(operations, "fresh_output_dir", lambda _, name: str(tmp_path / name))
+    got = operations.segment_refresh_upsert(spark, base)
+    assert rows_of(got, ["household_key"]) == rows_of(
+        analyses.household_rfm_segments(spark, base).select(got.columns), ["household_key"])
+    moved = spark.read.parquet(str(tmp_path / "segment_refresh" / "moved"))
+    known = {tuple(r) for r in moved.where("previous_segment is not null").collect()}
+    assert known == {tuple(r) for r in migration.segment_migration(spark, base).collect()} != set()
+    assert [r.household_key for r in moved.where("previous_segment is null").collect()] == [12]
+
+
+def test_csv_lines_equal_their_parquet_twin(spark, make_base):
+    base = make_base({"transaction_data": household_lines()})
+    spark.read.parquet(f"{base}/transaction_data.parquet").write.option("header", True).csv(
+        f"{base}/transaction_data.csv")
+    keys = ["household_key", "basket_id", "product_id"]
+    assert rows_of(RetailTables(spark, base, "csv").lines(), keys) == rows_of(RetailTables(spark, base).lines(), keys)
+
+
+def test_a_missing_key_column_is_an_error(spark):
+    lines = spark.createDataFrame(household_lines(), raw_ddl("transaction_data"))
+    with pytest.raises(ValueError, match="DAY"):
+        select_by_name(lines.drop("DAY"), "transaction_data")
+    assert select_by_name(lines.drop("STORE_ID"), "transaction_data").where("store_id is not null").count() == 0
