@@ -18,7 +18,7 @@ done block by block, and only links leave a block. So no link within a band is
 lost, and the work grows with the texts of a band times those that its largest
 class leaves out.
 Signatures decide pairs that are clearly similar or dissimilar; whole texts
-decide the others, unless their classes are joined already.
+decide the others.
 
 Equal texts are one node from the start, so copies cost nothing; a node is the text's 64-bit hash. Texts without
 words (null, empty, blank) stay alone, one class per row. A class is named by its smallest
@@ -163,10 +163,6 @@ def _with_both(pairs: DataFrame, side: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b")
 
 
-def _all_roots(signed: DataFrame, roots: DataFrame) -> DataFrame:
-    return signed.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-
-
 def _stars(roots: DataFrame) -> DataFrame:
     """One link for each member: all that later rounds need to know of the links found so far."""
     return roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
@@ -260,10 +256,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                                                              .alias("similarity"))
                    .where(F.col("similarity") >= SIMILARITY - MARGIN))
     sure = rated.where(F.col("similarity") >= SIMILARITY + MARGIN).select("a", "b")
-    roots = connected_components(sure)
-    unsure = _with_both(rated.where(F.col("similarity") < SIMILARITY + MARGIN).select("a", "b"),
-                        _all_roots(signed, roots), "root").where("left != right")
-    roots = connected_components(_stars(roots).union(similar_pairs(unsure.select("a", "b"), docs)))
+    unsure = rated.where(F.col("similarity") < SIMILARITY + MARGIN).select("a", "b")
+    roots = connected_components(sure.union(similar_pairs(unsure, docs)))
 
     rest = settle(_bands_of_several_classes(crowded.drop("pivot"), roots))
     small = rest.where(F.col("size") <= SMALL_BAND)
