@@ -27,6 +27,7 @@ from aislelens.llm.corpus import read_table, settle
 
 VIEWS = ("text", "page")
 FIT_ROWS = 20_000
+FIT_PARTITIONS = 2
 ROUNDS = 2
 CONFIDENCE = 0.97
 
@@ -35,12 +36,12 @@ def with_parts(docs: DataFrame) -> DataFrame:
     """``doc_id, terms, page_view``: the distinct words and signs of a text, and its metadata as features."""
     text = F.coalesce("text", F.lit(""))
     size = F.length(text)
-    lines = size - F.length(F.translate(text, "\n", "")) + 1
+    lines = F.regexp_count(text, F.lit("\n")) + 1
     parts = docs.select(
         "doc_id", F.array_distinct(F.split(F.lower(text), r"[\s.,]+|\b")).alias("terms"),
         F.coalesce("source", F.lit("(none)")).alias("_source"), F.coalesce("lang", F.lit("(none)")).alias("_lang"),
         F.log1p(size).alias("_size"), F.log1p(size / lines).alias("_line"),
-        ((size - F.length(F.translate(text, "#*$%&|<>!", ""))) / (size + 1)).alias("_signs"))
+        (F.regexp_count(text, F.lit("[#*$%&|<>!]")) / (size + 1)).alias("_signs"))
     page = FeatureHasher(inputCols=["_source", "_lang", "_size", "_line", "_signs"], outputCol="page_view",
                          numFeatures=1 << 12)
     return page.transform(parts).select("doc_id", "terms", "page_view")
@@ -71,7 +72,8 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Pipel
     chosen = known.union(pool).dropDuplicates(["doc_id"])
     rows = settle(with_parts(docs.join(chosen.select("doc_id"), "doc_id", "left_semi")).join(chosen, "doc_id"))
     words = CountVectorizer(inputCol="terms", outputCol="text_view", binary=True, minDF=0.004).fit(rows)
-    rows = settle(words.transform(rows).drop("terms"))
+    # Every fit reads these rows dozens of times; their number is bounded, so few partitions hold them.
+    rows = settle(words.transform(rows).drop("terms").repartition(FIT_PARTITIONS, "doc_id"))
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(5)) == 0
     labelled, unlabelled = rows.where("good is not null"), rows.where("good is null")
     start = labelled.where(~held_out)
