@@ -21,21 +21,25 @@ def _row(table: str, check: str, count_df: DataFrame) -> DataFrame:
                            F.col("n").cast("bigint").alias("count"))
 
 
+def _row_checks(table: str, raw: DataFrame) -> DataFrame:
+    """Rows, exact repeats and missing keys of one table, from a single grouping of equal rows."""
+    times = F.col("_times")
+    keyless = F.col(NULL_KEY[table]).try_cast("bigint").isNull()
+    counts = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_times")).agg(
+        F.sum(times).alias("rows"), (F.sum(times) - F.count(F.lit(1))).alias("repeated_rows"),
+        F.sum(F.when(keyless, times)).alias("null_keys"))
+    checks = F.array(*(F.struct(F.lit(c).alias("check_name"), F.coalesce(c, F.lit(0)).cast("bigint").alias("count"))
+                       for c in counts.columns))
+    return counts.select(F.lit(table).alias("table_name"), F.explode(checks).alias("x")).select("table_name", "x.*")
+
+
 def _unresolved(rows: DataFrame, key: str, targets: DataFrame) -> DataFrame:
     return rows.join(targets.select(key).distinct(), key, "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
 
 def raw_input_quality_report(tables: RetailTables) -> DataFrame:
     """One row per (table, check) with its count."""
-    parts = []
-    for t in TABLES:
-        raw = tables.raw(t)
-        parts.append(_row(t, "rows", raw.agg(F.count(F.lit(1)).alias("n"))))
-        parts.append(_row(t, "repeated_rows", raw.agg(F.count(F.lit(1)).alias("_all")).crossJoin(
-            raw.distinct().agg(F.count(F.lit(1)).alias("_distinct")))
-            .select((F.col("_all") - F.col("_distinct")).alias("n"))))
-        key = NULL_KEY[t]
-        parts.append(_row(t, "null_keys", tables.typed(t, [key]).agg(F.count_if(F.col(key).isNull()).alias("n"))))
+    parts = [_row_checks(t, tables.raw(t)) for t in TABLES]
     products = tables.typed("product", ["product_id"])
     campaigns = tables.typed("campaign_desc", ["campaign"])
     buyers = tables.typed("transaction_data", ["household_key"])

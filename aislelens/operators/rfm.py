@@ -23,14 +23,18 @@ SEGMENTS = [
 
 def analysis_scope(lines: DataFrame) -> DataFrame:
     """One row: distinct households, baskets and products, day range and total sales."""
-    return lines.agg(
+    # Several distinct counts in one aggregate copy each row, so lines are reduced to shopping trips first.
+    trips = lines.groupBy("household_key", "basket_id").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("sales_value").alias("sales"))
+    totals = trips.agg(
         F.count_distinct("household_key").alias("households"),
         F.count_distinct("basket_id").alias("baskets"),
-        F.count_distinct("product_id").alias("products_purchased"),
-        F.min("day").cast("int").alias("min_day"),
-        F.max("day").cast("int").alias("max_day"),
-        F.sum("sales_value").cast("decimal(28,2)").alias("total_sales"),
-    )
+        F.min("first_day").cast("int").alias("min_day"),
+        F.max("last_day").cast("int").alias("max_day"),
+        F.sum("sales").cast("decimal(28,2)").alias("total_sales"))
+    products = lines.agg(F.count_distinct("product_id").alias("products_purchased"))
+    return totals.crossJoin(products).select("households", "baskets", "products_purchased", "min_day", "max_day",
+                                             "total_sales")
 
 
 def household_rfm_metrics(lines: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ folder, and can be stopped and restarted at any point:
 
 * ingest and question routing append through the file sink, which commits
   each file exactly once;
-* running aggregates keep fine-grained state in Spark's state store (one
-  row per (day, basket, household) or (campaign, household)), emit changed
-  keys in update mode, and record them in a ``Changelog``; the coarse result
-  is a batch roll-up of the current keyed table, which keeps exact distinct
-  counts without unbounded per-key sets;
+* daily sales store the basket sums of each micro-batch by day, without a
+  state store, and rewrite only the days that the batch touched;
+* redemptions keep one row per (campaign, household) in Spark's state store,
+  emit changed keys in update mode, and record them in a ``Changelog``; the
+  coarse result is a batch roll-up of the current keyed table, which keeps
+  exact distinct counts without unbounded per-key sets;
 * the household metrics upsert merges each micro-batch into the table by
   household, rewriting only the households the batch touched.
 """
@@ -97,7 +98,9 @@ def routed_questions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- running aggregates through keyed state ----------------------------------
 DAY_BASKET_SCHEMA = struct_of(
-    "day int, basket_id bigint, household_key bigint, lines bigint, sales decimal(28,2), coupon_lines bigint")
+    "day int, basket_id bigint, household_key bigint, lines bigint, sales decimal(28,2), coupon_lines bigint, epoch bigint")
+DAILY_SCHEMA = struct_of(
+    "day int, lines bigint, baskets bigint, households bigint, sales decimal(28,2), coupon_lines bigint")
 REDEMPTION_PAIR_SCHEMA = struct_of(
     "campaign int, household_key bigint, redemptions bigint, coded_redemptions bigint, first_day int, last_day int")
 
@@ -108,28 +111,48 @@ def _keyed_state_query(stream_agg: DataFrame, log: Changelog, checkpoint: str, o
     return q
 
 
-def start_daily_sales(spark: SparkSession, source: str, out_dir: str, once: bool = True) -> StreamingQuery:
-    """Keep per-(day, basket, household) totals current; late lines still count for their day."""
-    lines = typed_lines(read_stream(spark, source))
+def _daily_table(spark: SparkSession, out_dir: str) -> Changelog:
+    return Changelog(spark, os.path.join(out_dir, "daily"), ["day"], DAILY_SCHEMA)
+
+
+def merge_daily_batch(spark: SparkSession, batch_lines: DataFrame, epoch: int, out_dir: str) -> None:
+    """Add one batch of typed lines to the daily table; only the days it holds are read and written.
+
+    The batch's sums per basket are stored first, in a folder for each day, so that a basket or household
+    that comes back in a later batch still counts once. A replayed batch overwrites its own folders.
+    """
+    parts = os.path.join(out_dir, "day_baskets")
     coupon = (F.col("coupon_disc") != 0) | (F.col("coupon_match_disc") != 0)
-    keyed = lines.groupBy("day", "basket_id", "household_key").agg(
+    own = os.path.join(parts, f"epoch={epoch}")
+    (batch_lines.groupBy("day", "basket_id", "household_key").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_value").cast("decimal(28,2)").alias("sales"),
         F.count_if(coupon).alias("coupon_lines"))
-    log = Changelog(spark, os.path.join(out_dir, "day_baskets"), ["day", "basket_id", "household_key"],
-                    DAY_BASKET_SCHEMA)
-    return _keyed_state_query(keyed, log, os.path.join(out_dir, "_checkpoints", "daily"), once)
+     .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(own))
+    stored = spark.read.schema(DAY_BASKET_SCHEMA).option("basePath", parts).parquet(parts).where(F.col("epoch") <= epoch)
+    days = [r.day for r in stored.where(F.col("epoch") == epoch).select("day").distinct().collect()]
+    touched = F.col("day").isin([d for d in days if d is not None])
+    if None in days:
+        touched |= F.col("day").isNull()
+    _daily_table(spark, out_dir).write(stored.where(touched).groupBy("day").agg(
+        F.sum("lines").alias("lines"), F.count_distinct("basket_id").alias("baskets"),
+        F.count_distinct("household_key").alias("households"), F.sum("sales").alias("sales"),
+        F.sum("coupon_lines").alias("coupon_lines")), epoch)
+
+
+def start_daily_sales(spark: SparkSession, source: str, out_dir: str, once: bool = True) -> StreamingQuery:
+    """Keep the daily table current as lines arrive; late lines still count for their day."""
+    def merge(batch: DataFrame, epoch: int) -> None:
+        merge_daily_batch(spark, batch, epoch, out_dir)
+
+    lines = typed_lines(read_stream(spark, source))
+    q = _start(lines.writeStream.foreachBatch(merge), os.path.join(out_dir, "_checkpoints", "daily"), once)
+    _run([q], once)
+    return q
 
 
 def daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per day: lines, distinct baskets and households, sales and coupon lines so far."""
-    keyed = Changelog(spark, os.path.join(out_dir, "day_baskets"), ["day", "basket_id", "household_key"],
-                      DAY_BASKET_SCHEMA).current()
-    return keyed.groupBy("day").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.count_distinct("basket_id").alias("baskets"),
-        F.count_distinct("household_key").alias("households"),
-        F.sum("sales").cast("decimal(28,2)").alias("sales"),
-        F.sum("coupon_lines").cast("bigint").alias("coupon_lines"))
+    return _daily_table(spark, out_dir).current()
 
 
 def start_redemption_pairs(spark: SparkSession, source: str, out_dir: str, once: bool = True) -> StreamingQuery:

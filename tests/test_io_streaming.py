@@ -98,6 +98,8 @@ def test_streaming_daily_sales_counts_late_lines_and_split_baskets(spark, tmp_pa
     assert (got[10].lines, got[10].baskets, got[10].households, got[10].coupon_lines) == (3, 2, 2, 1)
     assert got[10].sales == Decimal("9.00")
     assert (got[12].lines, got[12].baskets) == (1, 1)
+    stored = spark.read.parquet(os.path.join(out, "daily"))
+    assert {(r.epoch, r.day) for r in stored.collect()} == {(0, 10), (0, 12), (1, 10)}
 
 
 def test_streaming_redemption_history_out_of_order(spark, tmp_path):
