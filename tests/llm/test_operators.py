@@ -182,6 +182,17 @@ def test_raked_shares_meet_their_targets(spark):
     assert mixed.agg(F.max("probability")).first()[0] == pytest.approx(1)
 
 
+def test_a_rare_source_does_not_shrink_the_others(spark):
+    rows = [(i, "x" * 400, "en" if i % 3 else "fr", "a" if i % 5 else "b", i % 2) for i in range(9000)]
+    rows.append((9000, "", None, None, 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic int")
+    drawn = {r.source: r for r in mixing.mixed_documents(docs).groupBy("source").agg(
+        F.avg("probability").alias("p"), F.sum(F.col("tokens") * F.col("probability")).alias("t")).collect()}
+    assert sum(r.t for r in drawn.values()) == pytest.approx(mixing.BUDGET * 900_001, rel=0.01)
+    assert drawn["a"].p > 0.6 and drawn["b"].p > drawn["a"].p
+    assert drawn[None].p == pytest.approx(1, abs=0.01)
+
+
 def test_pages_inherit_the_licence_of_the_nearest_directory(spark):
     def page(title, body=""):
         return f"<title>{title}</title><p>{body}</p>"
