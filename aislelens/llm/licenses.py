@@ -3,8 +3,10 @@
 Notices are the pieces of a page's text that speak of a licence, copyright or the public domain. Each
 distinct notice is compared with licence templates by the cosine of their TF-IDF vectors, where
 rarity is counted over all notices; the most similar template names the licence if the cosine is
-0.5 or more. A page whose title is such a notice is the licence file of its directory. Pages
-without a notice of their own inherit from the nearest directory above them that has a licence file.
+0.5 or more. Whole pages and their long pieces are also compared with the full texts of licences, and
+such a text outweighs the notices beside it. A page that holds a full text, or whose title is a notice, is
+the licence file of its directory. Pages without a licence of their own inherit from the nearest
+directory above them that has a licence file.
 
 A directory with several licence files has the licence most of them name, the first by name in a
 tie. Null or empty pages have no notice and inherit; a page with a null address has no directory
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislelens.llm.corpus import read_table, settle
+from aislelens.llm.license_files import SUBJECT, full_license
 
 # How notices of common licences are worded, in short and at length.
 TEMPLATES = (
@@ -39,7 +42,7 @@ TEMPLATES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Proprietary", "Copyright. All rights reserved."),
 )
-NOTICE = r"(?i)>([^<>]*(?:licen[sc]e|copyright|all rights reserved|public domain)[^<>]*)"
+NOTICE = rf"(?i)>([^<>]*(?:{SUBJECT})[^<>]*)"
 TITLE = r"(?is)<title[^>]*>([^<]*)"
 SIMILARITY = 0.5
 
@@ -84,14 +87,18 @@ def directories(url: Column) -> Column:
 def licensed_pages(pages: DataFrame) -> DataFrame:
     """``page_id, license, similarity, source`` for every page; ``source`` is notice, directory or none."""
     own = pages.select("page_id", "url", F.regexp_extract("html", TITLE, 1).alias("title"),
-                       F.regexp_extract_all("html", F.lit(NOTICE), F.lit(1)).alias("notices"))
-    own = settle(own.withColumn("node", F.xxhash64("page_id", "url", "title", "notices")))
+                       F.regexp_extract_all("html", F.lit(NOTICE), F.lit(1)).alias("notices"),
+                       full_license("html").alias("full"))
+    own = settle(own.withColumn("node", F.xxhash64("page_id", "url", "title", "notices", "full")))
     said = own.select("node", "title", F.explode("notices").alias("notice"))
     known = settle(matched_notices(said))
-    found = said.join(known, "notice")
-    best = found.groupBy("node").agg(F.max(F.struct("similarity", "license")).alias("best"))
-    files = (own.join(known.select(F.col("notice").alias("title")), "title", "left_semi").join(best, "node")
-             .select("url", "best.license"))
+    complete = own.where("full is not null")
+    found = said.join(known, "notice").select("node", F.lit(False).alias("is_full"), "similarity", "license").union(
+        complete.select("node", F.lit(True), "full.similarity", "full.license"))
+    best = found.groupBy("node").agg(F.max(F.struct("is_full", "similarity", "license")).alias("best"))
+    titled = own.where("full is null").join(known.select(F.col("notice").alias("title")), "title", "left_semi")
+    files = (titled.join(best, "node").select("url", "best.license")
+             .union(complete.select("url", "full.license")))
     votes = (files.select(F.get(directories(F.col("url")), F.lit(0)).alias("directory"), "license")
              .where("directory is not null").groupBy("directory", "license").agg(F.count(F.lit(1)).alias("n")))
     declared = votes.groupBy("directory").agg(F.min_by("license", F.struct(-F.col("n"), "license")).alias("license"))

@@ -3,6 +3,8 @@
 import base64
 import gzip
 import random
+from html import escape
+from importlib.resources import files
 from urllib.parse import quote
 
 import pytest
@@ -206,6 +208,20 @@ def test_pages_inherit_the_licence_of_the_nearest_directory(spark):
         ("MIT", "notice"), ("MIT", "directory"), (None, "none"), ("CC-BY-NC-4.0", "notice"), (None, "none")]
 
 
+def test_full_licence_texts_are_known_and_handed_down(spark):
+    folder = files(licenses.__package__) / "license_texts"
+    names = ["MIT", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0"]
+    rows = []
+    for i, name in enumerate(names):
+        text = escape((folder / f"{name}.txt").read_text()).replace("<year>", "2020")
+        body = f"<pre>{text}</pre>" if i % 2 else "<p>" + text.replace("\n\n", "</p><p>") + "</p>"
+        rows += [(2 * i, f"http://x.org/{i}/LICENSE", f"<title>LICENSE</title>{body}"),
+                 (2 * i + 1, f"http://x.org/{i}/a/b", f"<title>t</title><p>{prose(i)}</p>")]
+    rows.append((99, "http://x.org/9/a", f"<title>t</title><p>The licence of {prose(99)}</p>"))
+    got = licenses.licensed_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id")
+    assert [r.license for r in got.collect()] == [name for name in names for _ in range(2)] + [None]
+
+
 def test_classifier_separates_held_out_documents(spark):
     texts = [prose(i, 60) + (" spam offer spam" if i % 2 else " calm report") for i in range(400)]
     known = labels(spark, [(i, int(i % 2 == 0), 0) for i in range(300)])
