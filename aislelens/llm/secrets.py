@@ -8,7 +8,11 @@ escapes, Unicode escapes, base64, and gzip or zlib data inside base64. Each
 unwrapped layer is scanned and searched for encoded parts in turn, until nothing
 new appears; a layer that was seen before is not opened again, so cycles end. A
 secret found in a layer is reported at the outermost encoded part, in code points
-of the original text. Compressed layers are opened up to ``MAX_LAYER`` characters.
+of the original text. Escapes are undone in the text as a whole, so a secret may
+reach from an escaped word into plain ones; it is then reported with both.
+
+Compressed layers are read to their end, in overlapping pieces of about ``PIECE``
+bytes that cut no word; a longer word is held in memory whole.
 
 Null counts as empty text and has no spans. Repeated rows get the same spans.
 """
@@ -17,9 +21,12 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -41,9 +48,13 @@ TOKEN = re.compile(r"""[^\s"'<>]+""")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})")
-MAX_LAYER = 1 << 24
+PIECE = 1 << 24
+# An assignment has up to three words: name, sign and value.
+ASSIGN_WORDS = 3
 
 Span = tuple[str, int, int]
+# From a start and end in a layer to those in the original text.
+Place = Callable[[int, int], tuple[int, int]]
 
 
 def plain_secrets(text: str) -> Iterator[Span]:
@@ -58,51 +69,115 @@ def plain_secrets(text: str) -> Iterator[Span]:
         yield "hex", m.start(), m.end()
 
 
-def decode_base64(part: str) -> str | None:
-    """The text behind base64, decompressed if need be; null if there is none."""
+def is_text(text: str) -> bool:
+    return "".join(text.split()).isprintable()
+
+
+def decompressed(data: bytes) -> Iterator[str]:
+    """The text behind gzip or zlib data, also of several members, in pieces; an error if it is not compressed text."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    while data:
+        stream = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
+        while not stream.eof and (piece := stream.decompress(data, PIECE)):
+            data = stream.unconsumed_tail
+            text = decoder.decode(piece)
+            if not is_text(text):
+                raise ValueError("not a text")
+            yield text
+        data = stream.unused_data if stream.unused_data[:2] == b"\x1f\x8b" else b""
+
+
+def overlapping(pieces: Iterator[str]) -> Iterator[str]:
+    """The same text in pieces that end between words and repeat the last words of the piece before."""
+    text = ""
+    for piece in pieces:
+        text += piece
+        window, last = 1 << 12, []
+        while len(last) < ASSIGN_WORDS + 2 and window < 4 * len(text):
+            last = list(TOKEN.finditer(text, max(0, len(text) - window)))
+            window *= 4
+        if len(last) >= ASSIGN_WORDS + 2:
+            yield text[:last[-1].start()]
+            text = text[last[-1 - ASSIGN_WORDS].start():]
+    yield text
+
+
+def decode_base64(part: str) -> Iterator[str]:
+    """The text behind base64, decompressed if need be, in one or more pieces; nothing if there is none."""
     body = part.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
-        return None
+        return
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
-            data = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32).decompress(data, MAX_LAYER)
-        except zlib.error:
-            return None
+            # Read once to see that all of it is text.
+            length = sum(map(len, decompressed(data)))
+        except (zlib.error, ValueError):
+            length = 0
+        if length:
+            yield from overlapping(decompressed(data))
+            return
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
+        return
+    if is_text(text):
+        yield text
+
+
+def unescaped(text: str, escape: re.Pattern, decode: Callable[[str], str], place: Place) -> tuple[str, Place] | None:
+    """The text with its escaped words decoded, and where its parts stand; null if no word is escaped."""
+    # Plain stretches and decoded words take turns; these are their starts in the new and the old text.
+    parts, new, old = [], [0], [0]
+    for m in TOKEN.finditer(text) if escape.search(text) else ():
+        if escape.search(m[0]):
+            for part, end in ((text[old[-1]:m.start()], m.start()), (decode(m[0]), m.end())):
+                parts.append(part)
+                new.append(new[-1] + len(part))
+                old.append(end)
+    if not parts:
         return None
-    return text if all(c.isprintable() or c.isspace() for c in text) else None
 
+    def outer(start: int, end: int) -> tuple[int, int]:
+        first, last = bisect_right(new, start) - 1, bisect_right(new, end - 1) - 1
+        return place(old[first] if first % 2 else old[first] + start - new[first],
+                     old[last + 1] if last % 2 else old[last] + end - new[last])
+
+    return "".join(parts) + text[old[-1]:], outer
 
-def unwrapped(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and content of each encoded part, one layer down."""
-    if "%" in text or "\\u" in text:
-        for m in TOKEN.finditer(text):
-            if URL_ESCAPE.search(m[0]):
-                yield m.start(), m.end(), unquote(m[0])
-            if UNICODE_ESCAPE.search(m[0]):
-                yield m.start(), m.end(), UNICODE_ESCAPE.sub(lambda u: chr(int(u[1], 16)), m[0])
+
+def unwrapped(text: str, place: Place) -> Iterator[tuple[str, Place]]:
+    """What is encoded in a text, one layer down, and where it stands."""
+    for escape, decode in ((URL_ESCAPE, unquote),
+                           (UNICODE_ESCAPE, lambda word: UNICODE_ESCAPE.sub(lambda u: chr(int(u[1], 16)), word))):
+        if (layer := unescaped(text, escape, decode, place)) is not None:
+            yield layer
     for m in BASE64.finditer(text):
-        if (inner := decode_base64(m[0])) is not None:
-            yield m.start(), m.end(), inner
+        outer = place(m.start(), m.end())
+        for inner in decode_base64(m[0]):
+            yield inner, lambda start, end, outer=outer: outer
 
 
 def hidden_secrets(text: str) -> set[Span]:
     """Secrets behind any number of encodings, at the place of the outermost one."""
     found: set[Span] = set()
-    waiting = list(unwrapped(text))
-    seen: set[tuple[int, str]] = set()
+    # Layers are opened one at a time, so that the pieces of a long one are not held together.
+    waiting = [unwrapped(text, lambda start, end: (start, end))]
+    seen: set[tuple[tuple[int, int], bytes]] = set()
     while waiting:
-        start, end, layer = waiting.pop()
-        if (start, layer) in seen or layer == text:
+        if (opened := next(waiting[-1], None)) is None:
+            waiting.pop()
+            continue
+        layer, place = opened
+        if not layer:
+            continue
+        key = place(0, len(layer)), blake2b(layer.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        if key in seen:
             continue
-        seen.add((start, layer))
-        inside = {(kind, start, end) for kind, _, _ in plain_secrets(layer)}
-        found |= inside
-        waiting.extend((start, end, inner) for _, _, inner in unwrapped(layer))
+        seen.add(key)
+        found |= {(kind, *place(start, end)) for kind, start, end in plain_secrets(layer)}
+        waiting.append(unwrapped(layer, place))
     return found
 
 

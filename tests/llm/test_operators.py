@@ -139,6 +139,19 @@ def test_secrets_behind_layers_are_placed_at_the_outermost_one(spark):
     assert [r.x.n_assign for r in got] == [1, 0, 0, 0, 0]
 
 
+def test_secrets_at_the_end_of_long_layers_and_across_escapes(spark):
+    def packed(text, pack=gzip.compress):
+        return base64.b64encode(pack(text.encode())).decode()
+
+    secret = 'password = "hunter2hunter2"'
+    texts = [packed("é word " * 3_000_000 + secret), packed("ab " * ((1 << 24) // 3 - 3) + secret),
+             packed("x-token: abcdef123456", bytes), 'password\\u003d"hunter2222', "token%3A hunter2222",
+             base64.b64encode(gzip.compress(b"one ") + gzip.compress(secret.encode())).decode()]
+    got = table(spark, [f"é {x} end" for x in texts]).select("doc_id", secrets.find_secrets("text").alias("x")).orderBy(
+        "doc_id").collect()
+    assert [r.x.spans for r in got] == [f"assign:2:{2 + len(x)}" for x in texts]
+
+
 def test_labels_before_known_numbers_lead_to_unknown_ones(spark):
     texts = [f"call mobile: +1(555)010-{1000 + i} now" for i in range(20)] + ["call mobile: 0555-0199 now", "page: 0555-0199"]
     found = personal_data.personal_spans(table(spark, texts))
