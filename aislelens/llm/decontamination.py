@@ -11,7 +11,7 @@ least this long, so one of its windows has the very fingerprint of a window of t
 item. Windows start a few words apart, and the item has a fingerprint for every
 offset between them. Fingerprints are looked up by four blocks of 16 bits:
 any two within three bits agree in a block, so every fingerprint in that radius is
-found. The passage behind each hit is then compared exactly.
+found. Around each hit, the most similar passage of any length is then found exactly.
 
 Items are handled in blocks of bounded size, which are sent to the tasks; the
 documents never move. Null and empty texts hold no passage. Items of fewer than
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislelens.llm.corpus import read_table
-from aislelens.llm.words import PUNCTUATION, SHINGLE, weighted_similarity, word_hashes
+from aislelens.llm.words import PUNCTUATION, SHINGLE, shingle_hashes, word_hashes
 
 SIMILARITY = 0.8
 RADIUS = 3
@@ -47,11 +47,12 @@ LONGEST_STEP = 64
 def unchanged_run(words: int) -> int:
     """The longest run of unchanged words that any passage similar to an item of ``words`` words has.
 
-    A similar passage lacks at most a ninth of the shingles. A change inside costs five of them,
-    one at an edge costs one for each word up to the edge.
+    Shingles that a similar passage lacks, and 0.8 times those it adds, are at most a fifth of the item's.
+    Each word missing at an edge costs one. The cheapest change inside, one more word, lacks four and adds five.
     """
-    lost = int((words - SHINGLE + 1) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9)
-    return min(-(-(words - (lost - SHINGLE * inner) - inner) // (inner + 1)) for inner in range(lost // SHINGLE + 1))
+    spare = int((words - SHINGLE + 1) * (1 - SIMILARITY) + 1e-9)
+    change = int(SHINGLE - 1 + SIMILARITY * SHINGLE)
+    return min(-(-(words - (spare - change * inner)) // (inner + 1)) for inner in range(spare // change + 1))
 
 
 def step_for(run: int) -> int:
@@ -118,42 +119,88 @@ class WindowIndex:
             yield at[close], other[close]
 
 
+class ItemShingles:
+    """The shingles of an item, to find the passage of a text that is most like it."""
+
+    def __init__(self, words: np.ndarray):
+        self.known, self.times = np.unique(shingle_hashes(words, SHINGLE), return_counts=True)
+        self.size = int(self.times.sum())
+        self.longest = int(self.size / SIMILARITY + 1e-9)
+
+    def best_passage(self, words: np.ndarray) -> tuple[float, int, int]:
+        """Similarity, first word and words of the best passage; zeros if none is similar enough."""
+        shingles = shingle_hashes(words, SHINGLE)
+        which = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        # The best passage starts and ends with shingles of the item.
+        at = np.flatnonzero(self.known[which] == shingles)
+        which = which[at]
+        # A shingle counts as often as the item has it: not if the passage holds that many copies before.
+        order = np.argsort(which, kind="stable")
+        before = np.arange(len(at)) - self.times[which[order]]
+        full = (before >= 0) & (which[order[before]] == which[order])
+        copy = np.full(len(at), -1)
+        copy[order[full]] = at[order[before[full]]]
+        stops = np.searchsorted(at, at + self.longest)
+        best = (0.0, 0, 0)
+        for i in np.flatnonzero(stops - np.arange(len(at)) >= SIMILARITY * self.size - 1e-9):
+            common = np.cumsum(copy[i:stops[i]] < at[i])
+            length = at[i:stops[i]] - at[i] + 1
+            similarity = common / (self.size + length - common)
+            j = int(similarity.argmax())
+            if similarity[j] >= SIMILARITY and similarity[j] > best[0]:
+                best = (float(similarity[j]), int(at[i]), int(length[j]) + SHINGLE - 1)
+                if best[0] == 1:
+                    break
+        return best
+
+
 class ItemBlock:
     """Benchmark items with the fingerprints of their windows."""
 
     def __init__(self, texts: list[str]):
         words, ends = normal_words(pa.array(texts, pa.string()))
-        self.words = [words[ends[i]:ends[i + 1]] for i in range(len(texts))]
+        self.items: dict[int, ItemShingles] = {}
         classes: dict[int, WindowIndex] = {}
-        for i, own in enumerate(self.words):
+        for i in range(len(texts)):
+            own = words[ends[i]:ends[i + 1]]
             if len(own) >= SHINGLE:
+                self.items[i] = ItemShingles(own)
                 step = step_for(unchanged_run(len(own)))
                 classes.setdefault(step, WindowIndex(step)).add(i, own)
         self.classes = list(classes.values())
         for c in self.classes:
             c.freeze()
 
-    def passages(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each item that may start at a position of a run of words, with that position."""
+    def hits(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each item that shares a window with a run of words, with the position of that window."""
         for c in self.classes:
             for start in range(0, len(words), SPAN):
                 for at, other in c.near(fingerprints(words[start:start + SPAN + 4 * c.step], c.step)):
-                    yield from zip(c.items[other].tolist(), (start + at * c.step - c.offsets[other]).tolist())
+                    yield from zip(c.items[other].tolist(), (start + at * c.step).tolist())
+
+    def stretches(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Item, text, start and end of the words that any passage around a hit may cover; overlaps are joined."""
+        last = None
+        for item, place in sorted(set(self.hits(words))):
+            text = int(np.searchsorted(ends, place, "right")) - 1
+            reach = self.items[item].longest + SHINGLE - 1
+            start, end = max(place - reach, int(ends[text])), min(place + reach, int(ends[text + 1]))
+            if last and last[:2] == (item, text) and start <= last[3]:
+                last = (*last[:3], end)
+                continue
+            if last:
+                yield last
+            last = (item, text, start, end)
+        if last:
+            yield last
 
     def matches(self, words: np.ndarray, ends: np.ndarray) -> list[dict[int, tuple[float, int, int]]]:
         """For each text, the best passage of every item it holds: similarity, first word, words."""
         found: list[dict[int, tuple[float, int, int]]] = [{} for _ in ends[1:]]
-        for item, start in sorted(set(self.passages(words))):
-            size = len(self.words[item])
-            middle = min(max(start + size // 2, 0), len(words) - 1)
-            text = int(np.searchsorted(ends, middle, "right")) - 1
-            for a, b in [(0, 0), (-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0), (1, 1)]:
-                a, b = max(start + a, int(ends[text])), min(start + size + b, int(ends[text + 1]))
-                similarity = weighted_similarity(self.words[item], words[a:b])
-                if similarity >= SIMILARITY and similarity > found[text].get(item, (0.0,))[0]:
-                    found[text][item] = (similarity, a - int(ends[text]), b - a)
-                if similarity == 1 or similarity < SIMILARITY / 2:
-                    break
+        for item, text, start, end in self.stretches(words, ends):
+            similarity, first, length = self.items[item].best_passage(words[start:end])
+            if similarity > found[text].get(item, (0.0,))[0]:
+                found[text][item] = (similarity, start + first - int(ends[text]), length)
         return found
 
 

@@ -103,6 +103,17 @@ def test_a_leaked_item_is_found_in_other_case_and_with_a_changed_word(spark):
     assert [(r.doc_id, r.item_id, r.first_word) for r in found] == [(0, 0, 120)]
 
 
+def test_shortened_and_extended_items_are_found_inside_documents(spark):
+    short, long = prose(70, 60), prose(71, 200)
+    words = long.split()
+    texts = [f"{prose(72)} {' '.join(short.split()[:51])} {prose(73)}",
+             f"{prose(74)} {' '.join(words[:100])} {prose(75, 30)} {' '.join(words[100:])} {prose(76)}",
+             f"{prose(77)} {' '.join(short.split()[:44])} {prose(78)}"]
+    got = decontamination.leaked_items(table(spark, texts), items(spark, [short, long])).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id, r.first_word, r.words) for r in got] == [(0, 0, 120, 51), (1, 1, 120, 230)]
+    assert [r.similarity for r in got] == pytest.approx([47 / 56, 192 / 230])
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     texts = [prose(i, 5 + i % 90) for i in range(600)] + [prose(1)] * 300
     got = histogram_shards.histogram_shards(table(spark, texts), 4).select("shard", "slot", "text").collect()
