@@ -131,7 +131,7 @@ def store_records(records: DataFrame, folder: str) -> None:
     digest = F.when(F.col("refers"), F.col("named")).otherwise(F.sha2("block", 256)).alias("digest")
     filed.select("headers", digest).write.parquet(f"{folder}/headers")
     (filed.where("not refers").select(digest, "block").groupBy("digest").agg(F.first("block").alias("payload"))
-     .write.parquet(f"{folder}/payloads"))
+     .write.option("compression", "zstd").parquet(f"{folder}/payloads"))
 
 
 def restore_records(spark: SparkSession, folder: str) -> DataFrame:
