@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import importlib
 
-_SQL_MODULES = ["rfm_sql", "promotion_sql", "coupons_sql", "baskets_sql", "misc_sql"]
+_SQL_MODULES = ["rfm_sql", "promotion_sql", "coupons_sql", "baskets_sql", "effects_sql", "misc_sql"]
 
 
 def reference_sql_map() -> dict[str, str]:

@@ -9,9 +9,11 @@ counts, departments) are broadcast.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislelens.functions.ranking import stable_input
 from aislelens.operators.promotion import round_doubles
 
 UNKNOWN = "UNKNOWN"
@@ -139,3 +141,52 @@ def rule_leaderboard(rules: DataFrame, top_n: int = 25) -> DataFrame:
                                 F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                                 "item_a", "item_b", "pair_basket_count", "support", "lift", "cross_sell_opportunity"))
     return lists[0].unionByName(lists[1])
+
+
+def household_commodities(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every commodity that a household has bought, once."""
+    bought = lines.select("household_key", "product_id").distinct()
+    catalogue = products.select("product_id", "commodity_desc").where("product_id is not null")
+    return (bought.join(catalogue, "product_id", "left")
+            .select("household_key", F.coalesce("commodity_desc", F.lit(UNKNOWN)).alias("commodity")).distinct())
+
+
+def cross_sell_offers(rules: DataFrame, bought: DataFrame) -> DataFrame:
+    """Per household: what the rules recommend for its commodities and it has never bought, ranked by confidence.
+
+    Rules are found by their anchor, so only what a household bought is looked up. A household gets
+    at most one offer for each recommended commodity of the rules.
+    """
+    usable = rules.where((F.col("anchor_item") != UNKNOWN) & (F.col("recommended_item") != UNKNOWN)).select(
+        F.col("anchor_item").alias("commodity"), "recommended_item", "recommendation_confidence")
+    surest = F.min(F.struct((-F.col("recommendation_confidence")).alias("order"), F.col("commodity").alias("because_of")))
+    known = bought.withColumnRenamed("commodity", "recommended_item")
+    offers = (bought.join(usable, "commodity").groupBy("household_key", "recommended_item").agg(surest.alias("rule"))
+              .join(known, ["household_key", "recommended_item"], "left_anti"))
+    best_first = Window.partitionBy("household_key").orderBy("rule.order", "recommended_item")
+    return offers.select("household_key", "recommended_item", "rule.because_of", (-F.col("rule.order")).alias("confidence"),
+                         F.row_number().over(best_first).cast("int").alias("offer_rank"))
+
+
+def multi_item_rules(itemsets_df: DataFrame, min_count: int = 75) -> DataFrame:
+    """Rules with two or more commodities on the left, from every set of three or more in ``min_count`` baskets.
+
+    Frequent sets come from prefix trees that are dealt out by commodity, so no task holds all baskets.
+    A set of k commodities gives k rules, each with one of them as the recommendation.
+    """
+    total = itemsets_df.count()
+    # Half a basket less, so that rounding cannot raise the limit.
+    support = min(1.0, (min_count - 0.5) / max(total, 1))
+    frequent = FPGrowth(itemsCol="items", minSupport=support).fit(itemsets_df.select("items")).freqItemsets
+    sets = stable_input(frequent.where(F.col("freq") >= min_count).select(F.array_sort("items").alias("items"), "freq"))
+    rules = sets.where(F.size("items") > 2).select("items", "freq", F.explode("items").alias("recommended_item")).select(
+        F.array_remove("items", F.col("recommended_item")).alias("anchor_items"), "recommended_item",
+        F.col("freq").alias("rule_basket_count"))
+    anchors = sets.select(F.col("items").alias("anchor_items"), F.col("freq").alias("anchor_count"))
+    single = sets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("recommended_item"),
+                                                     F.col("freq").alias("item_count"))
+    confidence = F.col("rule_basket_count") / F.col("anchor_count")
+    return rules.join(anchors, "anchor_items").join(single, "recommended_item").select(
+        "anchor_items", "recommended_item", F.lit(total).cast("bigint").alias("basket_count"), "rule_basket_count",
+        (F.col("rule_basket_count") / F.lit(total)).alias("support"), confidence.alias("confidence"),
+        (confidence / (F.col("item_count") / F.lit(total))).alias("lift"))

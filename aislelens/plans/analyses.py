@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislelens.operators import baskets, coupons, promotion, rfm, targeting
+from aislelens.functions.ranking import stable_input
+from aislelens.operators import baskets, coupons, history, promotion, rfm, sequences, targeting
 from aislelens.operators.evidence import coupon_segment_order, rule_lift_order, segment_order
 from aislelens.plans.context import RetailAnalyses
-from aislelens.sources.export import stored_table
+from aislelens.sources.export import fresh_output_dir, stored_table
 
 
 def _run(spark: SparkSession, base: str, **params) -> RetailAnalyses:
@@ -84,6 +85,18 @@ def campaign_weekly_lift(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).campaign_weekly_lift
 
 
+def campaign_effect_interval(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base).campaign_effect_interval
+
+
+def campaign_switching_effect(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base).campaign_switching_effect
+
+
+def campaign_matched_effect(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base).campaign_matched_effect
+
+
 def promotion_roi_report(spark: SparkSession, base: str) -> DataFrame:
     return promotion.promotion_roi_report(_run(spark, base).promotion_roi)
 
@@ -109,6 +122,18 @@ def targeting_recommendation_report(spark: SparkSession, base: str) -> DataFrame
     return targeting.targeting_report(_run(spark, base).targeting_table)
 
 
+def targeting_at_campaign_start(spark: SparkSession, base: str) -> DataFrame:
+    """Write the segment history of all households, then judge each campaign by the segments known when it began."""
+    ra = _run(spark, base)
+    path = fresh_output_dir(spark, "segment_history")
+    history.segment_history(ra.scores_at_starts).write.parquet(path)
+    segments = stable_input(history.segments_at_start(spark.read.parquet(path), ra.campaign_windows))
+    products = ra.tables.coupon_products()
+    totals = promotion.basket_period_totals(promotion.promoted_lines(ra.lines, ra.campaign_windows, products))
+    return history.targeting_at_campaign_start(totals, segments, ra.campaign_windows, ra.tables.exposures(), products,
+                                               ra.min_exposed_households)
+
+
 # ---- coupons ----------------------------------------------------------------
 def coupon_line_classes(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).coupon_line_classes
@@ -189,6 +214,16 @@ def basket_affinity_report(spark: SparkSession, base: str) -> DataFrame:
     return stored_table(report, "basket_affinity", rule_lift_order())
 
 
+def basket_rules_multi_item(spark: SparkSession, base: str) -> DataFrame:
+    ra = _run(spark, base)
+    return baskets.multi_item_rules(stable_input(ra.basket_itemsets), ra.min_pair_count)
+
+
+def purchase_sequences(spark: SparkSession, base: str) -> DataFrame:
+    ra = _run(spark, base)
+    return sequences.purchase_sequences(sequences.purchase_days(ra.lines, ra.tables.products()))
+
+
 def rule_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).rule_leaderboard
 

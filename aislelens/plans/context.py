@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from aislelens.operators import baskets, coupons, promotion, rfm, targeting
+from aislelens.operators import baskets, coupons, effects, history, promotion, rfm, targeting
 from aislelens.functions.ranking import stable_input
 from aislelens.sources.tables import RetailTables
 
@@ -161,6 +161,34 @@ class RetailAnalyses:
         return promotion.campaign_weekly_lift(self.promoted_product_sales_by_day, self.campaign_windows,
                                               self.campaign_cohorts)
 
+    @cached_property
+    def campaign_changes(self) -> DataFrame:
+        """Per campaign and household: how its spending on the campaign's products changed."""
+        return effects.household_changes(self.lines, self.campaign_windows, self.campaign_cohorts,
+                                         self.tables.exposures(), self.tables.coupon_products())
+
+    @cached_property
+    def campaign_effect_interval(self) -> DataFrame:
+        return effects.campaign_effect_interval(self.campaign_changes, self.campaign_cohorts)
+
+    @cached_property
+    def campaign_switching_effect(self) -> DataFrame:
+        rivals = self._cut(effects.rival_products(self.tables.products(), self.tables.coupon_products()))
+        changes = effects.household_changes(self.lines, self.campaign_windows, self.campaign_cohorts,
+                                            self.tables.exposures(), rivals)
+        return effects.campaign_switching_effect(self.campaign_changes, changes, rivals, self.campaign_cohorts)
+
+    @cached_property
+    def scores_at_starts(self) -> DataFrame:
+        """Every household's scores by the lines before each campaign's start."""
+        starts = [row.start_day for row in self.campaign_windows.select("start_day").distinct().collect()]
+        return self._cut(history.scores_before(self.lines, starts))
+
+    @cached_property
+    def campaign_matched_effect(self) -> DataFrame:
+        return history.campaign_matched_effect(self.scores_at_starts, self.campaign_changes, self.campaign_windows,
+                                               self.campaign_cohorts, self.tables.exposures())
+
     # ---- targeting ----------------------------------------------------------
     @cached_property
     def segment_campaign_cohorts(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that prepare the next offers: whom to mail, how soon coupons are used, what to sell together per segment."""
+"""Jobs that prepare the next offers: whom to mail or win back, how soon coupons are used, what to sell to whom."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislelens.functions.ranking import stable_input
-from aislelens.operators import baskets, promotion
+from aislelens.operators import baskets, lapse, promotion, retention
 from aislelens.operators.promotion import round_doubles
 from aislelens.operators.rfm import SEGMENTS
 from aislelens.plans.context import RetailAnalyses
@@ -67,3 +67,27 @@ def commodity_affinity_by_segment(spark: SparkSession, base: str, min_pair_count
                                         min_pair_count)
         rules.append(round_doubles(found).select(F.lit(segment).alias("segment"), *baskets.AFFINITY_COLUMNS))
     return reduce(DataFrame.union, rules)
+
+
+def household_cross_sell_offers(spark: SparkSession, base: str, min_pair_count: int = 75) -> DataFrame:
+    """Commodities that a household never bought and that its purchases suggest, the surest first."""
+    ra = RetailAnalyses(spark, base, min_pair_count=min_pair_count)
+    return baskets.cross_sell_offers(round_doubles(ra.basket_affinity),
+                                     baskets.household_commodities(ra.lines, ra.tables.products()))
+
+
+def household_lapse_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Chance of every household to stop buying for 90 days, now and, with the outcome, 90 days ago."""
+    return lapse.household_lapse_risk(RetailAnalyses(spark, base).lines)
+
+
+def household_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """How many households of each starting month still buy in later months."""
+    return retention.household_retention_cohorts(RetailAnalyses(spark, base).lines)
+
+
+def winback_test_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The households to win back, split into those that get the offer and their controls; stored for the later comparison."""
+    ra = RetailAnalyses(spark, base)
+    groups = retention.winback_test_groups(ra.household_deal_strategy, ra.household_rfm_metrics)
+    return stored_table(groups, "winback_test", [F.col("segment"), F.col("pair"), F.col("test_group")])

@@ -5,14 +5,14 @@ import os
 import pytest
 
 from aislelens.operators import reference_sql_map
-from aislelens.plans import analyses, evidence, operations
+from aislelens.plans import analyses, evidence, offers, operations
 from tests.compare import diff_results
 
 SQL = reference_sql_map()
 
 
 def job(name):
-    for module in (analyses, evidence, operations):
+    for module in (analyses, evidence, offers, operations):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
