@@ -39,26 +39,28 @@ def coupon_line_classes(lines: DataFrame) -> DataFrame:
 
 def household_deal_profile(classes: DataFrame) -> DataFrame:
     """Per household: spend, baskets, days, discount amounts, coupon and deal use, dependency."""
-    per_visit = classes.groupBy("household_key", "basket_id", "day").agg(
+    # One row per basket makes basket counts plain row counts; a basket keeps its few days.
+    per_basket = classes.groupBy("household_key", "basket_id").agg(
         F.sum("sales_value").alias("sales"),
         F.sum("coupon_discount_abs").alias("coupon_amount"),
         F.sum("deal_discount_abs").alias("deal_amount"),
         F.sum(F.when(F.col("is_coupon_line"), F.col("sales_value"))).alias("coupon_sales"),
         F.sum(F.when(F.col("is_deal_line"), F.col("sales_value"))).alias("deal_sales"),
         F.max("is_coupon_line").alias("has_coupon"),
-        F.max("is_deal_line").alias("has_deal"))
-    profile = per_visit.groupBy("household_key").agg(
+        F.max("is_deal_line").alias("has_deal"),
+        F.collect_set("day").alias("days"))
+    profile = per_basket.groupBy("household_key").agg(
         F.sum("sales").cast("double").alias("total_sales"),
-        F.count_distinct("basket_id").alias("total_baskets"),
-        F.count_distinct("day").alias("total_purchase_days"),
-        F.min("day").cast("int").alias("first_purchase_day"),
-        F.max("day").cast("int").alias("last_purchase_day"),
+        F.count(F.lit(1)).alias("total_baskets"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("days")))).cast("bigint").alias("total_purchase_days"),
+        F.min(F.array_min("days")).cast("int").alias("first_purchase_day"),
+        F.max(F.array_max("days")).cast("int").alias("last_purchase_day"),
         F.sum("coupon_amount").cast("double").alias("coupon_discount_abs"),
         F.sum("deal_amount").cast("double").alias("deal_discount_abs"),
         F.coalesce(F.sum("coupon_sales"), F.lit(0)).cast("double").alias("coupon_sales"),
         F.coalesce(F.sum("deal_sales"), F.lit(0)).cast("double").alias("deal_sales"),
-        F.count_distinct(F.when(F.col("has_coupon"), F.col("basket_id"))).alias("coupon_baskets"),
-        F.count_distinct(F.when(F.col("has_deal"), F.col("basket_id"))).alias("deal_baskets"))
+        F.count_if("has_coupon").alias("coupon_baskets"),
+        F.count_if("has_deal").alias("deal_baskets"))
     return profile.withColumns({
         "coupon_dependency_ratio": safe_div("coupon_sales", "total_sales"),
         "deal_dependency_ratio": safe_div("deal_sales", "total_sales"),
@@ -84,7 +86,7 @@ def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("double")
 
 
-def post_coupon_windows(classes: DataFrame, history: DataFrame, profile: DataFrame) -> DataFrame:
+def post_coupon_windows(classes: DataFrame, history: DataFrame, households: DataFrame) -> DataFrame:
     """Per household: sales before and after the first redemption, by horizon.
 
     Windows exclude the redemption day itself and are not rescaled when they
@@ -107,7 +109,7 @@ def post_coupon_windows(classes: DataFrame, history: DataFrame, profile: DataFra
         *[F.sum(f"s{n}").alias(f"s{n}") for n in POST_HORIZONS],
         *[F.count_if(F.col(f"b{n}")).alias(f"b{n}") for n in POST_HORIZONS],
         F.sum("fp").alias("fp"), F.sum("deal").alias("deal"))
-    joined = profile.select("household_key").join(per_household, "household_key", "left")
+    joined = households.join(per_household, "household_key", "left")
     cols = [_zero("pre").alias("pre_90d_sales")]
     for n in POST_HORIZONS:
         cols += [_zero(f"s{n}").alias(f"post_{n}d_sales"),

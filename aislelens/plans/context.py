@@ -232,7 +232,7 @@ class RetailAnalyses:
     @cached_property
     def post_coupon_windows(self) -> DataFrame:
         return coupons.post_coupon_windows(self.coupon_line_classes, self.redemption_history,
-                                           self.household_deal_profile)
+                                           promotion.buying_households(self.lines))
 
     @cached_property
     def coupon_retention_flags(self) -> DataFrame:

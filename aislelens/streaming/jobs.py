@@ -98,7 +98,10 @@ def routed_questions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- running aggregates through keyed state ----------------------------------
 DAY_BASKET_SCHEMA = struct_of(
-    "day int, basket_id bigint, household_key bigint, lines bigint, sales decimal(28,2), coupon_lines bigint, epoch bigint")
+    "day int, basket_id bigint, household_key bigint, lines bigint, sales decimal(28,2), coupon_lines bigint, epoch bigint, "
+    "span int")
+# Days that share a folder of stored basket sums.
+SPAN_DAYS = 60
 DAILY_SCHEMA = struct_of(
     "day int, lines bigint, baskets bigint, households bigint, sales decimal(28,2), coupon_lines bigint")
 REDEMPTION_PAIR_SCHEMA = struct_of(
@@ -116,23 +119,24 @@ def _daily_table(spark: SparkSession, out_dir: str) -> Changelog:
 
 
 def merge_daily_batch(spark: SparkSession, batch_lines: DataFrame, epoch: int, out_dir: str) -> None:
-    """Add one batch of typed lines to the daily table; only the days it holds are read and written.
+    """Add one batch of typed lines to the daily table; only the spans of days it holds are read.
 
-    The batch's sums per basket are stored first, in a folder for each day, so that a basket or household
-    that comes back in a later batch still counts once. A replayed batch overwrites its own folders.
+    The batch's sums per basket are stored first, in a folder for each span of days, so that a basket or
+    household that comes back in a later batch still counts once. A replayed batch overwrites its own folders.
     """
     parts = os.path.join(out_dir, "day_baskets")
     coupon = (F.col("coupon_disc") != 0) | (F.col("coupon_match_disc") != 0)
     own = os.path.join(parts, f"epoch={epoch}")
     (batch_lines.groupBy("day", "basket_id", "household_key").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_value").cast("decimal(28,2)").alias("sales"),
-        F.count_if(coupon).alias("coupon_lines"))
-     .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(own))
+        F.count_if(coupon).alias("coupon_lines"), F.floor(F.col("day") / SPAN_DAYS).cast("int").alias("span"))
+     .hint("rebalance", "span").write.mode("overwrite").partitionBy("span").parquet(own))
     stored = spark.read.schema(DAY_BASKET_SCHEMA).option("basePath", parts).parquet(parts).where(F.col("epoch") <= epoch)
-    days = [r.day for r in stored.where(F.col("epoch") == epoch).select("day").distinct().collect()]
-    touched = F.col("day").isin([d for d in days if d is not None])
-    if None in days:
-        touched |= F.col("day").isNull()
+    held = {r.day: r.span for r in stored.where(F.col("epoch") == epoch).select("day", "span").distinct().collect()}
+    days, spans = ([v for v in values if v is not None] for values in (held, set(held.values())))
+    touched = F.col("span").isin(spans) & F.col("day").isin(days)
+    if None in held:
+        touched |= F.col("span").isNull()
     _daily_table(spark, out_dir).write(stored.where(touched).groupBy("day").agg(
         F.sum("lines").alias("lines"), F.count_distinct("basket_id").alias("baskets"),
         F.count_distinct("household_key").alias("households"), F.sum("sales").alias("sales"),
