@@ -189,3 +189,15 @@ SELECT s.cohort::INT AS cohort, p.period::INT AS period, s.households AS cohort_
 FROM sizes s JOIN (SELECT unnest(range((SELECT max(period) FROM dated) + 1)) AS period) p ON p.period >= s.cohort
 LEFT JOIN (dated JOIN members USING (household_key)) d ON d.cohort = s.cohort AND d.period = p.period
 GROUP BY s.cohort, p.period, s.households"""
+
+
+STREAMING_LAPSE_ALERTS_SQL = "WITH " + LINES_CTE + """,
+visits AS (SELECT DISTINCT household_key, day FROM lines),
+gaps AS (
+  SELECT household_key, day, day - lag(day) OVER w AS gap, lead(day) OVER w AS returned_day
+  FROM visits WINDOW w AS (PARTITION BY household_key ORDER BY day)
+),
+longest AS (SELECT *, max(gap) OVER (PARTITION BY household_key ORDER BY day) AS longest_gap FROM gaps)
+SELECT household_key, day AS last_purchase_day, longest_gap, day + longest_gap + 1 AS alert_day, returned_day
+FROM longest
+WHERE alert_day <= (SELECT max(day) FROM lines) AND (returned_day IS NULL OR returned_day > alert_day)"""

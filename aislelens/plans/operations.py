@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislelens.operators import approx, audit, quality
+from aislelens.operators import approx, audit, quality, reach
 from aislelens.plans.context import RetailAnalyses
 from aislelens.plans.migration import lines_until, segments_of
 from aislelens.plans.refresh import refresh_segments
@@ -20,6 +20,7 @@ from aislelens.sources.export import export_and_verify, fresh_output_dir, write_
 from aislelens.sources.ingest import write_line_tables
 from aislelens.sources.tables import RetailTables, table_path
 from aislelens.streaming import jobs as streams
+from aislelens.streaming import lapses
 
 
 # ---- ingest and export ------------------------------------------------------
@@ -80,6 +81,13 @@ def frequent_pairs_approx(spark: SparkSession, base: str) -> DataFrame:
     return approx.frequent_pairs_approx(RetailAnalyses(spark, base).commodity_lines)
 
 
+def range_reach_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Store one summary per week, then answer every range of weeks from the summaries alone."""
+    path = fresh_output_dir(spark, "weekly_reach")
+    reach.weekly_reach(RetailAnalyses(spark, base).lines).write.parquet(path)
+    return reach.range_reach(spark.read.parquet(path))
+
+
 # ---- streaming --------------------------------------------------------------
 def streaming_line_ingest(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_output_dir(spark, "stream_ingest")
@@ -111,6 +119,12 @@ def streaming_question_routing(spark: SparkSession, base: str) -> DataFrame:
     return streams.routed_questions(spark, out)
 
 
+def streaming_lapse_alerts(spark: SparkSession, base: str) -> DataFrame:
+    out = fresh_output_dir(spark, "stream_lapses")
+    lapses.start_lapse_alerts(spark, table_path(base, "transaction_data"), out)
+    return lapses.lapse_alerts(spark, out)
+
+
 def household_metrics_upsert(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_output_dir(spark, "household_upsert")
     streams.start_household_metrics_upsert(spark, table_path(base, "transaction_data"), out)

@@ -54,6 +54,13 @@ def _run(queries: list[StreamingQuery], once: bool) -> None:
             q.awaitTermination()
 
 
+def run_to_checkpoint(writer, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a query that keeps its progress in ``checkpoint``; with ``once``, wait until it has read what is there."""
+    query = _start(writer, checkpoint, once)
+    _run([query], once)
+    return query
+
+
 # ---- ingest -----------------------------------------------------------------
 def start_line_ingest(spark: SparkSession, source: str, out_dir: str, once: bool = True) -> list[StreamingQuery]:
     """Append typed lines to ``out_dir/lines`` and keyless ones to ``out_dir/quarantine``.
