@@ -93,6 +93,10 @@ def campaign_switching_effect(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).campaign_switching_effect
 
 
+def campaign_joint_effects(spark: SparkSession, base: str) -> DataFrame:
+    return _run(spark, base).campaign_joint_effects
+
+
 def campaign_matched_effect(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).campaign_matched_effect
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from aislelens.operators import baskets, coupons, effects, history, promotion, rfm, targeting
+from aislelens.operators import baskets, coupons, effects, history, joint_effects, promotion, rfm, targeting
 from aislelens.functions.ranking import stable_input
 from aislelens.sources.tables import RetailTables
 
@@ -178,6 +178,11 @@ class RetailAnalyses:
                                             self.tables.exposures(), rivals)
         return effects.campaign_switching_effect(self.campaign_changes, changes, rivals, self.campaign_cohorts)
 
+    @cached_property
+    def campaign_joint_effects(self) -> DataFrame:
+        return joint_effects.campaign_joint_effects(self.lines, self.campaign_windows, self.campaign_cohorts,
+                                                    promotion.exposed_buyers(self.tables.exposures(), self.lines))
+
     @cached_property
     def scores_at_starts(self) -> DataFrame:
         """Every household's scores by the lines before each campaign's start."""
