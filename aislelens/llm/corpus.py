@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislelens.session import checkpoint_root
@@ -16,3 +18,11 @@ def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, keep it in the shared checkpoint folder and go on from there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a compressed table into the shared checkpoint folder and read it back; for large tables of numbers."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,11 +8,11 @@ Indexing every suffix would take many times the size of the text. So the index s
 Equal windows pick equal suffixes wherever they stand. Neighbouring windows mostly share their suffix
 and form a run, which is indexed by the hash of its gram and the hash of the whole string it spans.
 
-Each batch of texts becomes a sorted table of such suffixes. Tables of equal size are merged, so the index has
-one level for each power of two, and every suffix is merged a logarithmic number of times. A scan over
-the levels finds the strings that occur again. Where only the gram occurs again, the windows of
-the run are compared one by one with those of the other strings around the same gram. The result is exact,
-up to collisions of 64-bit hashes.
+Texts come in batches. Each batch becomes a suffix array: its suffixes in the order of their grams. It is scanned
+against itself and all existing levels for grams that occur again, and then joins them; levels of equal size are merged,
+so every suffix is merged a logarithmic number of times. Only runs around repeated grams go on. Where the whole
+string of a run occurs again, all of it is removed. Where only the gram does, the windows of the different strings
+around it are compared. The result is exact, up to collisions of 64-bit hashes.
 
 Null counts as empty text; texts under 200 bytes keep all their bytes. Repeated rows repeat each other,
 so their bytes go. Rows are told apart by doc_id; rows with equal doc_id and text get equal results.
@@ -29,13 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislelens.llm.corpus import read_table, settle
+from aislelens.llm.corpus import read_table, store
 from aislelens.llm.words import BYTE_VALUES, PIECE, mix, power_tables, text_bytes
 
 LENGTH = 200
 GRAM = 40
-BATCHES = 2
-# Strings whose windows are compared in one task at once.
+BATCHES = 4
+# Strings whose windows are compared in one task at once; a gram with more different strings is spread over all tasks.
 GROUP_ROWS = 5_000
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -97,89 +97,109 @@ def suffix_runs(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(columns, RUN.names))
 
 
-@F.arrow_udf(T.ArrayType(T.ArrayType(T.LongType())))
-def window_hashes(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """The hashes of all windows in the given runs of each text."""
+@F.arrow_udf(T.ArrayType(T.BinaryType()))
+def run_strings(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """The whole strings of the given runs of each text."""
     data, bounds = text_bytes(texts)
-    result = []
-    for start, own in zip(bounds, runs.to_pylist()):
-        hashes = []
-        for run in own:
-            piece = data[start + run["first"]:start + run["last"] + LENGTH]
-            place = np.arange(run["last"] - run["first"] + 1)
-            hashes.append(string_hashes(piece, place, place + LENGTH).view(np.int64))
-        result.append(hashes)
-    return pa.array(result, pa.list_(pa.list_(pa.int64())))
+    return pa.array([[data[start + run["first"]:start + run["last"] + LENGTH].tobytes() for run in own]
+                     for start, own in zip(bounds, runs.to_pylist())], pa.list_(pa.binary()))
+
+
+def _window_hashes(text: bytes) -> np.ndarray:
+    piece = np.frombuffer(text, np.uint8)
+    place = np.arange(max(0, len(piece) - LENGTH + 1))
+    return string_hashes(piece, place, place + LENGTH)
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def window_hashes(texts: pa.Array) -> pa.Array:
+    """The hashes of all windows of each string."""
+    return pa.array([_window_hashes(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
 def repeated_windows(strings: pa.Table) -> pa.Table:
-    """For strings around the same grams, the ranges of bytes whose windows occur in another one."""
-    windows = strings["windows"].combine_chunks()
-    _, which, times = np.unique(windows.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    again, ends = times[which] > 1, np.cumsum([0, *map(len, windows)])
+    """For different strings around the same grams, the ranges of bytes whose windows occur in another one."""
+    hashes = [_window_hashes(text.as_py()) for text in strings["text"]]
+    _, which, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    again, ends = times[which] > 1, np.cumsum([0, *map(len, hashes)])
     ranges = []
-    for a, b in zip(ends, ends[1:]):
+    for a, b, first in zip(ends, ends[1:], strings["first"].to_pylist()):
         edges = np.flatnonzero(np.diff(np.concatenate(([0], again[a:b].view(np.int8), [0]))))
-        ranges.append([{"start": int(x), "end": int(y) - 1 + LENGTH} for x, y in zip(edges[::2], edges[1::2])])
-    return pa.table({"string": strings["string"], "ranges": pa.array(ranges, ARROW_RANGES)})
+        ranges.append([{"start": first + int(x), "end": first + int(y) - 1 + LENGTH} for x, y in zip(edges[::2], edges[1::2])])
+    return pa.table({"doc_id": strings["doc_id"], "ranges": pa.array(ranges, ARROW_RANGES)})
+
+
+def repeated_in_crowds(strings: DataFrame) -> DataFrame:
+    """As ``repeated_windows``, for grams with very many strings: windows are counted by their hash in all tasks."""
+    windows = strings.select("doc_id", "first", F.posexplode(window_hashes("text")).alias("at", "window"))
+    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    start = F.col("first") + F.col("at")
+    return windows.join(again, "window").select("doc_id", F.array(F.struct(start.alias("start"), (start + LENGTH).alias("end")))
+                                                .alias("ranges"))
 
 
 class SuffixLevels:
-    """Sorted suffix tables, each twice as large as the next."""
+    """Suffix arrays of doubling size, and the grams that were found to occur more than once."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
+        self.repeated: list[DataFrame] = []
 
     @staticmethod
-    def merged(tables: list[DataFrame]) -> DataFrame:
-        """One row for each string, with how often it occurs and where it stands first."""
-        return reduce(DataFrame.union, tables).groupBy("gram", "string").agg(
-            F.sum("times").alias("times"), F.min("place").alias("place"))
+    def suffix_array(rows: DataFrame) -> DataFrame:
+        """One row for each gram and string, with how often it occurs, in the order of grams within each part."""
+        return store(rows.groupBy("gram", "string").agg(F.sum("times").alias("times")).sortWithinPartitions("gram", "string"))
 
     def add(self, runs: DataFrame) -> None:
-        """Index a batch, given as ``doc_id, first, last, gram, string``, and merge levels of equal size."""
-        table = self.merged([runs.select("gram", "string", F.lit(1).cast("bigint").alias("times"),
-                                         F.struct("doc_id", "first", "last").alias("place"))])
-        size = 1
+        """Scan a batch of ``gram, string`` against itself and all levels, then let it join them."""
+        table, size = self.suffix_array(runs.select("gram", "string", F.lit(1).cast("bigint").alias("times"))), 1
+        grams, again = table.groupBy("gram").agg(F.sum("times").alias("times")), F.col("times") > 1
+        if self.levels:
+            older = reduce(DataFrame.union, [level.select("gram") for _, level in self.levels])
+            grams = grams.join(older.distinct().withColumn("seen", F.lit(True)), "gram", "left")
+            again |= F.col("seen").isNotNull()
+        self.repeated.append(store(grams.where(again).select("gram")))
         while self.levels and self.levels[-1][0] == size:
-            table = self.merged([self.levels.pop()[1], table])
+            table = self.suffix_array(self.levels.pop()[1].union(table))
             size *= 2
         self.levels.append((size, table))
 
-    def scan(self) -> DataFrame:
-        """The strings whose gram occurs more than once, and how many different strings share it."""
-        every = settle(self.merged([table for _, table in self.levels]) if len(self.levels) > 1 else self.levels[0][1])
-        shared = every.groupBy("gram").agg(F.count(F.lit(1)).alias("strings"), F.sum("times").alias("all"))
-        return every.join(shared.where(F.col("all") > 1).select("gram", "strings"), "gram")
+    def matches(self) -> DataFrame:
+        """The strings around repeated grams: how often each occurs, and how many different ones share its gram."""
+        repeated = reduce(DataFrame.union, self.repeated).distinct()
+        every = reduce(DataFrame.union, [table for _, table in self.levels]).join(repeated, "gram", "left_semi")
+        strings = store(every.groupBy("gram", "string").agg(F.sum("times").alias("times")))
+        return strings.join(strings.groupBy("gram").agg(F.count(F.lit(1)).alias("strings")), "gram")
 
 
 def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """``doc_id, ranges``: the byte ranges that occur elsewhere, for texts that have any."""
-    runs = settle(docs.select("doc_id", suffix_runs("text").alias("runs")).where(F.size("runs") > 0))
+    runs = store(docs.select("doc_id", suffix_runs("text").alias("runs")).where(F.size("runs") > 0))
     runs = runs.select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
     index = SuffixLevels()
     for i in range(batches):
         index.add(runs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i))
-    found = settle(index.scan())
-    whole = found.where("times > 1").select("string", F.lit(None).cast(RANGES).alias("ranges"))
-
-    asked = found.where("strings > 1").groupBy("place.doc_id").agg(F.collect_list(
-        F.struct("place.first", "place.last", "gram", "string", "times")).alias("runs"))
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    groups = 1 + found.where("strings > 1").count() // GROUP_ROWS
-    windows = (texts.join(asked, "doc_id")
-               .select(F.explode(F.arrays_zip("runs", window_hashes("text", "runs").alias("windows"))).alias("x"))
-               .select(F.pmod("x.runs.gram", F.lit(groups)).alias("group"), "x.runs.string", "x.windows"))
-    partly = (windows.groupBy("group").applyInArrow(
-        repeated_windows, T.StructType().add("string", T.LongType()).add("ranges", RANGES))
-        .where(F.size("ranges") > 0).join(whole.select("string"), "string", "left_anti"))
-
-    spans = F.coalesce("ranges", F.array(F.struct(F.lit(0).cast("bigint").alias("start"), (
-        F.col("last") - F.col("first") + LENGTH).alias("end"))))
-    shifted = F.transform(spans, lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
-                                                    (r["end"] + F.col("first")).alias("end")))
-    return (runs.join(whole.union(partly), "string").groupBy("doc_id")
-            .agg(F.flatten(F.collect_list(shifted)).alias("ranges")))
+    found = store(runs.join(index.matches(), ["gram", "string"]))
+    span = F.array(F.struct(F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")))
+    whole = found.where("times > 1").select("doc_id", span.alias("ranges"))
+
+    # One place of each string is enough to compare it with the others around its gram.
+    place = F.min(F.struct("doc_id", "first", "last")).alias("place")
+    different = store(found.where("strings > 1").groupBy("gram", "string").agg(place, F.first("strings").alias("strings")))
+    groups = 1 + different.count() // GROUP_ROWS
+    asked = different.groupBy("place.doc_id").agg(F.collect_list(
+        F.struct("place.first", "place.last", "gram", "strings")).alias("runs"))
+    strings = (docs.join(asked, "doc_id")
+               .select("doc_id", F.explode(F.arrays_zip("runs", run_strings("text", "runs").alias("text"))).alias("x"))
+               .select(F.pmod("x.runs.gram", F.lit(groups)).alias("group"), "doc_id", "x.runs.first", "x.runs.strings", "x.text"))
+    crowded = different.where(F.col("strings") > GROUP_ROWS).limit(1).count() > 0
+    partly = strings.where(F.col("strings") <= GROUP_ROWS).groupBy("group").applyInArrow(
+        repeated_windows, T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("ranges", RANGES)
+        ).where(F.size("ranges") > 0)
+    if crowded:
+        partly = partly.union(repeated_in_crowds(strings.where(F.col("strings") > GROUP_ROWS)))
+    return (whole.union(partly).groupBy("doc_id")
+            .agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
 
 CUT = (T.StructType().add("n_removed", T.LongType()).add("n_spans", T.LongType()).add("kept", T.BinaryType())

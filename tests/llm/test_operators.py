@@ -170,7 +170,10 @@ def test_labels_before_known_numbers_lead_to_unknown_ones(spark):
     assert [(r.kind, r.start, r.end) for r in found.where("not by_format").collect()] == [("phone", 13, 22)]
 
 
-def test_repeated_bytes_match_a_direct_search(spark):
+@pytest.mark.parametrize("group_rows", [5000, 1])
+def test_repeated_bytes_match_a_direct_search(spark, monkeypatch, group_rows):
+    """The bytes are the same when grams with several strings are spread over all tasks."""
+    monkeypatch.setattr(repeated_spans, "GROUP_ROWS", group_rows)
     passage = prose(20, 60)
     texts = [prose(21) + passage, passage[50:] + prose(22), passage, passage, "ab" * 300, prose(23), "é" * 150]
     data = [t.encode() for t in texts]
@@ -194,7 +197,7 @@ def test_index_levels_double(spark):
         index.add(batch)
         sizes.append([size for size, _ in index.levels])
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
-    assert [r.times for r in index.scan().collect()] == [5]
+    assert [r.times for r in index.matches().collect()] == [5]
 
 
 def test_raked_shares_meet_their_targets(spark):
