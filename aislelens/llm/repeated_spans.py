@@ -228,9 +228,10 @@ def cut_text(texts: pa.Array, ranges: pa.Array) -> pa.Array:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256`` for every document."""
-    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # As a struct the id is never null, so both joins to the texts need the same rows and share one shuffle of them.
+    own = docs.select(F.struct("doc_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return (own.join(repeated_ranges(own), "doc_id", "left")
-            .select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), cut_text("text", "ranges").alias("x"))
+            .select("doc_id.doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), cut_text("text", "ranges").alias("x"))
             .select("doc_id", "n_bytes", "x.*"))
 
 
