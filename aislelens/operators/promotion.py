@@ -80,8 +80,7 @@ def promoted_lines(lines: DataFrame, windows: DataFrame, coupon_products: DataFr
                    campaigns: DataFrame | None = None) -> DataFrame:
     """Lines of promoted products inside a campaign's window or pre-period.
 
-    One line may match several campaigns. The (campaign, product) table is
-    broadcast only after its size has been checked.
+    One line may match several campaigns.
     """
     spans = windows.select("campaign", "start_day", "end_day", "pre_start_day", "pre_end_day")
     if campaigns is not None:
