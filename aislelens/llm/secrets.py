@@ -11,8 +11,13 @@ secret found in a layer is reported at the outermost encoded part, in code point
 of the original text. Escapes are undone in the text as a whole, so a secret may
 reach from an escaped word into plain ones; it is then reported with both.
 
+Base64 may be wrapped into lines of one length, as mails and key files have it; such
+lines are decoded together.
+
 Compressed layers are read to their end, in overlapping pieces of about ``PIECE``
-bytes that cut no word; a longer word is held in memory whole.
+characters, so memory does not grow with what comes out of them. Pieces end between
+words. A longer word is cut too, where its base64 can be decoded further; only one that
+is itself compressed data is held whole.
 
 Null counts as empty text and has no spans. Repeated rows get the same spans.
 """
@@ -27,6 +32,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import chain
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -46,11 +52,18 @@ HINT = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}|%[0-9A-Fa-f]{2}|\\u[
 
 TOKEN = re.compile(r"""[^\s"'<>]+""")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+LINE_BREAK = re.compile(r"[\x20\t]*\r?\n[\x20\t]*")
+LAST_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/]{1,15}={0,2})(?![^\s\"'<>,;)])")
+# A line of wrapped base64 right before a position.
+LINE_BEFORE = re.compile(r"(?<![^\s\"'<>])[A-Za-z0-9+/_-]{16,}[\x20\t]*\r?\n[\x20\t]*\Z")
+LONGEST_LINE = 256
+TO_STANDARD = str.maketrans("-_", "+/", "=\x20\t\r\n")
 URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})")
-PIECE = 1 << 24
-# An assignment has up to three words: name, sign and value.
-ASSIGN_WORDS = 3
+BLANKS = re.compile(r"\x20{2,}")
+PIECE = 1 << 20
+# Longer than the part of a secret that shows its kind, also where each character is escaped. A multiple of 4, for base64.
+OVERLAP = 1 << 12
 
 Span = tuple[str, int, int]
 # From a start and end in a layer to those in the original text.
@@ -76,38 +89,73 @@ def is_text(text: str) -> bool:
 def decompressed(data: bytes) -> Iterator[str]:
     """The text behind gzip or zlib data, also of several members, in pieces; an error if it is not compressed text."""
     decoder = codecs.getincrementaldecoder("utf-8")()
-    while data:
-        stream = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
-        while not stream.eof and (piece := stream.decompress(data, PIECE)):
-            data = stream.unconsumed_tail
-            text = decoder.decode(piece)
+    member, at = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32), 0
+    while True:
+        if not (block := member.unconsumed_tail):
+            block = data[at:at + OVERLAP]
+            at += len(block)
+        piece = member.decompress(block, PIECE)
+        if not piece and not block:
+            return
+        if text := decoder.decode(piece):
             if not is_text(text):
                 raise ValueError("not a text")
             yield text
-        data = stream.unused_data if stream.unused_data[:2] == b"\x1f\x8b" else b""
+        if member.eof:
+            at -= len(member.unused_data)
+            if data[at:at + 2] != b"\x1f\x8b":
+                return
+            member = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
+
+
+def open_end(text: str) -> int:
+    """Where the last word starts, or the wrapped base64 that it belongs to."""
+    start = max(text.rfind(c) for c in " \t\r\n\"'<>") + 1
+    while line := LINE_BEFORE.search(text, max(0, start - LONGEST_LINE), start):
+        start = line.start()
+    return start
+
+
+def is_compressed(word: str) -> bool:
+    """Whether base64 starts with compressed data that goes on to its end."""
+    data = base64_data(word[:len(word) // 4 * 4]) or b""
+    stream = zlib.decompressobj(wbits=zlib.MAX_WBITS | 32)
+    try:
+        stream.decompress(data[:OVERLAP], PIECE)
+    except zlib.error:
+        return False
+    return not stream.eof
 
 
 def overlapping(pieces: Iterator[str]) -> Iterator[str]:
-    """The same text in pieces that end between words and repeat the last words of the piece before."""
+    """The same text in pieces that repeat the end of the piece before; several blanks in a row become one."""
     text = ""
     for piece in pieces:
-        text += piece
-        window, last = 1 << 12, []
-        while len(last) < ASSIGN_WORDS + 2 and window < 4 * len(text):
-            last = list(TOKEN.finditer(text, max(0, len(text) - window)))
-            window *= 4
-        if len(last) >= ASSIGN_WORDS + 2:
-            yield text[:last[-1].start()]
-            text = text[last[-1 - ASSIGN_WORDS].start():]
+        text += BLANKS.sub(" ", piece)
+        if len(text) < PIECE:
+            continue
+        cut = open_end(text)
+        if cut <= OVERLAP:
+            if is_compressed(text[cut:cut + PIECE]):
+                continue
+            cut += (len(text) - cut) // 4 * 4
+        yield text[:cut]
+        text = text[max(0, cut - OVERLAP):]
     yield text
 
 
-def decode_base64(part: str) -> Iterator[str]:
-    """The text behind base64, decompressed if need be, in one or more pieces; nothing if there is none."""
-    body = part.rstrip("=").replace("-", "+").replace("_", "/")
+def base64_data(part: str) -> bytes | None:
+    """The bytes behind base64, in one word or wrapped; null if it is none."""
+    body = part.translate(TO_STANDARD)
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
+        return base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
+        return None
+
+
+def decode_base64(part: str) -> Iterator[str]:
+    """The text behind base64, decompressed if need be, in one or more pieces; nothing if there is none."""
+    if not (data := base64_data(part)):
         return
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
@@ -126,6 +174,42 @@ def decode_base64(part: str) -> Iterator[str]:
         yield text
 
 
+def base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Starts and ends of base64 words; lines of one length, and a shorter one after them, come together."""
+    run: list[tuple[int, int]] = []
+    for m in BASE64.finditer(text):
+        if run:
+            first, last = (end - start for start, end in (run[0], run[-1]))
+            if last == first >= m.end() - m.start() and LINE_BREAK.fullmatch(text, run[-1][1], m.start()):
+                run.append(m.span())
+                continue
+            yield run
+        run = [m.span()]
+    if run:
+        yield run
+
+
+def decoded_parts(text: str) -> Iterator[tuple[int, int, Iterator[str]]]:
+    """Start, end and content of everything in base64; wrapped lines are tried together, then one by one."""
+    for run in base64_runs(text):
+        start, end = run[0][0], run[-1][1]
+        ends = [end]
+        if (run[0][1] - start) % 4 == 0:
+            last = LAST_LINE.match(text, end) if end - run[-1][0] == run[0][1] - start else None
+            if last and len(last[1]) % 4 == 0:
+                ends.insert(0, last.end())
+            if len(run) > 2:
+                ends.append(run[-2][1])
+        for stop in ends if len(run) > 1 or len(ends) > 1 else ():
+            content = decode_base64(text[start:stop])
+            if (head := next(content, None)) is not None:
+                yield start, stop, chain([head], content)
+                run = [part for part in run if part[0] >= stop]
+                break
+        for start, end in run:
+            yield start, end, decode_base64(text[start:end])
+
+
 def unescaped(text: str, escape: re.Pattern, decode: Callable[[str], str], place: Place) -> tuple[str, Place] | None:
     """The text with its escaped words decoded, and where its parts stand; null if no word is escaped."""
     # Plain stretches and decoded words take turns; these are their starts in the new and the old text.
@@ -153,9 +237,9 @@ def unwrapped(text: str, place: Place) -> Iterator[tuple[str, Place]]:
                            (UNICODE_ESCAPE, lambda word: UNICODE_ESCAPE.sub(lambda u: chr(int(u[1], 16)), word))):
         if (layer := unescaped(text, escape, decode, place)) is not None:
             yield layer
-    for m in BASE64.finditer(text):
-        outer = place(m.start(), m.end())
-        for inner in decode_base64(m[0]):
+    for first, last, content in decoded_parts(text):
+        outer = place(first, last)
+        for inner in content:
             yield inner, lambda start, end, outer=outer: outer
 
 

@@ -3,6 +3,8 @@
 import base64
 import gzip
 import random
+import tracemalloc
+import zlib
 from html import escape
 from importlib.resources import files
 from urllib.parse import quote
@@ -155,7 +157,7 @@ def test_secrets_at_the_end_of_long_layers_and_across_escapes(spark):
         return base64.b64encode(pack(text.encode())).decode()
 
     secret = 'password = "hunter2hunter2"'
-    texts = [packed("é word " * 3_000_000 + secret), packed("ab " * ((1 << 24) // 3 - 3) + secret),
+    texts = [packed("é word " * 3_000_000 + secret), packed("ab " * (secrets.PIECE // 3 - 3) + secret),
              packed("x-token: abcdef123456", bytes), 'password\\u003d"hunter2222', "token%3A hunter2222",
              base64.b64encode(gzip.compress(b"one ") + gzip.compress(secret.encode())).decode()]
     got = table(spark, [f"é {x} end" for x in texts]).select("doc_id", secrets.find_secrets("text").alias("x")).orderBy(
@@ -163,6 +165,42 @@ def test_secrets_at_the_end_of_long_layers_and_across_escapes(spark):
     assert [r.x.spans for r in got] == [f"assign:2:{2 + len(x)}" for x in texts]
 
 
+def spans_of(text):
+    return secrets.in_order(secrets.hidden_secrets(text))
+
+
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_secrets_in_wrapped_base64(width, pack):
+    for words in range(20, 60):
+        data = base64.b64encode(pack(f"{prose(words, words)} password=hunter2hunter2 {prose(1, 9)}".encode())).decode()
+        lines = "\n  ".join(data[i:i + width] for i in range(0, len(data), width))
+        assert spans_of(f"-----BEGIN KEY-----\n  {lines}\n-----END KEY-----") == f"assign:22:{22 + len(lines)}"
+
+
+def test_layers_of_very_long_words_need_little_memory():
+    """Half a gigabyte comes out of a text of under a megabyte, as one word, around a secret across two pieces."""
+    pack, parts = zlib.compressobj(9), []
+    block, secret = b"x" * (1 << 20), b"password=hunter2hunter2"
+    for i in range(512):
+        parts.append(pack.compress(block[:-9] + secret + block[:-14] if i == 300 else block))
+    text = base64.b64encode(b"".join(parts) + pack.flush()).decode()
+    tracemalloc.start()
+    found = spans_of(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == f"assign:0:{len(text)}"
+    assert peak < 40 * secrets.PIECE
+
+
+def test_long_encoded_words_inside_compressed_layers_are_decoded_across_pieces():
+    secret = "é word " * 300_000 + "token: hunter2hunter2"
+    noise = "".join(random.Random(1).choices("GHIJKLMNOPQRSTUV", k=3_000_000))
+    for inner in (secret.encode(), gzip.compress(f"{noise} {secret}".encode())):
+        text = base64.b64encode(gzip.compress(b"a b " + base64.b64encode(inner))).decode()
+        assert spans_of(text) == f"assign:0:{len(text)}"
+
+
 def test_labels_before_known_numbers_lead_to_unknown_ones(spark):
     texts = [f"call mobile: +1(555)010-{1000 + i} now" for i in range(20)] + ["call mobile: 0555-0199 now", "page: 0555-0199"]
     found = personal_data.personal_spans(table(spark, texts))
