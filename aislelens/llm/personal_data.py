@@ -1,15 +1,16 @@
-"""Personal data in texts: fixed formats, and identifiers found by the labels before them.
+"""Personal data in texts: fixed formats, and identifiers found by the words before them.
 
 Emails, IP addresses, card numbers and phone numbers are found by format. They seed a search for
-identifiers of other formats: words that stand as labels before known ones (``mobile: +1 ...``) are
-lexical patterns, and what follows such a label is an instance. Labels and instances form a graph
-that is scored in rounds: a label is as good as the share of its instances that are known or
-believed, an instance is believed as far as its best label is good. Instances of good labels that
-have at least four digits are reported with the kind of the seeds.
-
-Everything is a DataFrame operation. Matches are positioned by adding up the lengths of the gaps
-and matches before them. Spans are computed once for each text, so repeated texts share them. Null
-counts as empty text and has no spans.
+identifiers of other formats. The last one, two and three words before a number are its lexical
+patterns (``mobile``, ``my mobile``, ``call my mobile``); the number is an instance of each. Patterns
+and instances form a graph that is scored in rounds. A pattern is believed when at least ``MIN_SEEDS``
+different instances of it, and a share of ``CONFIDENCE`` of all, are believed to be of one kind; its
+other instances are then believed too, and may carry further patterns in the next round. Instances
+with at least six digits are reported with the kind of their pattern.
+
+Everything is a DataFrame operation, and one scan of the texts serves all formats. Matches are
+positioned by adding up the lengths of the gaps and matches before them. Spans are computed once for
+each text, so repeated texts share them. Null counts as empty text and has no spans.
 """
 
 from __future__ import annotations
@@ -19,20 +20,24 @@ from pyspark.sql import functions as F
 
 from aislelens.llm.corpus import read_table, settle
 
+# A word with a digit or @, and the groups of digits after it.
+INSTANCE = (r"[+(]{0,2}+(?=[^\s0-9@]*+[0-9@])[\p{L}\p{N}]++(?:[@._%+/-]++[\p{L}\p{N}]++)*+"
+            r"(?:\)?+[\x20./-]?+\(?+[0-9]++)*+")
 # A match starts where its first run of characters starts, or right after the match before; so long runs are read once.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "label": r"(?<!\p{L})\p{L}++\x20?+[:=#]\x20?+[\"'(<]?+[^\s\"'()<>,;]++",
+    "context": r"(?<![\p{L}\p{N}])(?:\p{L}++[^\p{L}\p{N}+(]{1,4}+){1,3}+" + INSTANCE,
 }
 KINDS = ("email", "ip", "card", "phone")
 # Texts without these hold no match of the kind.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]",
-         "label": r"\p{L}\x20?[:=#]\x20?[\"'(<]?[^\s0-9]*[0-9]"}
+         "context": "[0-9@]"}
 
 ROUNDS = 3
+MIN_DIGITS = 6
 MIN_SEEDS = 5
 CONFIDENCE = 0.8
 
@@ -64,58 +69,59 @@ def text_key(text: Column) -> Column:
 
 def all_matches(docs: DataFrame) -> DataFrame:
     """``node, kind, start, end, match`` for every match of the patterns, once for each distinct text."""
-    found = []
-    for kind, pattern in PATTERNS.items():
-        found.append(docs.where(F.col("text").rlike(HINTS[kind])).select(
-            text_key(F.col("text")).alias("node"), F.lit(kind).alias("kind"),
-            F.posexplode(F.arrays_zip(
-                F.transform(F.split("text", pattern, -1), F.length).alias("gap"),
-                F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"))).alias("i", "x")))
-    pieces = found[0]
-    for part in found[1:]:
-        pieces = pieces.union(part)
-    pieces = pieces.where("x.match is not null").select("node", "kind", "i", "x.*").dropDuplicates(["node", "kind", "i"])
+    found = F.array(*(F.when(F.col("text").rlike(HINTS[kind]), F.struct(
+        F.lit(kind).alias("kind"),
+        F.transform(F.split("text", pattern, -1), F.length).alias("gap"),
+        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"))) for kind, pattern in PATTERNS.items()))
+    pieces = (docs.select(text_key(F.col("text")).alias("node"), F.explode(found).alias("x")).where("x is not null")
+              .select("node", "x.kind", F.posexplode(F.arrays_zip("x.gap", "x.match")).alias("i", "y"))
+              .where("y.match is not null").select("node", "kind", "i", "y.*").dropDuplicates(["node", "kind", "i"]))
     so_far = Window.partitionBy("node", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.length("match")).over(so_far)
     return pieces.select("node", "kind", (end - F.length("match")).alias("start"), end.alias("end"), "match")
 
 
-def good_labels(labelled: DataFrame) -> DataFrame:
-    """``label, kind`` for the labels that announce personal data, from ``label, value, seed``.
+def known_kind(value: Column) -> Column:
+    """The first kind whose format a value holds, or null."""
+    matches = ((kind, F.regexp_extract(value, PATTERNS[kind], 0)) for kind in KINDS)
+    return F.coalesce(*(F.when((match != "") & valid(F.lit(kind), match), kind) for kind, match in matches))
+
+
+def believed_patterns(contexts: DataFrame) -> DataFrame:
+    """``pattern, kind`` for the words that announce personal data, from ``pattern, value, seed``.
 
     ``seed`` is the kind of a value that is known to be personal data, or null.
     """
-    edges = settle(labelled.groupBy("label", "value").agg(F.min("seed").alias("seed")))
-    kinds = (edges.where("seed is not null").groupBy("label", "seed").agg(F.count(F.lit(1)).alias("seeds"))
-             .groupBy("label").agg(F.max(F.struct("seeds", "seed")).alias("x"))
-             .where(F.col("x.seeds") >= MIN_SEEDS).select("label", F.col("x.seed").alias("kind")))
-    edges = settle(edges.join(kinds, "label").select("label", "kind", "value", (F.col("seed") == F.col("kind"))
-                                                     .alias("known")).na.fill(False, ["known"]))
-    belief = edges.select("kind", "value", F.col("known").cast("double").alias("belief")).groupBy("kind", "value").agg(
-        F.max("belief").alias("belief"))
-    for _ in range(ROUNDS):
-        labels = settle(edges.join(belief, ["kind", "value"]).groupBy("label", "kind").agg(F.avg("belief").alias("score")))
-        belief = edges.join(labels, ["label", "kind"]).groupBy("kind", "value").agg(
-            F.max(F.when(F.col("known"), 1.0).otherwise(F.col("score"))).alias("belief"))
-    return labels.where(F.col("score") >= CONFIDENCE).select("label", "kind")
+    edges = contexts.groupBy("pattern", "value").agg(F.min("seed").alias("kind"))
+    common = edges.groupBy("pattern").count().where(F.col("count") >= MIN_SEEDS).select("pattern")
+    edges = settle(edges.join(common, "pattern"))
+    for i in range(ROUNDS):
+        scores = (edges.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("n")).groupBy("pattern")
+                  .agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("best")))
+        patterns = settle(scores.where((F.col("best.n") >= MIN_SEEDS) & (F.col("best.n") >= CONFIDENCE * F.col("all")))
+                          .select("pattern", F.col("best.kind").alias("found")))
+        if i < ROUNDS - 1:
+            found = edges.where("kind is null").join(patterns, "pattern").groupBy("value").agg(F.min("found").alias("found"))
+            edges = settle(edges.join(found, "value", "left").select("pattern", "value", F.coalesce("kind", "found")
+                                                                     .alias("kind")))
+    return patterns.withColumnRenamed("found", "kind")
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
     """``node, kind, start, end, by_format`` for the personal data of each distinct text."""
-    matches = settle(all_matches(docs.select("text")))
-    known = matches.where(F.col("kind") != "label").where(valid(F.col("kind"), F.col("match")))
-    value = F.regexp_extract("match", r"^\p{L}+\x20?[:=#]\x20?[\"'(<]?(.*)$", 1)
-    labels = matches.where("kind = 'label'").select(
-        "node", F.lower(F.regexp_extract("match", r"^\p{L}+", 0)).alias("label"), value.alias("value"),
-        (F.col("end") - F.length(value)).alias("start"), "end")
-    seeds = known.select("node", F.col("kind").alias("seed"), "match", F.col("start").alias("from"),
-                         F.col("end").alias("to"))
-    overlap = (F.col("from") < F.col("end")) & (F.col("to") > F.col("start"))
-    placed = (labels.join(seeds, "node", "left").groupBy("node", "label", "value", "start", "end")
-              .agg(F.min(F.when(overlap, F.struct("seed", "match"))).alias("known"))
-              .select("node", "label", "start", "end", F.coalesce("known.match", "value").alias("value"), "known.seed"))
-    placed = settle(placed.where(F.col("seed").isNotNull() | F.col("value").rlike("(?:[0-9][^0-9]*){4}")))
-    new = (placed.where("seed is null").join(good_labels(placed.select("label", "value", "seed")), "label"))
+    value = F.regexp_extract("match", r"^(?:\p{L}++[^\p{L}\p{N}+(]{1,4}+){1,3}+(.*)$", 1)
+    value = F.when(F.col("kind") == "context", value)
+    matches = settle(all_matches(docs.select("text")).withColumn("value", value).where(
+        F.col("value").isNull() | F.col("value").contains("@")
+        | (F.length(F.regexp_replace("value", "[^0-9]", "")) >= MIN_DIGITS)))
+    known = matches.where("value is null").where(valid(F.col("kind"), F.col("match")))
+    words = F.regexp_extract_all(F.lower(F.expr("left(match, length(match) - length(value))")), F.lit(r"\p{L}+"), F.lit(0))
+    patterns = F.transform(F.sequence(F.lit(1), F.size("words")), lambda n: F.concat_ws(" ", F.slice("words", -n, n)))
+    contexts = (matches.where("value is not null").withColumn("words", words)
+                .select("node", (F.col("end") - F.length("value")).alias("start"), "end", "value",
+                        known_kind(F.col("value")).alias("seed"), F.explode(patterns).alias("pattern")))
+    new = (contexts.where("seed is null").join(believed_patterns(contexts), "pattern")
+           .groupBy("node", "start", "end").agg(F.min("kind").alias("kind")))
     return (known.select("node", "kind", "start", "end", F.lit(True).alias("by_format"))
             .union(new.select("node", "kind", "start", "end", F.lit(False))))
 

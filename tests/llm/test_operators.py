@@ -208,6 +208,19 @@ def test_labels_before_known_numbers_lead_to_unknown_ones(spark):
     assert [(r.kind, r.start, r.end) for r in found.where("not by_format").collect()] == [("phone", 13, 22)]
 
 
+def test_numbers_found_by_their_context_admit_new_patterns(spark):
+    """Numbers of other formats are found whole; those found behind one word make another word a pattern."""
+    local = ["020 7946 0958", "0171 555 0123", "(0171) 555-0199", "0171/5550144", "0171.555.0155", "020 7946 0111"]
+    texts = ([f"my mobile: +1 (555) 010-{1000 + i}, bye" for i in range(40)] + [f"my mobile: {x}, bye" for x in local]
+             + [f"Rufnummer {x}." for x in [*local, "030 555 0177"]] + [f"order 55501{i:02}" for i in range(9)])
+    docs = table(spark, texts)
+    spans = personal_data.personal_spans(docs).where("not by_format").join(
+        docs.select("text", personal_data.text_key(F.col("text")).alias("node")), "node")
+    found = {(r.kind, r.text[r.start:r.end]) for r in spans.collect()}
+    assert found == {("phone", x) for x in [*local, "030 555 0177"]}
+    assert spans.count() == 13
+
+
 @pytest.mark.parametrize("group_rows", [5000, 1])
 def test_repeated_bytes_match_a_direct_search(spark, monkeypatch, group_rows):
     """The bytes are the same when grams with several strings are spread over all tasks."""
