@@ -1,25 +1,29 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Each rule measures one share of a text (symbols, repeated lines, repeated
-words, capitals, exclamation marks, insults) and rejects texts above a cutoff.
-Cutoffs are learned per language from labelled documents. Going from lenient to
-strict, a cutoff is certified while an exact binomial test shows that it
-rejects at most ``max_false_rejection`` of all good texts of the language. The
-tests stop at the first failure within a rule, and their level is divided by
-the number of rules and languages, so with probability ``1 - error`` every
-certified cutoff keeps its promise. Among the certified cutoffs of a rule, the
-one that best separates good from bad labelled texts is used. Languages with
-few labels are judged together; where nothing can be certified, a rule rejects
-nothing.
-
-Null and empty texts have no words and fail the fixed base rule (at least 50
-words, at most half of them inside repeated three-word runs). A null language
-is a language of its own. Repeated rows are judged alike. Without labels only
-the base rule rejects.
+Each rule measures one share of a text (symbols, repeated lines, repeated words, capitals,
+exclamation marks, bad terms) and rejects texts above a cutoff. Labelled documents are split in two.
+
+The first half teaches what bad texts look like. Bad terms are words found mostly in bad texts, in
+whatever language. For each language and rule, a cutoff is as sharp as the share of bad texts above it
+is larger than that of good ones. Asking for less and less sharpness (``SHARPNESS``) gives steps from a
+lenient set of cutoffs to a strict one.
+
+The second half certifies the steps, each as the joint verdict of all rules. Going from lenient to
+strict, a step is certified while an exact binomial test shows that it rejects at most
+``max_false_rejection`` of all good texts of the language. The tests of a language stop at the first
+failure, and their level is divided by the number of languages, so with probability ``1 - error`` every
+certified step keeps its promise. The certified step that best separates good from bad is used.
+Languages with few labels are judged together; where nothing can be certified, only the base rule
+rejects.
+
+Null and empty texts have no words and fail the fixed base rule (at least 50 words, at most half of
+them inside repeated three-word runs). A null language is a language of its own. Repeated rows are
+judged alike. Without labels only the base rule rejects.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -30,19 +34,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislelens.llm.corpus import read_table, settle
-from aislelens.llm.words import byte_set, shingle_hashes, text_bytes, word_hashes
+from aislelens.llm.words import PUNCTUATION, WHITESPACE, byte_set, shingle_hashes, text_bytes, word_hashes
 
 SYMBOLS = byte_set("#*$%&|<>")
 CAPITALS = byte_set("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 EXCLAMATIONS = byte_set("!")
 BLANKS = " \t\n\x0b\x0c\r"
 
-# Common English insults; a text made of them is no training text.
-INSULTS = ("asshole", "bastard", "clown", "disgusting", "dumb", "idiot", "imbecile", "jerk", "loser", "moron",
-           "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
+# Words are counted by hash, so that the table of bad terms has a fixed size.
+TERMS = 1 << 20
+SEPARATORS = WHITESPACE | PUNCTUATION
+# A bad term is in a share of bad texts so many times that of good ones.
+TERM_SHARPNESS = 10
+# Terms in fewer texts are not tested. Of the terms found, at most this share is expected to be there by chance.
+MIN_TEXTS = 5
+CHANCE_TERMS = 0.1
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-          "n_lines", "n_capitals", "n_exclamations", "n_insults")
+          "n_lines", "n_capitals", "n_exclamations", "n_bad_terms")
 
 # Rule name: counted things, and what they are a share of.
 RULES = {
@@ -51,12 +60,16 @@ RULES = {
     "repeated_words": ("n_repeat_words", "n_words"),
     "capitals": ("n_capitals", "word_chars"),
     "exclamations": ("n_exclamations", "n_words"),
-    "insults": ("n_insults", "n_words"),
+    "bad_terms": ("n_bad_terms", "n_words"),
 }
 # From lenient to strict.
 CUTOFFS = (0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01, 0.005, 0.002, 0.0)
-MAX_LANGUAGES = 50
+# How many times larger the rejected share of bad texts has to be than that of good ones.
+SHARPNESS = (100, 50, 30, 20, 15, 10, 7, 5, 3, 2)
+NEARLY = 0.99
 REST = "(all other languages)"
+# No share reaches this cutoff.
+NEVER = 1e18
 
 
 def repeated_words(words: np.ndarray) -> int:
@@ -72,25 +85,45 @@ def repeated_words(words: np.ndarray) -> int:
     return int(covered.sum())
 
 
-@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
-def count_text(texts: pa.Array) -> pa.Array:
-    """Count words, symbols, lines and repetitions of whole texts."""
-    texts = pc.fill_null(texts, "")
-    data, bounds = text_bytes(texts)
-    words, ends = word_hashes(texts)
-    lengths = pc.utf8_length(texts).to_pylist()
-    insults = pc.count_substring_regex(texts, r"(?i)\b(?:" + "|".join(INSULTS) + r")\b").to_pylist()
-    rows = []
-    for i, text in enumerate(texts):
-        own = data[bounds[i]:bounds[i + 1]]
-        lines = [x for x in text.as_py().split("\n") if x.strip(BLANKS)]
-        found = words[ends[i]:ends[i + 1]]
-        blanks = sum(int(np.count_nonzero(own == ord(b))) for b in BLANKS)
-        rows.append((len(found), lengths[i] - blanks, int(SYMBOLS[own].sum()), len(lines) - len(set(lines)),
-                     repeated_words(found), len(lines), int(CAPITALS[own].sum()), int(EXCLAMATIONS[own].sum()),
-                     insults[i]))
-    columns = zip(*rows) if rows else [()] * len(COUNTS)
-    return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))
+def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all words of a text column in the table of terms, and each row's boundaries among them."""
+    words, ends = word_hashes(pc.utf8_lower(texts), SEPARATORS)
+    return (words % np.uint64(TERMS)).astype(np.int32), ends
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def distinct_terms(texts: pa.Array) -> pa.Array:
+    """The different terms of each text."""
+    found, ends = terms(pc.fill_null(texts, ""))
+    return pa.array([np.unique(found[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.list_(pa.int32()))
+
+
+def count_text(text: Column, bad_terms: list[int]) -> Column:
+    """Count words, symbols, lines, repetitions and bad terms of whole texts."""
+    places = np.array(sorted(bad_terms), np.int32)
+
+    @F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
+    def count(texts: pa.Array) -> pa.Array:
+        texts = pc.fill_null(texts, "")
+        data, bounds = text_bytes(texts)
+        words, ends = word_hashes(texts)
+        found_terms, term_ends = terms(texts)
+        is_bad = np.zeros(TERMS, bool)
+        is_bad[places] = True
+        lengths = pc.utf8_length(texts).to_pylist()
+        rows = []
+        for i, text in enumerate(texts):
+            own = data[bounds[i]:bounds[i + 1]]
+            lines = [x for x in text.as_py().split("\n") if x.strip(BLANKS)]
+            found = words[ends[i]:ends[i + 1]]
+            blanks = sum(int(np.count_nonzero(own == ord(b))) for b in BLANKS)
+            rows.append((len(found), lengths[i] - blanks, int(SYMBOLS[own].sum()), len(lines) - len(set(lines)),
+                         repeated_words(found), len(lines), int(CAPITALS[own].sum()), int(EXCLAMATIONS[own].sum()),
+                         int(is_bad[found_terms[term_ends[i]:term_ends[i + 1]]].sum())))
+        columns = zip(*rows) if rows else [()] * len(COUNTS)
+        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))
+
+    return count(text)
 
 
 def base_failed(counts: Column) -> Column:
@@ -98,9 +131,25 @@ def base_failed(counts: Column) -> Column:
     return (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
 
 
-def share(counts: Column, rule: str) -> Column:
-    part, whole = RULES[rule]
-    return F.coalesce(F.try_divide(counts[part], counts[whole]), F.lit(0.0))
+def shares(counts: Column) -> Column:
+    """What each rule measures, in the order of ``RULES``."""
+    return F.array(*(F.coalesce(F.try_divide(counts[part], counts[whole]), F.lit(0.0)) for part, whole in RULES.values()))
+
+
+def exceeds(measured: Column, cutoffs: Column) -> Column:
+    """Whether any rule measures more than its cutoff."""
+    return F.exists(F.zip_with(measured, cutoffs, lambda x, c: x > c), lambda above: above)
+
+
+def by_language(values: dict[str, list], kind: str) -> Column:
+    """The value of a row's language, or of ``REST``."""
+    found = F.create_map(*(F.lit(x).cast(t) if t == "string" else F.from_json(F.lit(json.dumps(x)), t)
+                           for pair in values.items() for x, t in zip(pair, ("string", kind))))
+    return F.coalesce(F.try_element_at(found, language(F.col("lang"))), F.try_element_at(found, F.lit(REST)))
+
+
+def language(lang: Column) -> Column:
+    return F.coalesce(lang, F.lit("(none)"))
 
 
 def false_rejection_excluded(rejected: int, total: int, rate: float, level: float) -> bool:
@@ -116,84 +165,116 @@ def false_rejection_excluded(rejected: int, total: int, rate: float, level: floa
     return top + math.log(sum(math.exp(x - top) for x in logs)) <= math.log(level)
 
 
-def choose_cutoff(good: list[int], bad: list[int], rate: float, level: float, good_weight: float = 10.0) -> float:
-    """The best certified cutoff of one rule; infinity if none is certified.
+def choose_step(good: list[int], bad: list[int], rate: float, level: float, good_weight: float = 10.0) -> int | None:
+    """The best certified step; null if none is certified or helps.
 
-    ``good`` and ``bad`` count labelled texts by how many of ``CUTOFFS`` their share exceeds.
+    ``good`` and ``bad`` count labelled texts by how many of the steps reject them.
     """
     scores = []
-    for i in range(len(CUTOFFS)):
-        exceeded = len(CUTOFFS) - i
-        rejected = sum(good[exceeded:])
+    for i in range(len(good) - 1):
+        rejecting = len(good) - 1 - i
+        rejected = sum(good[rejecting:])
         if not false_rejection_excluded(rejected, sum(good), rate, level):
             break
-        scores.append(sum(bad[exceeded:]) / max(1, sum(bad)) - good_weight * rejected / sum(good))
+        scores.append(sum(bad[rejecting:]) / max(1, sum(bad)) - good_weight * rejected / sum(good))
     if not scores or max(scores) <= 0:
-        return math.inf
+        return None
     best = [i for i, x in enumerate(scores) if x == max(scores)]
-    return CUTOFFS[best[len(best) // 2]]
+    return best[len(best) // 2]
 
 
-def learn_cutoffs(counted: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05,
-                  error: float = 0.1, min_good: int = 200) -> dict[str, dict[str, float]]:
-    """Certified cutoffs by language and rule, from documents with ``doc_id, lang, counts``.
+def sharp_cutoffs(good: dict[str, list[int]], bad: dict[str, list[int]]) -> list[list[float]]:
+    """For each step, the cutoff of every rule that catches most bad texts and is sharp enough.
 
-    The driver receives counts for at most ``MAX_LANGUAGES`` languages, six rules and 17 levels.
+    Of cutoffs that catch nearly as many, the most lenient is taken, to leave room to good texts. ``good`` and ``bad``
+    count the texts of each rule by how many of ``CUTOFFS`` they exceed.
     """
+    def cutoff(rule: str, least: float) -> float:
+        caught, rejected = ([sum(x[rule][len(CUTOFFS) - i:]) for i in range(len(CUTOFFS))] for x in (bad, good))
+        sharp = [i for i, (b, g) in enumerate(zip(caught, rejected)) if (b + 0.5) * (sum(good[rule]) + 1)
+                 >= least * (g + 0.5) * (sum(bad[rule]) + 1)]
+        return next(c for c, b in zip(CUTOFFS, caught) if b >= NEARLY * caught[sharp[-1]]) if sharp else NEVER
+
+    return [[cutoff(rule, least) for rule in RULES] for least in SHARPNESS]
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``lang, text, good, learning`` for every labelled document; ``learning`` tells the half it belongs to."""
     good = (F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
-    labelled = (counted.join(known, "doc_id").where(~base_failed(F.col("counts")))
-                .select(F.coalesce("lang", F.lit("(none)")).alias("lang"), "good",
-                        F.explode(F.array(*(F.struct(
-                            F.lit(rule).alias("rule"),
-                            sum((share(F.col("counts"), rule) > c).cast("int") for c in CUTOFFS).alias("level"))
-                            for rule in RULES))).alias("x")))
-    tally = settle(labelled.groupBy("lang", "good", "x.rule", "x.level").count())
-    sizes = tally.where("good and rule = 'symbols'").groupBy("lang").agg(F.sum("count").alias("n"))
-    own = [r.lang for r in sizes.where(F.col("n") >= min_good).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES - 1)
-           .collect()]
-    group = F.when(F.col("lang").isin(own), F.col("lang")).otherwise(REST)
-    levels: dict[tuple, list[int]] = {}
-    for r in tally.groupBy(group.alias("lang"), "good", "rule", "level").agg(F.sum("count").alias("n")).collect():
-        levels.setdefault((r.lang, r.rule, r.good), [0] * (len(CUTOFFS) + 1))[r.level] = r.n
+    return docs.select("doc_id", "lang", "text").join(known, "doc_id").select(
+        language(F.col("lang")).alias("lang"), "text", "good", (F.xxhash64("doc_id") % 2 == 0).alias("learning"))
+
+
+def learn_bad_terms(labelled: DataFrame) -> list[int]:
+    """Terms found mostly in bad texts; the driver receives at most ``TERMS`` numbers."""
+    texts = labelled.where("learning")
+    sizes = texts.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).first()
+    found = settle(texts.select("good", F.explode(distinct_terms("text")).alias("term")).groupBy("term").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).where(F.col("good") + F.col("bad") >= MIN_TEXTS))
+    sharp = (F.col("bad") + 0.5) * (sizes.good + 1) >= TERM_SHARPNESS * (F.col("good") + 0.5) * (sizes.bad + 1)
+    # Against a spread over good and bad texts by their numbers; the logarithm of zero is null.
+    evidence = sum(F.coalesce(2 * F.col(c) * F.log(F.col(c) * (sizes.good + sizes.bad) / ((F.col("good") + F.col("bad"))
+                                                                                         * max(1, sizes[c]))), F.lit(0.0))
+                   for c in ("good", "bad"))
+    ranked = sorted(found.where(sharp).select("term", evidence.alias("evidence")).collect(), key=lambda r: -r.evidence)
+    tested = found.count()
+    # The procedure of Benjamini and Hochberg, with the likelihood ratio's bound on the probability.
+    last = max((k for k, r in enumerate(ranked, 1) if tested * math.exp(-r.evidence / 2) <= CHANCE_TERMS * k), default=0)
+    return [r.term for r in ranked[:last]]
+
+
+def tallies(rows: DataFrame, size: int) -> dict[tuple, list[int]]:
+    """Counts of ``level`` as a list of ``size`` numbers, for each value of the other columns."""
+    found: dict[tuple, list[int]] = {}
+    for *key, level, n in rows.groupBy(*rows.columns).count().collect():
+        found.setdefault(tuple(key), [0] * size)[level] = n
+    return found
+
+
+def learn_rules(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05, error: float = 0.1,
+                min_good: int = 200) -> tuple[list[int], dict[str, list[float]]]:
+    """The bad terms, and the certified cutoffs of each language in the order of ``RULES``.
+
+    The driver receives some hundred counts for each language that has ``min_good`` good labelled texts.
+    """
+    labelled = labelled_texts(docs, labels)
+    bad_terms = learn_bad_terms(labelled)
+    counted = settle(labelled.withColumn("counts", count_text(F.col("text"), bad_terms)).where(~base_failed(F.col("counts")))
+                     .select("lang", "good", "learning", shares(F.col("counts")).alias("measured")))
+    own = [r.lang for r in counted.where("good").groupBy("lang").count().where(F.col("count") >= min_good).collect()]
+    groups = counted.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")).otherwise(REST))
+
+    level = F.aggregate(F.array(*map(F.lit, CUTOFFS)), F.lit(0), lambda n, c: n + (F.col("x") > c).cast("int"))
+    learned = tallies(groups.where("learning").select("lang", "good", F.posexplode("measured").alias("rule", "x"))
+                      .select("lang", "good", "rule", level.alias("level")), len(CUTOFFS) + 1)
     none = [0] * (len(CUTOFFS) + 1)
-    tests = len(RULES) * (len(own) + 1)
-    return {lang: {rule: choose_cutoff(levels.get((lang, rule, True), none), levels.get((lang, rule, False), none),
-                                       max_false_rejection, error / tests) for rule in RULES}
-            for lang in [*own, REST]}
-
+    steps = {lang: sharp_cutoffs(*({rule: learned.get((lang, good, i), none) for i, rule in enumerate(RULES)}
+                                   for good in (True, False))) for lang in [*own, REST]}
 
-def passes(counts: Column, lang: Column, cutoffs: dict[str, dict[str, float]]) -> Column:
-    """Whether a text passes the base rule and every certified cutoff of its language."""
-    def within(limits: dict[str, float]) -> Column:
-        checks = F.lit(True)
-        for rule, cutoff in limits.items():
-            if cutoff != math.inf:
-                checks &= share(counts, rule) <= cutoff
-        return checks
+    rejecting = F.size(F.filter(by_language(steps, "array<array<double>>"), lambda cutoffs: exceeds(F.col("measured"), cutoffs)))
+    judged = tallies(groups.where("not learning").select("lang", "good", rejecting.alias("level")), len(SHARPNESS) + 1)
+    none = [0] * (len(SHARPNESS) + 1)
+    chosen = {lang: choose_step(judged.get((lang, True), none), judged.get((lang, False), none), max_false_rejection,
+                                error / len(steps)) for lang in steps}
+    return bad_terms, {lang: [NEVER] * len(RULES) if i is None else steps[lang][i] for lang, i in chosen.items()}
 
-    verdict = within(cutoffs[REST])
-    for name, limits in cutoffs.items():
-        if name != REST:
-            verdict = F.when(F.coalesce(lang, F.lit("(none)")) == name, within(limits)).otherwise(verdict)
-    return ~base_failed(counts) & verdict
 
-
-def with_counts(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("counts", count_text("text"))
+def passes(counts: Column, cutoffs: dict[str, list[float]]) -> Column:
+    """Whether a text passes the base rule and every certified cutoff of its language."""
+    return ~base_failed(counts) & ~exceeds(shares(counts), by_language(cutoffs, "array<double>"))
 
 
 def keep_good_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the rules, with their columns unchanged."""
-    own = docs.select("doc_id", "lang", "text")
-    cutoffs = learn_cutoffs(with_counts(own).drop("text"), labels)
-    return docs.where(passes(count_text("text"), F.col("lang"), cutoffs))
+    bad_terms, cutoffs = learn_rules(docs, labels)
+    return docs.where(passes(count_text(F.col("text"), bad_terms), cutoffs))
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Counts and verdict of every document."""
-    counted = settle(with_counts(read_table(spark, base, "documents")).select("doc_id", "lang", "counts"))
-    cutoffs = learn_cutoffs(counted, read_table(spark, base, "labels"))
+    docs = read_table(spark, base, "documents")
+    bad_terms, cutoffs = learn_rules(docs, read_table(spark, base, "labels"))
     counts = F.col("counts")
-    return counted.select("doc_id", "counts.*", base_failed(counts).alias("base_failed"),
-                          passes(counts, F.col("lang"), cutoffs).alias("kept"))
+    counted = docs.select("doc_id", "lang", count_text(F.col("text"), bad_terms).alias("counts"))
+    return counted.select("doc_id", "counts.*", base_failed(counts).alias("base_failed"), passes(counts, cutoffs).alias("kept"))

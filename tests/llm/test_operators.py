@@ -141,6 +141,27 @@ def test_rules_learn_to_reject_symbols_and_keep_good_text(spark):
     assert kept == {i for i in range(400) if i % 4}
 
 
+def test_rules_learn_bad_terms_and_keep_their_promise_together(spark):
+    """Made-up insults of two languages are learned from labels; texts that hold one are rejected also without a label."""
+    insults = {"en": "zounderkite", "de": "dösbaddel"}
+    rows = []
+    for i in range(2400):
+        lang, words = ("en", "de")[i % 2], prose(i, 60).split()
+        if i % 6 < 2:
+            words[i % 50] = f"{insults[lang].title()}!"
+        rows.append((i, " ".join(words), lang, "s", 0))
+    docs = spark.createDataFrame(rows, COLUMNS)
+    kept = {r.doc_id for r in quality_rules.keep_good_text(docs, labels(spark, [(i, 1, int(i % 6 < 2)) for i in range(2000)]))
+            .collect()}
+    assert kept == {i for i in range(2400) if i % 6 >= 2}
+
+
+def test_a_step_is_certified_for_all_rules_together():
+    # Rejected by 0, 1, 2 and 3 steps: the last step rejects 6% of good texts, the second 1%.
+    assert quality_rules.choose_step([940, 50, 10, 0], [10, 500, 480, 10], 0.05, 0.05) == 1
+    assert quality_rules.choose_step([20, 0, 0, 0], [0, 0, 0, 20], 0.05, 0.05) is None
+
+
 def test_secrets_behind_layers_are_placed_at_the_outermost_one(spark):
     secret = "password=hunter2hunter2"
     layers = [secret, base64.b64encode(secret.encode()).decode(), quote(secret, safe="").replace("h", "%68"),
