@@ -1,14 +1,14 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Each rule measures one share of a text (symbols, repeated lines, repeated words, capitals,
-exclamation marks, bad terms) and rejects texts above a cutoff. Labelled documents are split in two.
+exclamation marks, bad terms) and rejects texts above a cutoff. Labelled documents are split in two parts.
 
-The first half teaches what bad texts look like. Bad terms are words found mostly in bad texts, in
+The first part, two thirds, teaches what bad texts look like. Bad terms are words found mostly in bad texts, in
 whatever language. For each language and rule, a cutoff is as sharp as the share of bad texts above it
 is larger than that of good ones. Asking for less and less sharpness (``SHARPNESS``) gives steps from a
 lenient set of cutoffs to a strict one.
 
-The second half certifies the steps, each as the joint verdict of all rules. Going from lenient to
+The second part certifies the steps, each as the joint verdict of all rules. Going from lenient to
 strict, a step is certified while an exact binomial test shows that it rejects at most
 ``max_false_rejection`` of all good texts of the language. The tests of a language stop at the first
 failure, and their level is divided by the number of languages, so with probability ``1 - error`` every
@@ -199,11 +199,11 @@ def sharp_cutoffs(good: dict[str, list[int]], bad: dict[str, list[int]]) -> list
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``lang, text, good, learning`` for every labelled document; ``learning`` tells the half it belongs to."""
+    """``lang, text, good, learning`` for every labelled document; ``learning`` tells the part it belongs to."""
     good = (F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
     return docs.select("doc_id", "lang", "text").join(known, "doc_id").select(
-        language(F.col("lang")).alias("lang"), "text", "good", (F.xxhash64("doc_id") % 2 == 0).alias("learning"))
+        language(F.col("lang")).alias("lang"), "text", "good", (F.xxhash64("doc_id") % 3 != 0).alias("learning"))
 
 
 def learn_bad_terms(labelled: DataFrame) -> list[int]:
@@ -233,7 +233,7 @@ def tallies(rows: DataFrame, size: int) -> dict[tuple, list[int]]:
 
 
 def learn_rules(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05, error: float = 0.1,
-                min_good: int = 200) -> tuple[list[int], dict[str, list[float]]]:
+                min_good: int = 240) -> tuple[list[int], dict[str, list[float]]]:
     """The bad terms, and the certified cutoffs of each language in the order of ``RULES``.
 
     The driver receives some hundred counts for each language that has ``min_good`` good labelled texts.
