@@ -244,6 +244,17 @@ def _bands_of_several_classes(members: DataFrame, roots: DataFrame) -> DataFrame
     return placed.drop("n_bytes").join(bands, "band")
 
 
+def members_of_shared_bands(signed: DataFrame) -> DataFrame:
+    """``band, node, n_bytes, pivot`` for every text in a band with others; ``pivot`` is one text of the band.
+
+    Each text has 32 bands, which Spark's size estimate leaves out. Without the hint it would take the members for a
+    small table and collect them all for a broadcast.
+    """
+    members = signed.select(F.explode("bands").alias("band"), "node", "n_bytes")
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot")).where("n > 1")
+    return members.hint("merge").join(shared.drop("n"), "band")
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """``node, root`` for every text that has near duplicates; nodes are text keys."""
     signed = settle(docs.select(text_key(F.col("text")).alias("node"), sign_text("text").alias("s"),
@@ -251,9 +262,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                     .where("s.bands is not null")
                     .groupBy("node").agg(F.first("s").alias("s"), F.first("n_bytes").alias("n_bytes"))
                     .select("node", "s.*", "n_bytes"))
-    members = signed.select(F.explode("bands").alias("band"), "node", "n_bytes")
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot")).where("n > 1")
-    crowded = settle(members.join(shared.drop("n"), "band"))
+    crowded = settle(members_of_shared_bands(signed))
 
     first = crowded.where("node != pivot").select(*_pairs(F.col("node"), F.col("pivot"))).distinct()
     rated = settle(_with_both(first, signed, "darts").select("a", "b", estimated_similarity("left", "right")

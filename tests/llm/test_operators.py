@@ -97,6 +97,13 @@ def test_no_link_is_lost_in_a_large_group_of_loosely_similar_texts(spark, monkey
     assert 1 < len(set(expected)) < 90
 
 
+def test_members_of_bands_are_never_broadcast(spark):
+    signed = spark.range(3).selectExpr("id AS node", "array(id, 7L) AS bands", "10 AS n_bytes")
+    members = near_duplicates.members_of_shared_bands(signed)
+    assert sorted(map(tuple, members.collect())) == [(7, 0, 10, 0), (7, 1, 10, 0), (7, 2, 10, 0)]
+    assert "Broadcast" not in members._jdf.queryExecution().toString()
+
+
 def test_a_leaked_item_is_found_in_other_case_and_with_a_changed_word(spark):
     item = prose(8, 60).split()
     changed = " ".join([*item[:30], "other", *item[31:]]).upper()
