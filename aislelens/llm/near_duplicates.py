@@ -203,7 +203,8 @@ def links_in_large_bands(rest: DataFrame, signed: DataFrame, docs: DataFrame) ->
     """Links ``a, b`` between classes that meet in a band; ``rest`` comes from ``_bands_of_several_classes``.
 
     Texts outside the largest class of a band ask all its texts. Both sides are cut into blocks by their
-    bytes, so that a task never holds a whole band.
+    bytes, so that a task never holds a whole band. A text is in as many cells as its band has blocks, so the
+    cells are never broadcast.
     """
     texts = texts_of(rest.select("node"), docs).join(signed.select("node", "bands", "darts"), "node")
     own, zero = F.xxhash64("node"), F.lit(0).cast("bigint")
@@ -214,7 +215,7 @@ def links_in_large_bands(rest: DataFrame, signed: DataFrame, docs: DataFrame) ->
         i.alias("x"), y.alias("y"), F.lit(False).alias("asking"), F.lit(True).alias("asked")))
     cells = F.when(outside, F.concat(asks, F.filter(answers, lambda cell: cell["x"] != x))).otherwise(answers)
     return (rest.select("band", "node", "root", F.explode(cells).alias("cell")).select("band", "node", "root", "cell.*")
-            .join(texts, "node").groupBy("band", "x", "y").applyInArrow(_block_links, "a bigint, b bigint"))
+            .hint("merge").join(texts, "node").groupBy("band", "x", "y").applyInArrow(_block_links, "a bigint, b bigint"))
 
 
 def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -259,8 +260,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """``node, root`` for every text that has near duplicates; nodes are text keys."""
     signed = settle(docs.select(text_key(F.col("text")).alias("node"), sign_text("text").alias("s"),
                                 F.octet_length("text").alias("n_bytes"))
-                    .where("s.bands is not null")
                     .groupBy("node").agg(F.first("s").alias("s"), F.first("n_bytes").alias("n_bytes"))
+                    # Asked before the grouping, this would sign every text twice.
+                    .where("s.bands is not null")
                     .select("node", "s.*", "n_bytes"))
     crowded = settle(members_of_shared_bands(signed))
 
