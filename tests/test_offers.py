@@ -48,3 +48,12 @@ def test_segment_rules_equal_those_of_its_lines_alone(spark, data_dir):
     alone.lines = alone.lines.join(members, "household_key", "left_semi")
     expected = baskets.basket_affinity_report(alone.basket_affinity)
     assert rows(got.where(F.col("segment") == segment).drop("segment")) == rows(expected)
+
+
+def test_offers_stay_with_the_commodities_of_their_household(spark):
+    rules = spark.createDataFrame([("a", "b", 0.5), ("c", "b", 0.5), ("a", "d", 0.9), ("a", "c", 0.7)],
+                                  "anchor_item string, recommended_item string, recommendation_confidence double")
+    bought = spark.createDataFrame([(1, "a"), (1, "c"), (2, "b"), (3, "c")], "household_key bigint, commodity string")
+    offers = baskets.cross_sell_offers(rules, bought)
+    assert sorted(map(tuple, offers.collect())) == [(1, "b", "a", 0.5, 2), (1, "d", "a", 0.9, 1), (3, "b", "c", 0.5, 1)]
+    assert offers._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") <= 2
