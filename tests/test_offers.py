@@ -57,3 +57,12 @@ def test_offers_stay_with_the_commodities_of_their_household(spark):
     offers = baskets.cross_sell_offers(rules, bought)
     assert sorted(map(tuple, offers.collect())) == [(1, "b", "a", 0.5, 2), (1, "d", "a", 0.9, 1), (3, "b", "c", 0.5, 1)]
     assert offers._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") <= 2
+
+
+def test_more_baskets_take_more_parts_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BASKETS", 10)
+    sets = spark.range(0, 100, 1, 2).selectExpr("id AS basket_id", "array('a', 'b', 'c') AS items")
+    parts = baskets.in_bounded_parts(sets, 100).rdd.glom().map(len).collect()
+    assert sum(parts) == 100 and max(parts) <= 12
+    rules = baskets.multi_item_rules(sets, 75).select("anchor_items", "rule_basket_count").collect()
+    assert sorted(map(tuple, rules)) == [(["a", "b"], 100), (["a", "c"], 100), (["b", "c"], 100)]
