@@ -43,6 +43,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 # Words are counted by hash, so that the table of bad terms has a fixed size.
 TERMS = 1 << 20
+# Texts that are read at once.
+TEXTS = 1000
 SEPARATORS = WHITESPACE | PUNCTUATION
 # A bad term is in a share of bad texts so many times that of good ones.
 TERM_SHARPNESS = 10
@@ -94,16 +96,18 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
 def distinct_terms(texts: pa.Array) -> pa.Array:
     """The different terms of each text."""
-    found, ends = terms(pc.fill_null(texts, ""))
-    return pa.array([np.unique(found[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.list_(pa.int32()))
+    rows = []
+    for first in range(0, len(texts), TEXTS):
+        found, ends = terms(pc.fill_null(texts.slice(first, TEXTS), ""))
+        rows += [np.unique(found[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+    return pa.array(rows, pa.list_(pa.int32()))
 
 
 def count_text(text: Column, bad_terms: list[int]) -> Column:
     """Count words, symbols, lines, repetitions and bad terms of whole texts."""
     places = np.array(sorted(bad_terms), np.int32)
 
-    @F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
-    def count(texts: pa.Array) -> pa.Array:
+    def counts_of(texts: pa.Array) -> list[tuple[int, ...]]:
         texts = pc.fill_null(texts, "")
         data, bounds = text_bytes(texts)
         words, ends = word_hashes(texts)
@@ -120,6 +124,11 @@ def count_text(text: Column, bad_terms: list[int]) -> Column:
             rows.append((len(found), lengths[i] - blanks, int(SYMBOLS[own].sum()), len(lines) - len(set(lines)),
                          repeated_words(found), len(lines), int(CAPITALS[own].sum()), int(EXCLAMATIONS[own].sum()),
                          int(is_bad[found_terms[term_ends[i]:term_ends[i + 1]]].sum())))
+        return rows
+
+    @F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
+    def count(texts: pa.Array) -> pa.Array:
+        rows = [row for first in range(0, len(texts), TEXTS) for row in counts_of(texts.slice(first, TEXTS))]
         columns = zip(*rows) if rows else [()] * len(COUNTS)
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))
 
@@ -198,19 +207,27 @@ def sharp_cutoffs(good: dict[str, list[int]], bad: dict[str, list[int]]) -> list
     return [[cutoff(rule, least) for rule in RULES] for least in SHARPNESS]
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``lang, text, good, learning`` for every labelled document; ``learning`` tells the part it belongs to."""
+def is_learning() -> Column:
+    """Whether a labelled document belongs to the part that teaches."""
+    return F.xxhash64("doc_id") % 3 != 0
+
+
+def with_labels(found: DataFrame, labels: DataFrame) -> DataFrame:
+    """``found`` for every labelled document, with ``good``.
+
+    ``found`` holds what was found in the texts, not the texts, so that these never move. Labels grow with the
+    documents and are not broadcast.
+    """
     good = (F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
-    return docs.select("doc_id", "lang", "text").join(known, "doc_id").select(
-        language(F.col("lang")).alias("lang"), "text", "good", (F.xxhash64("doc_id") % 3 != 0).alias("learning"))
+    return found.hint("merge").join(known, "doc_id")
 
 
-def learn_bad_terms(labelled: DataFrame) -> list[int]:
+def learn_bad_terms(docs: DataFrame, labels: DataFrame) -> list[int]:
     """Terms found mostly in bad texts; the driver receives at most ``TERMS`` numbers."""
-    texts = labelled.where("learning")
+    texts = with_labels(docs.where(is_learning()).select("doc_id", distinct_terms("text").alias("terms")), labels)
     sizes = texts.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).first()
-    found = settle(texts.select("good", F.explode(distinct_terms("text")).alias("term")).groupBy("term").agg(
+    found = settle(texts.select("good", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).where(F.col("good") + F.col("bad") >= MIN_TEXTS))
     sharp = (F.col("bad") + 0.5) * (sizes.good + 1) >= TERM_SHARPNESS * (F.col("good") + 0.5) * (sizes.bad + 1)
     # Against a spread over good and bad texts by their numbers; the logarithm of zero is null.
@@ -238,10 +255,13 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_false_rejection: float =
 
     The driver receives some hundred counts for each language that has ``min_good`` good labelled texts.
     """
-    labelled = labelled_texts(docs, labels)
-    bad_terms = learn_bad_terms(labelled)
-    counted = settle(labelled.withColumn("counts", count_text(F.col("text"), bad_terms)).where(~base_failed(F.col("counts")))
-                     .select("lang", "good", "learning", shares(F.col("counts")).alias("measured")))
+    bad_terms = learn_bad_terms(docs, labels)
+    counts = F.col("counts")
+    measured = (docs.select("doc_id", "lang", count_text(F.col("text"), bad_terms).alias("counts"))
+                .select("doc_id", language(F.col("lang")).alias("lang"), is_learning().alias("learning"),
+                        base_failed(counts).alias("failed"), shares(counts).alias("measured")))
+    # Asked before the join, whether a text failed would be found by counting it twice.
+    counted = settle(with_labels(measured, labels).drop("doc_id")).where("not failed").drop("failed")
     own = [r.lang for r in counted.where("good").groupBy("lang").count().where(F.col("count") >= min_good).collect()]
     groups = counted.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")).otherwise(REST))
 

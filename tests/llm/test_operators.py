@@ -148,6 +148,25 @@ def test_rules_learn_to_reject_symbols_and_keep_good_text(spark):
     assert kept == {i for i in range(400) if i % 4}
 
 
+def join_inputs(plan) -> list[list[str]]:
+    """The column names of every input of every join in an optimized plan."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [[x.output().apply(i).name() for i in range(x.output().size())] for x in children] if plan.nodeName() == "Join" else []
+    return own + [names for x in children for names in join_inputs(x)]
+
+
+def test_rules_join_labels_with_findings_and_never_with_texts(spark, monkeypatch):
+    inputs, settle = [], quality_rules.settle
+
+    def watched(df):
+        inputs.extend(join_inputs(df._jdf.queryExecution().optimizedPlan()))
+        return settle(df)
+
+    monkeypatch.setattr(quality_rules, "settle", watched)
+    quality_rules.keep_good_text(table(spark, [prose(i) for i in range(20)]), labels(spark, [(i, 1, 0) for i in range(20)]))
+    assert inputs and not any("text" in names for names in inputs)
+
+
 def test_rules_learn_bad_terms_and_keep_their_promise_together(spark):
     """Made-up insults of two languages are learned from labels; texts that hold one are rejected also without a label."""
     insults = {"en": "zounderkite", "de": "dösbaddel"}
