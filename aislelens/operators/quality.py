@@ -22,10 +22,13 @@ def _row(table: str, check: str, count_df: DataFrame) -> DataFrame:
 
 
 def _row_checks(table: str, raw: DataFrame) -> DataFrame:
-    """Rows, exact repeats and missing keys of one table, from a single grouping of equal rows."""
+    """Rows, exact repeats and missing keys of one table, from a single grouping of equal rows.
+
+    Few rows repeat, so grouping them before the shuffle would only hold a whole input split in memory.
+    """
     times = F.col("_times")
     keyless = F.col(NULL_KEY[table]).try_cast("bigint").isNull()
-    counts = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_times")).agg(
+    counts = raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_times")).agg(
         F.sum(times).alias("rows"), (F.sum(times) - F.count(F.lit(1))).alias("repeated_rows"),
         F.sum(F.when(keyless, times)).alias("null_keys"))
     checks = F.array(*(F.struct(F.lit(c).alias("check_name"), F.coalesce(c, F.lit(0)).cast("bigint").alias("count"))
