@@ -5,7 +5,7 @@ from aislelens.sources.tables import RetailTables
 
 
 def test_equal_rows_are_grouped_after_the_shuffle_only(spark, make_base):
-    # household, basket, day, product, quantity, sales, store, discounts, time, week
+    # Household, basket, day, product, quantity, sales, store, retail discount, time, week, coupon and match discount.
     line = (1, 1, 1, 1, 1, None, 1, None, 1, 1, None, None)
     base = make_base({"transaction_data": [line] * 3 + [(2, *line[1:]), (None, *line[1:])]})
     raw = RetailTables(spark, base).raw("transaction_data")
