@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from aislelens.operators import promotion
 from aislelens.plans import analyses, evidence, operations
 from aislelens.plans.context import RetailAnalyses
 
@@ -44,3 +45,16 @@ def test_campaigns_join_the_facts_in_one_plan(spark, data_dir):
     text = plan_text(run.campaign_period_metrics)
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
     assert "CartesianProduct" not in text
+
+
+def test_lines_are_not_shuffled_to_meet_promoted_products(spark, data_dir, monkeypatch):
+    run = RetailAnalyses(spark, os.path.join(data_dir, "sf0.001"))
+
+    def promoted():
+        return promotion.promoted_lines(run.lines, run.campaign_windows, run.tables.coupon_products())
+
+    sent = promoted()
+    assert "SortMergeJoin" not in plan_text(sent)
+    monkeypatch.setattr(promotion, "SENT_PAIRS", 0)
+    shuffled = promoted()
+    assert sent.count() and not sent.exceptAll(shuffled).count() and not shuffled.exceptAll(sent).count()
