@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from aislelens.operators import coupons, promotion, rfm
+from aislelens.operators import baskets, coupons, promotion, rfm
 from aislelens.plans import analyses, evidence, operations
 from aislelens.plans.context import RetailAnalyses
 
@@ -99,3 +99,10 @@ def test_trips_hold_whole_sums_of_each_class(spark):
         "day", "quantity", *[f"string({c})" for c in ("sales_value", "coupon_sales", "deal_sales", "full_price_sales")])
     assert [tuple(r) for r in rows.collect()] == [
         (3, 4, "100000000000.29", "99999999999.99", "100000000000.19", "0.10"), (4, 1, "-1.15", None, None, "-1.15")]
+
+
+def test_pair_counts_read_the_item_sets_once(spark):
+    sets = spark.createDataFrame([(1, ["A", "B", "C"]), (2, ["A", "B"]), (3, ["B", "C"])], "basket_id long, items array<string>")
+    counts = baskets.commodity_pair_counts(sets)
+    assert "Generate" not in plan_text(counts)
+    assert sorted(map(tuple, counts.collect())) == [("A", "B", 2, 2, 3, 3), ("A", "C", 1, 2, 2, 3), ("B", "C", 2, 3, 2, 3)]
