@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislelens.llm.corpus import read_table, store
-from aislelens.llm.words import BYTE_VALUES, PIECE, mix, power_tables, text_bytes
+from aislelens.llm.words import BYTE_VALUES, LONGEST, mix, power_tables, text_bytes
 
 LENGTH = 200
 GRAM = 40
@@ -41,8 +41,8 @@ _PLACE = np.uint64((1 << 24) - 1)
 
 
 def string_hashes(piece: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the strings between ``starts`` and ``ends`` in a piece of at most ``PIECE`` bytes."""
-    power, inverse = power_tables()
+    """Hashes of the strings between ``starts`` and ``ends`` in a piece of at most ``LONGEST`` bytes."""
+    power, inverse = power_tables(LONGEST)
     sums = np.zeros(len(piece) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[piece] * power[:len(piece)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
@@ -62,7 +62,7 @@ def rarest_grams(grams: np.ndarray) -> np.ndarray:
 def window_runs(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """First window, last window, gram and whole string of every run, as places in ``data`` and hashes."""
     found = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.uint64, np.uint64)]
-    step = PIECE - LENGTH
+    step = LONGEST - LENGTH
     for at in range(int(bounds[0]), int(bounds[-1]) - LENGTH + 1, step):
         piece = data[at:min(at + step + LENGTH - 1, int(bounds[-1]))]
         place = np.arange(len(piece) - GRAM + 1)

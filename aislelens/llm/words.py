@@ -7,16 +7,22 @@ hashes in every process and on every machine.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text is hashed in pieces of this many bytes, whatever the length of a text.
-PIECE = 1 << 20
+# Text is hashed in pieces of about this many bytes, whatever the length of a text, since hashing a piece
+# takes many times its memory.
+PIECE = 1 << 17
+# Only a word that is longer than a piece gets a larger one; a word beyond this many bytes is cut.
+LONGEST = 1 << 20
 # Words in a shingle, where texts are compared.
 SHINGLE = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _SMALL = np.arange(256)
 
 
@@ -40,21 +46,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int) -> np.ndarray:
-    steps = np.full(PIECE + 1, base, np.uint64)
+def _powers(base: int, length: int) -> np.ndarray:
+    steps = np.full(length + 1, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
 
 BYTE_VALUES = mix(_SMALL.astype(np.uint64))
-_TABLES: list[np.ndarray] = []
 
 
-def power_tables() -> list[np.ndarray]:
-    """Powers of the base and of its inverse, made on first use in each process."""
-    if not _TABLES:
-        _TABLES.extend((_powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))))
-    return _TABLES
+@cache
+def power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse for pieces of up to ``length`` bytes, made on first use in each process."""
+    return _powers(_BASE, length), _powers(_INVERSE, length)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,25 +70,28 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _piece_end(data: np.ndarray, bounds: np.ndarray, at: int, separators: np.ndarray) -> int:
-    """Where the piece from ``at`` ends: between words, unless one word fills the piece."""
-    stop = min(int(bounds[-1]), at + PIECE)
-    if stop == bounds[-1]:
-        return stop
-    gaps = np.flatnonzero(separators[data[at:stop]])
-    cut = max(at + int(gaps[-1]) + 1 if gaps.size else at,
-              int(bounds[np.searchsorted(bounds, stop, "right") - 1]))
-    return cut if cut > at else stop
+    """Where the piece from ``at`` ends: between words, unless one word fills the longest piece."""
+    for size in (PIECE, LONGEST):
+        stop = min(int(bounds[-1]), at + size)
+        if stop == bounds[-1]:
+            return stop
+        gaps = np.flatnonzero(separators[data[at:stop]])
+        cut = max(at + int(gaps[-1]) + 1 if gaps.size else at,
+                  int(bounds[np.searchsorted(bounds, stop, "right") - 1]))
+        if cut > at:
+            return cut
+    return stop
 
 
 def word_hashes(column: pa.Array, separators: np.ndarray = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of a text column in order, and each row's boundaries among them."""
     data, bounds = text_bytes(column)
-    power, inverse = power_tables()
     hashes, places = [], []
     at = int(bounds[0])
     while at < bounds[-1]:
         stop = _piece_end(data, bounds, at, separators)
         piece = data[at:stop]
+        power, inverse = power_tables(PIECE if len(piece) <= PIECE else LONGEST)
         inside = ~separators[piece]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
