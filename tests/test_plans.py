@@ -87,6 +87,15 @@ def test_full_build_reads_trips_for_household_tables(spark, shop):
     assert sorted(by_trips.collect()) == sorted(by_lines.collect())
 
 
+def test_full_build_finds_buyers_among_household_metrics(spark, shop):
+    full, plain = RetailAnalyses(spark, shop, persist_segments=True), RetailAnalyses(spark, shop)
+    assert (full.buyers.count(), plain.buyers.count()) == (3, 24)
+    for table in ("campaign_cohorts", "campaign_redemption_rate", "post_coupon_windows"):
+        rows = sorted(getattr(full, table).collect())
+        assert rows and rows == sorted(getattr(plain, table).collect())
+    full.release()
+
+
 def test_trips_hold_whole_sums_of_each_class(spark):
     # Made-up lines of one basket: full price, store discount, coupon.
     lines = spark.createDataFrame(
